@@ -584,3 +584,54 @@ def daily_volume_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
 
     fact = TransferModels(spark, source_dir).fact
     return forecast(marts.daily_volume_by_chain(fact), horizon=7)
+
+
+# Streaming ---------------------------------------------------------------------------
+
+def _stream_inputs(spark: SparkSession, source_dir: str, job: str):
+    from bridgeflow.config import checkpoint_dir
+    from bridgeflow.sources.tables import source_path
+
+    checkpoint_dir(spark)
+    return _ws(spark, source_dir, job), TransferModels(spark, source_dir), source_path(source_dir, "bridge_transfers")
+
+
+def stream_dedupe_transfers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the export and emit each event key once, its first delivery winning."""
+    from bridgeflow.streaming.transfers import dedupe_stream
+
+    ws, _, source = _stream_inputs(spark, source_dir, "stream_dedupe_transfers")
+    return dedupe_stream(spark, source, ws)
+
+
+def stream_transfer_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Enrich streamed transfers against fixed price, rate and sentiment tables; append to the fact."""
+    from bridgeflow.streaming.transfers import fact_stream
+
+    ws, m, source = _stream_inputs(spark, source_dir, "stream_transfer_fact")
+    return fact_stream(spark, source, ws, m.native_tokens, m.stg_token_prices, m.stg_eur_rates, m.stg_fear_greed)
+
+
+def stream_daily_volume_by_chain(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keep the per-chain daily mart up to date from the transfer stream, late rows included."""
+    from bridgeflow.streaming.transfers import daily_chain_stream
+
+    ws, m, source = _stream_inputs(spark, source_dir, "stream_daily_volume_by_chain")
+    return daily_chain_stream(spark, source, ws, m.native_tokens, m.stg_token_prices, m.stg_eur_rates, m.stg_fear_greed)
+
+
+def stream_price_daily_close(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Closing price per chain, token and day from streamed price responses."""
+    from bridgeflow.sources.tables import source_path
+    from bridgeflow.streaming.transfers import price_close_stream
+
+    ws, m, _ = _stream_inputs(spark, source_dir, "stream_price_daily_close")
+    return price_close_stream(spark, source_path(source_dir, "price_responses"), ws, m.token_decimals)
+
+
+def stream_quality_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Running failure counts of the staged-transfer checks over the transfer stream."""
+    from bridgeflow.streaming.transfers import quality_count_stream
+
+    ws, m, source = _stream_inputs(spark, source_dir, "stream_quality_counts")
+    return quality_count_stream(spark, source, ws, m.native_tokens)
