@@ -29,11 +29,17 @@ from bridgeflow.config import checkpoint_dir
 SMALL_GROUP_ROWS = 2_000_000
 
 
+def _renamed_keys(right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The right side with its key columns renamed, so self-joins stay unambiguous."""
+    return right.select(*[F.col(c).alias(f"_rk_{c}") if c in keys else F.col(c) for c in right.columns])
+
+
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    cond = [left[k].eqNullSafe(right[k]) for k in keys]
-    joined = left.join(right, cond, how)
-    extra = [right[c] for c in right.columns if c not in left.columns]
-    return joined.select(*[left[c] for c in left.columns], *extra)
+    r = _renamed_keys(right, keys)
+    cond = [F.col(k).eqNullSafe(F.col(f"_rk_{k}")) for k in keys]
+    joined = left.join(r, cond, how)
+    extra = [c for c in right.columns if c not in left.columns and c not in keys]
+    return joined.select(*left.columns, *extra)
 
 
 def exact_median_by_group(
@@ -63,8 +69,9 @@ def exact_median_by_group(
 
 
 def _null_safe_anti(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    cond = [left[k].eqNullSafe(right[k]) for k in keys]
-    return left.join(right, cond, "left_anti")
+    r = _renamed_keys(right.select(*keys), keys)
+    cond = [F.col(k).eqNullSafe(F.col(f"_rk_{k}")) for k in keys]
+    return left.join(r, cond, "left_anti")
 
 
 def _distributed_median(values: DataFrame, hot: DataFrame, keys: list[str], alias: str) -> DataFrame:

@@ -114,11 +114,11 @@ class TransferModels:
 def store_fact(ws: Workspace, fact: DataFrame, name: str = FACT_TABLE) -> DataFrame:
     """Write the fact partitioned by block_date and return the stored table.
 
-    Range-partitioning on (block_date, tx_hash) before the write gives each
-    task a contiguous slice of days, so a day is written as a few large files
-    and a hot day is split across several tasks instead of landing in one.
+    The ``rebalance`` hint shuffles rows by block_date so each day is written
+    by few tasks as few large files; AQE splits a hot day over several tasks
+    and merges small partitions, so no task holds more than its target size.
     """
-    laid_out = fact.repartitionByRange("block_date", "tx_hash")
+    laid_out = fact.hint("rebalance", "block_date")
     return ws.replace(laid_out, name, partition_by=["block_date"]).select(
         *[F.col(c) for c in fact.columns]
     )

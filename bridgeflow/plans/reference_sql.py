@@ -20,10 +20,11 @@ def _json(key: str) -> str:
     return f"json_extract_string(_j, '$.{key}')"
 
 
-STAGED_TRANSFERS_CTE = f"""
+def _staged_transfers_cte(source: str = "bridge_transfers") -> str:
+    return f"""
 _payload AS (
     SELECT *, CASE WHEN json_valid(bridgeData) AND json_type(bridgeData) = 'OBJECT' THEN bridgeData END AS _j
-    FROM bridge_transfers
+    FROM {source}
 ),
 _native AS (
     SELECT NULLIF(chain_name, '') AS chain_name, NULLIF(wrapped_native_token_address, '') AS addr
@@ -71,6 +72,9 @@ stg_transfers AS (
     FROM stg_transfers_wide
 )"""
 
+
+STAGED_TRANSFERS_CTE = _staged_transfers_cte()
+
 PRICES_CTE = """
 _price_items AS (
     SELECT chain, token_address, raw_address,
@@ -392,15 +396,29 @@ SELECT 'eur_rates', min(rate_date), max(rate_date), count(*) FROM raw_eur_rates
 UNION ALL
 SELECT 'fear_greed', min(date), max(date), count(*) FROM raw_fear_greed"""
 
-DEDUPE_RAW_TRANSFERS = """
+# Tie-breaks of "latest delivery" and "first delivery": the ordering Spark's
+# max_by / min_by apply to the row struct (NULL is the smallest value).
+_LATEST_DELIVERY_ORDER = (
+    "ingested_at DESC NULLS LAST, evt_block_number DESC NULLS LAST, chain DESC NULLS LAST, "
+    "contract_address DESC NULLS LAST, evt_block_date DESC NULLS LAST, evt_block_time DESC NULLS LAST, "
+    "evt_tx_from DESC NULLS LAST, evt_tx_to DESC NULLS LAST, evt_tx_index DESC NULLS LAST, bridgeData DESC NULLS LAST"
+)
+_FIRST_DELIVERY_ORDER = (
+    "ingested_at NULLS FIRST, chain NULLS FIRST, contract_address NULLS FIRST, evt_block_date NULLS FIRST, "
+    "evt_block_time NULLS FIRST, evt_block_number NULLS FIRST, evt_tx_from NULLS FIRST, evt_tx_to NULLS FIRST, "
+    "evt_tx_index NULLS FIRST, bridgeData NULLS FIRST"
+)
+
+_LATEST_DELIVERY = f"""
 SELECT evt_tx_hash, evt_index, chain, contract_address, evt_block_date, evt_block_time, evt_block_number,
        evt_tx_from, evt_tx_to, evt_tx_index, bridgeData, ingested_at
 FROM (
-    SELECT *, row_number() OVER (PARTITION BY evt_tx_hash, evt_index
-                                 ORDER BY ingested_at DESC, evt_block_number DESC) AS _rn
+    SELECT *, row_number() OVER (PARTITION BY evt_tx_hash, evt_index ORDER BY {_LATEST_DELIVERY_ORDER}) AS _rn
     FROM bridge_transfers
 ) WHERE _rn = 1"""
 
+DEDUPE_RAW_TRANSFERS = _LATEST_DELIVERY
+
 FX_GAP_DAYS = ALL_CTES + """,
 _days AS (SELECT evt_block_date AS block_date, count(*) AS transfers FROM bridge_transfers
           WHERE evt_block_date IS NOT NULL GROUP BY 1)
@@ -484,23 +502,21 @@ WHERE _j IS NULL OR block_date IS NULL OR source_chain IS NULL
    OR source_chain NOT IN ('arbitrum', 'gnosis', 'mantle', 'megaeth', 'apechain', 'bob', 'sophon', 'kaia', 'stable')
    OR sending_asset_id IS NULL OR bridge_name IS NULL"""
 
-UPSERT_STAGED_TRANSFERS = ALL_CTES + """
+UPSERT_STAGED_TRANSFERS = f"""
+WITH _latest AS ({_LATEST_DELIVERY}
+),{_staged_transfers_cte("_latest")}
 SELECT tx_hash, log_index, block_date, block_number, source_chain, sending_asset_id, amount_raw, bridge_name,
        integrator, ingested_at
-FROM (
-    SELECT *, row_number() OVER (PARTITION BY tx_hash, log_index ORDER BY ingested_at DESC, block_number DESC) AS _rn
-    FROM stg_transfers_wide
-) WHERE _rn = 1"""
+FROM stg_transfers_wide"""
 
 RESUME_RAW_LOAD = """
 SELECT evt_tx_hash, evt_index, chain, evt_block_date, evt_block_time, evt_block_number, bridgeData, ingested_at
 FROM bridge_transfers"""
 
-STREAM_DEDUPE_TRANSFERS = """
+STREAM_DEDUPE_TRANSFERS = f"""
 SELECT evt_tx_hash, evt_index, chain, evt_block_date, evt_block_time, evt_block_number, bridgeData, ingested_at
 FROM (
-    SELECT *, row_number() OVER (PARTITION BY evt_tx_hash, evt_index
-                                 ORDER BY ingested_at, evt_block_number, bridgeData) AS _rn
+    SELECT *, row_number() OVER (PARTITION BY evt_tx_hash, evt_index ORDER BY {_FIRST_DELIVERY_ORDER}) AS _rn
     FROM bridge_transfers
 ) WHERE _rn = 1"""
 
