@@ -8,7 +8,8 @@ the previous run stopped: no row is emitted twice and none is lost.
 
 Sinks are written per micro-batch into ``batch_id=<n>`` partitions with
 overwrite, so Spark's replay of an uncommitted batch after a failure rewrites
-the same partition: the output is exactly-once.
+the same partition: the output is exactly-once. Keyed rollups keep their
+state as per-batch partial aggregates, so late rows of any age are counted.
 """
 
 from __future__ import annotations
@@ -16,12 +17,11 @@ from __future__ import annotations
 import datetime as _dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bridgeflow import constants as K
-from bridgeflow.functions.dates import utc_midnight
 from bridgeflow.operators.cleansing import EVENT_KEY, earliest_delivery
 from bridgeflow.operators.staging import stage_transfers
 from bridgeflow.operators.valuation import enrich_transfers
@@ -153,99 +153,118 @@ def fact_stream(spark: SparkSession, source: str, ws: Workspace, native_tokens,
     return spark.read.parquet(ws.path(table)).select(*STREAM_FACT_COLUMNS)
 
 
-def daily_chain_stream(spark: SparkSession, source: str, ws: Workspace, native_tokens, prices, rates, sentiment,
-                       lateness_days: int = 11, files_per_batch: int | None = None,
-                       table: str = "agg_daily_volume_by_chain_updates") -> DataFrame:
-    """Maintain the per-chain daily mart from the transfer stream.
-
-    Aggregation state is keyed by (chain, day) with a watermark on the day,
-    so a day stays open for ``lateness_days`` after its start (10 days after
-    its end) and is then dropped from state. Each micro-batch writes the
-    updated mart rows; the current mart is the latest update per key.
+def _null_safe_semi(left: DataFrame, keys_df: DataFrame, keys) -> DataFrame:
+    right = keys_df.select(*[F.col(k).alias(f"_k_{k}") for k in keys]).distinct()
+    cond = [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in keys]
+    return left.join(right, cond, "left_semi")
+
+
+def merge_rollup_stream(
+    stream: DataFrame,
+    ws: Workspace,
+    name: str,
+    keys,
+    partial_aggs,
+    combine_aggs,
+    finish,
+) -> DataFrame:
+    """Keep a keyed rollup of a stream exact at any lateness.
+
+    Each micro-batch aggregates its own rows per key (``partial_aggs``) and
+    writes them as partition ``batch_id=<n>`` of the partials table (a replay
+    rewrites the same partition). The mart rows of the keys the batch touched
+    are then recombined from all partials up to that batch (``combine_aggs``,
+    then ``finish``) and written as that batch's updates. The partials table is
+    the checkpointed aggregate state: its size follows the number of keys, not
+    the number of rows, and no late row is ever dropped.
     """
-    rows = fact_stream_frame(spark, source, ws, native_tokens, prices, rates, sentiment, files_per_batch)
-    rows = rows.withColumn("_day_start", utc_midnight(F.col("block_date"))).withWatermark(
-        "_day_start", f"{lateness_days} days"
-    )
-    agg = rows.groupBy("source_chain", "block_date", "_day_start").agg(
-        F.sum("volume_usd").alias("total_volume_usd"),
-        F.sum("volume_eur").alias("total_volume_eur"),
-        F.count(F.lit(1)).alias("transfer_count"),
-        F.count("volume_usd").alias("priced_transfer_count"),
-        F.avg("volume_usd").alias("avg_volume_usd"),
-        F.count(F.when(F.col("is_native_token"), F.lit(1))).alias("native_token_transfers"),
-        F.count(F.when(~F.col("is_native_token"), F.lit(1))).alias("erc20_transfers"),
-        F.max("fear_greed_score").alias("fear_greed_score"),
-        F.max("fear_greed_label").alias("fear_greed_label"),
-    )
+    partials, updates = f"{name}_partials", f"{name}_updates"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        _batch_write(batch.drop("_day_start"), ws, table, batch_id)
-
-    _run(agg.writeStream.outputMode("update").foreachBatch(process), ws.path("_checkpoint_" + table))
-    updates = _read_batches(ws, table)
-    keys = ["source_chain", "block_date"]
-    latest = updates.withColumn(
-        "_rank", F.row_number().over(Window.partitionBy(*keys).orderBy(F.col("batch_id").desc()))
-    ).where(F.col("_rank") == 1)
-    return latest.select(
-        "source_chain",
-        "block_date",
-        "total_volume_usd",
-        "total_volume_eur",
-        "transfer_count",
-        "priced_transfer_count",
-        (F.col("transfer_count") - F.col("priced_transfer_count")).alias("unpriced_transfer_count"),
-        "avg_volume_usd",
-        "native_token_transfers",
-        "erc20_transfers",
-        "fear_greed_score",
-        "fear_greed_label",
-    )
+        _batch_write(batch.groupBy(*keys).agg(*partial_aggs), ws, partials, batch_id)
+        state = _read_batches(ws, partials).where(F.col("batch_id") <= batch_id)
+        touched = state.where(F.col("batch_id") == batch_id)
+        current = _null_safe_semi(state, touched, keys).groupBy(*keys).agg(*combine_aggs)
+        _batch_write(finish(current), ws, updates, batch_id)
+
+    _run(stream.writeStream.foreachBatch(process), ws.path("_checkpoint_" + name))
+    return finish(_read_batches(ws, partials).groupBy(*keys).agg(*combine_aggs))
+
+
+def daily_chain_stream(spark: SparkSession, source: str, ws: Workspace, native_tokens, prices, rates, sentiment,
+                       files_per_batch: int | None = None, name: str = "agg_daily_volume_by_chain") -> DataFrame:
+    """Maintain the per-chain daily mart from the transfer stream, late rows included."""
+    rows = fact_stream_frame(spark, source, ws, native_tokens, prices, rates, sentiment, files_per_batch)
+    partial_aggs = [
+        F.sum("volume_usd").alias("usd"),
+        F.sum("volume_eur").alias("eur"),
+        F.count(F.lit(1)).alias("n"),
+        F.count("volume_usd").alias("priced"),
+        F.count(F.when(F.col("is_native_token"), F.lit(1))).alias("native"),
+        F.count(F.when(~F.col("is_native_token"), F.lit(1))).alias("erc20"),
+        F.max("fear_greed_score").alias("score"),
+        F.max("fear_greed_label").alias("label"),
+    ]
+    combine_aggs = [
+        F.sum("usd").alias("usd"),
+        F.sum("eur").alias("eur"),
+        F.sum("n").alias("n"),
+        F.sum("priced").alias("priced"),
+        F.sum("native").alias("native"),
+        F.sum("erc20").alias("erc20"),
+        F.max("score").alias("score"),
+        F.max("label").alias("label"),
+    ]
+
+    def finish(df: DataFrame) -> DataFrame:
+        return df.select(
+            "source_chain",
+            "block_date",
+            F.col("usd").alias("total_volume_usd"),
+            F.col("eur").alias("total_volume_eur"),
+            F.col("n").cast("bigint").alias("transfer_count"),
+            F.col("priced").cast("bigint").alias("priced_transfer_count"),
+            (F.col("n") - F.col("priced")).cast("bigint").alias("unpriced_transfer_count"),
+            F.when(F.col("priced") > 0, F.col("usd") / F.col("priced")).alias("avg_volume_usd"),
+            F.col("native").cast("bigint").alias("native_token_transfers"),
+            F.col("erc20").cast("bigint").alias("erc20_transfers"),
+            F.col("score").alias("fear_greed_score"),
+            F.col("label").alias("fear_greed_label"),
+        )
+
+    return merge_rollup_stream(rows, ws, name, ["source_chain", "block_date"], partial_aggs, combine_aggs, finish)
 
 
 # Closing prices ----------------------------------------------------------------
 
 def price_close_stream(spark: SparkSession, source: str, ws: Workspace, token_decimals: DataFrame,
-                       lookback_days: int = 31, files_per_batch: int | None = None,
-                       table: str = "price_close_updates") -> DataFrame:
-    """Keep the last valid tick per chain, token and UTC day as responses stream in."""
+                       files_per_batch: int | None = None, name: str = "price_daily_close") -> DataFrame:
+    """Keep the last valid tick per chain, token and UTC day as responses stream in.
+
+    The close is a ``max_by`` over (observed_at, price), which merges across
+    micro-batches, so a tick arriving in any later batch updates its day.
+    """
+    from bridgeflow.operators.staging import attach_decimals
+
     responses = read_stream(spark, source, PRICE_RESPONSES, files_per_batch)
     points = price_points(responses).where(F.col("price_usd").isNotNull() & (F.col("price_usd") > 0))
-    points = points.withColumn("_day_start", utc_midnight(F.col("price_date"))).withWatermark(
-        "_day_start", f"{lookback_days} days"
-    )
+    points = points.withColumn("token_address", F.lower("token_address"))
     order = F.struct("observed_at", "price_usd")
-    closes = points.groupBy("chain", F.lower("token_address").alias("token_address"), "price_date", "_day_start").agg(
-        F.max_by(order, order).alias("_close")
-    )
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        _batch_write(
-            batch.select(
-                "chain",
-                "token_address",
-                "price_date",
-                F.col("_close.price_usd").alias("price_usd"),
-                F.col("_close.observed_at").alias("observed_at"),
-            ),
-            ws,
-            table,
-            batch_id,
+    partial_aggs = [F.max_by(order, order).alias("close")]
+    combine_aggs = [F.max_by(F.col("close"), F.col("close")).alias("close")]
+
+    def finish(df: DataFrame) -> DataFrame:
+        return df.select(
+            "chain",
+            "token_address",
+            "price_date",
+            F.col("close.price_usd").alias("price_usd"),
+            F.col("close.observed_at").alias("observed_at"),
         )
 
-    _run(closes.writeStream.outputMode("update").foreachBatch(process), ws.path("_checkpoint_" + table))
-    updates = _read_batches(ws, table)
-    keys = ["chain", "token_address", "price_date"]
-    latest = updates.withColumn(
-        "_rank",
-        F.row_number().over(
-            Window.partitionBy(*keys).orderBy(F.col("observed_at").desc(), F.col("price_usd").desc(), F.col("batch_id").desc())
-        ),
-    ).where(F.col("_rank") == 1)
-    from bridgeflow.operators.staging import attach_decimals
-
-    return attach_decimals(latest.select("chain", "token_address", "price_date", "price_usd", "observed_at"), token_decimals)
+    closes = merge_rollup_stream(points, ws, name, ["chain", "token_address", "price_date"], partial_aggs,
+                                 combine_aggs, finish)
+    return attach_decimals(closes, token_decimals)
 
 
 # Running check counts -------------------------------------------------------------
