@@ -31,9 +31,19 @@ class TransferModels:
         self.src = Sources(spark, source_dir)
 
     # Raw and lookup tables -------------------------------------------------
-    @property
+    @cached_property
     def raw_transfers(self) -> DataFrame:
-        return self.src.transfers
+        """The transfer export, spread over at least one partition per core.
+
+        A large export already scans as many splits; a small one (a single
+        row group) would run the whole pipeline in one task, so it is
+        redistributed round-robin. The check reads only file metadata.
+        """
+        raw = self.src.transfers
+        cores = self.spark.sparkContext.defaultParallelism
+        if raw.rdd.getNumPartitions() < cores:
+            raw = raw.repartition(cores)
+        return raw
 
     @property
     def native_tokens(self) -> DataFrame:
