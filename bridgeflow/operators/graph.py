@@ -1,8 +1,8 @@
 """Graph analyses over transfers, as iterative DataFrame jobs.
 
-Both algorithms keep their state in small DataFrames and cut lineage with
-``DataFrame.checkpoint`` (into the session's checkpoint folder) every round,
-so the plan stays shallow and a lost executor recomputes one round only.
+Both algorithms keep their state in small DataFrames and store it every
+round as Parquet in the session's checkpoint folder (``materialize``), so the
+plan stays shallow and a lost executor recomputes one round only.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bridgeflow.config import checkpoint_dir
+from bridgeflow.sources.tables import materialize
 
 
 def transfer_edges(staged: DataFrame) -> DataFrame:
@@ -34,11 +34,11 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     (wallets with huge degree) are join keys here; the aggregations combine
     map-side and AQE splits skewed join partitions.
     """
-    checkpoint_dir(edges.sparkSession)
-    adj = edges.checkpoint(eager=True)
-    labels = adj.groupBy("src").agg(F.min("dst").alias("_m")).select(
-        F.col("src").alias("node"), F.least("src", "_m").alias("label")
-    ).checkpoint(eager=True)
+    adj = materialize(edges, "cc_edges")
+    labels = materialize(
+        adj.groupBy("src").agg(F.min("dst").alias("_m")).select(F.col("src").alias("node"), F.least("src", "_m").alias("label")),
+        "cc_labels",
+    )
     for _ in range(max_rounds):
         neigh = adj.join(labels.select(F.col("node").alias("dst"), F.col("label").alias("_nl")), "dst").groupBy(
             "src"
@@ -47,9 +47,12 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
             "node", F.least("label", F.coalesce("_nl", "label")).alias("label")
         )
         hop = stepped.select(F.col("node").alias("_hn"), F.col("label").alias("_hl"))
-        jumped = stepped.join(hop, stepped["label"] == hop["_hn"], "left").select(
-            "node", F.least("label", F.coalesce("_hl", "label")).alias("label")
-        ).checkpoint(eager=True)
+        jumped = materialize(
+            stepped.join(hop, stepped["label"] == hop["_hn"], "left").select(
+                "node", F.least("label", F.coalesce("_hl", "label")).alias("label")
+            ),
+            "cc_labels",
+        )
         changed = jumped.join(labels.select("node", F.col("label").alias("_old")), "node").where(
             F.col("label") != F.col("_old")
         ).limit(1).count()
@@ -105,9 +108,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, squaring
     Each squaring is one equi-join on the middle state and one aggregation
     over at most (N + 1)^2 entries; the matrix is checkpointed every round.
     """
-    checkpoint_dir(nodes.sparkSession)
     teleport = "\u0000teleport"
-    nodes = nodes.select(F.col("node").cast("string").alias("node")).distinct().checkpoint(eager=True)
+    nodes = materialize(nodes.select(F.col("node").cast("string").alias("node")).distinct(), "pagerank_nodes")
     everything = Window.partitionBy()
     out = edges.groupBy("src").agg(F.sum("w").alias("_out"))
     follow = edges.join(out, "src").select(
@@ -124,15 +126,13 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, squaring
     states = nodes.select(F.col("node").alias("s")).unionByName(nodes.limit(1).select(F.lit(teleport).alias("s")))
     stay = states.select(F.col("s").alias("i"), F.col("s").alias("j"), F.lit(1.0).alias("p"))
     moves = follow.unionByName(leave).unionByName(arrive).unionByName(stay)
-    matrix = moves.groupBy("i", "j").agg((F.sum("p") / F.lit(2.0)).alias("p")).checkpoint(eager=True)
+    matrix = materialize(moves.groupBy("i", "j").agg((F.sum("p") / F.lit(2.0)).alias("p")), "pagerank_matrix")
     for _ in range(squarings):
         left = matrix.select("i", F.col("j").alias("m"), F.col("p").alias("_pl"))
         right = matrix.select(F.col("i").alias("m"), "j", F.col("p").alias("_pr"))
-        matrix = (
-            left.join(right, "m")
-            .groupBy("i", "j")
-            .agg(F.sum(F.col("_pl") * F.col("_pr")).alias("p"))
-            .checkpoint(eager=True)
+        matrix = materialize(
+            left.join(right, "m").groupBy("i", "j").agg(F.sum(F.col("_pl") * F.col("_pr")).alias("p")),
+            "pagerank_matrix",
         )
     pi = matrix.where(F.col("j") == F.lit(teleport)).select("i", "p")
     at_teleport = F.max(F.when(F.col("i") == F.lit(teleport), F.col("p"))).over(everything)

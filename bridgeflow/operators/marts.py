@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bridgeflow.operators.medians import exact_median_by_group
+from bridgeflow.sources.tables import materialize
 
 _SENTIMENT = ("fear_greed_score", "fear_greed_label")
 
@@ -96,8 +97,12 @@ def daily_volume_by_bridge(fact: DataFrame, median_small_group_rows: int | None
         F.count_distinct("source_chain").alias("source_chain_count"),
         *_sentiment_max(),
     )
+    # The rollup is one row per bridge-day; storing it cuts the lineage and
+    # gives the median step its group sizes without another pass.
+    combined = materialize(combined, "bridge_day_rollup")
     kwargs = {} if median_small_group_rows is None else {"small_group_rows": median_small_group_rows}
-    medians = exact_median_by_group(fact, keys, "volume_usd", "median_volume_usd", **kwargs)
+    counts = combined.select(*keys, F.col("_priced_all").alias("_n"))
+    medians = exact_median_by_group(fact, keys, "volume_usd", "median_volume_usd", counts=counts, **kwargs)
     joined = combined.join(medians, [combined[k].eqNullSafe(medians[k]) for k in keys], "left")
     return joined.select(
         *[combined[k] for k in keys],

@@ -23,7 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bridgeflow.config import checkpoint_dir
+from bridgeflow.sources.tables import materialize
 
 # A group with up to this many values is reduced in one task.
 SMALL_GROUP_ROWS = 2_000_000
@@ -48,14 +48,18 @@ def exact_median_by_group(
     value: str,
     alias: str = "median",
     small_group_rows: int = SMALL_GROUP_ROWS,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Exact median of the non-NULL ``value`` per group (mean of the two middle values).
 
-    Groups whose values are all NULL are absent from the result.
+    Groups whose values are all NULL are absent from the result. ``counts``
+    (the keys and ``_n``, the number of non-NULL values) can be passed when
+    the caller already has them, saving one pass over ``df``.
     """
     keys = list(keys)
     values = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_v"))
-    counts = values.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    if counts is None:
+        counts = values.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     hot = counts.where(F.col("_n") > small_group_rows)
     # The hot list holds at most rows / small_group_rows groups.
     hot_rows = hot.limit(1).collect()
@@ -75,15 +79,12 @@ def _null_safe_anti(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> D
 
 
 def _distributed_median(values: DataFrame, hot: DataFrame, keys: list[str], alias: str) -> DataFrame:
-    checkpoint_dir(values.sparkSession)
     hot_keys = hot.select(*keys, "_n")
     rows = _null_safe_join(values, hot_keys, keys, "inner")
     tiebreak = F.xxhash64(*keys, "_v", F.monotonically_increasing_id())
-    spread = (
-        rows.withColumn("_t", tiebreak)
-        .repartitionByRange(*keys, "_v", "_t")
-        .withColumn("_pid", F.spark_partition_id())
-        .checkpoint(eager=True)
+    spread = materialize(
+        rows.withColumn("_t", tiebreak).repartitionByRange(*keys, "_v", "_t").withColumn("_pid", F.spark_partition_id()),
+        "median_spread",
     )
     # Values per (partition, group) and each group's rank offset at that partition.
     chunks = spread.groupBy("_pid", *keys).agg(F.count(F.lit(1)).alias("_c"), F.first("_n").alias("_n"))

@@ -20,7 +20,7 @@ from bridgeflow.operators.medians import approx_median_by_group
 from bridgeflow.plans.models import FACT_TABLE, TransferModels, store_fact
 from bridgeflow.sources import feeds
 from bridgeflow.sources.schemas import FACT, RAW_FEAR_GREED, RAW_TOKEN_PRICES
-from bridgeflow.sources.tables import Workspace
+from bridgeflow.sources.tables import Workspace, materialize
 
 
 def _ws(spark: SparkSession, source_dir: str, job: str) -> Workspace:
@@ -96,7 +96,7 @@ def _ingest_fear_greed(m: TransferModels, ws: Workspace) -> DataFrame:
     incoming = feeds.sentiment_items(m.src.sentiment_responses)
     if ws.exists("raw_fear_greed"):
         current = ws.read("raw_fear_greed", RAW_FEAR_GREED)
-        merged = feeds.latest_pull_per_day(current.unionByName(incoming)).checkpoint(eager=True)
+        merged = materialize(feeds.latest_pull_per_day(current.unionByName(incoming)), "fear_greed_merge")
     else:
         merged = feeds.latest_pull_per_day(incoming)
     return ws.replace(merged.select(*RAW_FEAR_GREED.fieldNames()), "raw_fear_greed")

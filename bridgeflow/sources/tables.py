@@ -146,3 +146,21 @@ class Workspace:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
+
+
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Compute ``df`` once, store it as Parquet in the checkpoint folder, read it back.
+
+    This cuts the lineage like ``DataFrame.checkpoint`` but computes the input
+    a single time (an RDD checkpoint recomputes it to write the files). The
+    folder is the cluster's ``spark.checkpoint.dir``, so a lost executor
+    never loses the stored rows.
+    """
+    import uuid
+
+    from bridgeflow.config import checkpoint_dir
+
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/materialized/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
