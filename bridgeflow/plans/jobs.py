@@ -9,6 +9,7 @@ previous run wrote, and return the stored result read back.
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,9 @@ from bridgeflow.sources.schemas import FACT, RAW_FEAR_GREED, RAW_TOKEN_PRICES
 from bridgeflow.sources.tables import Workspace, materialize
 
 
+_LOG = logging.getLogger(__name__)
+
+
 def _ws(spark: SparkSession, source_dir: str, job: str) -> Workspace:
     return Workspace(spark, job_workspace(spark, source_dir, job))
 
@@ -138,11 +142,12 @@ def run_ingestion(spark: SparkSession, source_dir: str) -> DataFrame:
         lambda: _ingest_eur_rates(m, ws),
         lambda: _ingest_fear_greed(m, ws),
     ]
-    for step in steps:
+    for name, step in zip(("transfers", "token prices", "EUR rates", "sentiment"), steps):
         try:
             step()
-        except Exception as exc:  # one feed failing must not stop the others
-            spark.sparkContext.setJobDescription(f"ingestion step failed: {type(exc).__name__}")
+        except Exception:
+            # A failed feed keeps its previous table; the remaining steps still run.
+            _LOG.exception("ingestion step %r failed; its previous table is kept", name)
     return _row_counts(spark, ws, RAW_TABLES).select("table_name", "rows")
 
 

@@ -555,6 +555,159 @@ SELECT column_name, rows, nulls, CASE WHEN rows > 0 THEN nulls / rows END AS nul
 
 
 
+
+def _marts_cte() -> str:
+    return ALL_CTES + """,
+agg_daily_volume_by_chain AS (
+    SELECT source_chain, block_date, count(*) AS transfer_count FROM fct GROUP BY 1, 2
+),
+agg_daily_volume_by_bridge AS (
+    SELECT bridge_name, block_date, count(*) AS transfer_count FROM fct GROUP BY 1, 2
+),
+agg_daily_volume_by_integrator AS (
+    SELECT integrator, block_date, count(*) AS transfer_count FROM fct GROUP BY 1, 2
+)"""
+
+
+_CHAINS = "('arbitrum', 'gnosis', 'mantle', 'megaeth', 'apechain', 'bob', 'sophon', 'kaia', 'stable')"
+_LABELS = "('Extreme Fear', 'Fear', 'Neutral', 'Greed', 'Extreme Greed')"
+
+# The declared checks as (model, column, check); accepted values and the one
+# warn-level rule are spelled out in the SQL below.
+_NOT_NULL_CHECKS = (
+    [("stg_transfers", c) for c in ("tx_hash", "log_index", "block_time", "block_date", "source_chain",
+                                     "sending_asset_id", "is_native_token", "bridge_name")]
+    + [("stg_token_prices", c) for c in ("chain", "token_address", "price_date", "price_usd", "decimals")]
+    + [("stg_eur_rates", c) for c in ("rate_date", "usd_to_eur")]
+    + [("stg_fear_greed", c) for c in ("fear_greed_date", "fear_greed_score", "fear_greed_label")]
+    + [("fct", c) for c in ("tx_hash", "log_index", "block_time", "block_date", "source_chain", "sending_asset_id",
+                            "is_native_token", "bridge_name", "volume_usd")]
+    + [("agg_daily_volume_by_chain", c) for c in ("source_chain", "block_date", "transfer_count")]
+    + [("agg_daily_volume_by_bridge", c) for c in ("bridge_name", "block_date", "transfer_count")]
+    + [("agg_daily_volume_by_integrator", c) for c in ("integrator", "block_date", "transfer_count")]
+)
+
+
+def _quality_sql() -> str:
+    parts = []
+    for model, col in _NOT_NULL_CHECKS:
+        name = "fct_transfers_enriched" if model == "fct" else model
+        parts.append(
+            f"SELECT '{name}' AS model, '{col}' AS column_name, 'not_null' AS \"check\", "
+            f"count(*) - count({col}) AS failures FROM {model}"
+        )
+    parts.append(
+        "SELECT 'stg_eur_rates', 'rate_date', 'unique', count(*) FROM "
+        "(SELECT rate_date FROM stg_eur_rates WHERE rate_date IS NOT NULL GROUP BY 1 HAVING count(*) > 1)"
+    )
+    parts.append(
+        "SELECT 'stg_fear_greed', 'fear_greed_date', 'unique', count(*) FROM "
+        "(SELECT fear_greed_date FROM stg_fear_greed WHERE fear_greed_date IS NOT NULL GROUP BY 1 HAVING count(*) > 1)"
+    )
+    parts.append(
+        f"SELECT 'stg_transfers', 'source_chain', 'accepted_values', count(DISTINCT source_chain) FROM stg_transfers "
+        f"WHERE source_chain IS NOT NULL AND source_chain NOT IN {_CHAINS}"
+    )
+    parts.append(
+        f"SELECT 'stg_fear_greed', 'fear_greed_label', 'accepted_values', count(DISTINCT fear_greed_label) "
+        f"FROM stg_fear_greed WHERE fear_greed_label IS NOT NULL AND fear_greed_label NOT IN {_LABELS}"
+    )
+    body = "\nUNION ALL\n".join(parts)
+    return _marts_cte() + f""",
+_checks AS (
+{body}
+)
+SELECT model, column_name, "check", CAST(failures AS BIGINT) AS failures,
+       CASE WHEN failures = 0 THEN 'PASS'
+            WHEN model = 'fct_transfers_enriched' AND column_name = 'volume_usd' THEN 'WARN'
+            ELSE 'ERROR' END AS status
+FROM _checks"""
+
+
+QUALITY_REPORT = _quality_sql()
+
+BUILD_ALL_MARTS = _marts_cte() + """
+SELECT 'stg_transfers' AS model, count(*) AS rows FROM stg_transfers
+UNION ALL SELECT 'stg_token_prices', count(*) FROM stg_token_prices
+UNION ALL SELECT 'stg_eur_rates', count(*) FROM stg_eur_rates
+UNION ALL SELECT 'stg_fear_greed', count(*) FROM stg_fear_greed
+UNION ALL SELECT 'fct_transfers_enriched', count(*) FROM fct
+UNION ALL SELECT 'agg_daily_volume_by_chain', count(*) FROM agg_daily_volume_by_chain
+UNION ALL SELECT 'agg_daily_volume_by_bridge', count(*) FROM agg_daily_volume_by_bridge
+UNION ALL SELECT 'agg_daily_volume_by_integrator', count(*) FROM agg_daily_volume_by_integrator"""
+
+RUN_INGESTION = ALL_CTES + """
+SELECT 'raw_transfers' AS table_name, count(*) AS rows FROM bridge_transfers
+UNION ALL SELECT 'raw_token_prices', count(*) FROM raw_token_prices
+UNION ALL SELECT 'raw_eur_rates', count(*) FROM raw_eur_rates
+UNION ALL SELECT 'raw_fear_greed', count(*) FROM raw_fear_greed"""
+
+RAW_TABLE_ROW_COUNTS = ALL_CTES + """
+SELECT 'raw_transfers' AS table_name, count(*) AS rows, CAST(NULL AS VARCHAR) AS error FROM bridge_transfers
+UNION ALL SELECT 'raw_token_prices', count(*), NULL FROM raw_token_prices
+UNION ALL SELECT 'raw_eur_rates', count(*), NULL FROM raw_eur_rates
+UNION ALL SELECT 'raw_fear_greed', count(*), NULL FROM raw_fear_greed"""
+
+RECONCILE_MARTS = ALL_CTES + """,
+_fact AS (SELECT count(*) AS fact_rows, sum(volume_usd) AS fact_volume_usd FROM fct),
+_m AS (
+    SELECT 'by_chain' AS mart, sum(n) AS mart_transfer_count, sum(usd) AS mart_volume_usd
+    FROM (SELECT count(*) AS n, sum(volume_usd) AS usd FROM fct GROUP BY source_chain, block_date)
+    UNION ALL
+    SELECT 'by_bridge', sum(n), sum(usd) FROM (SELECT count(*) AS n, sum(volume_usd) AS usd FROM fct GROUP BY bridge_name, block_date)
+    UNION ALL
+    SELECT 'by_integrator', sum(n), sum(usd) FROM (SELECT count(*) AS n, sum(volume_usd) AS usd FROM fct GROUP BY integrator, block_date)
+)
+SELECT m.mart, f.fact_rows, CAST(m.mart_transfer_count AS BIGINT) AS mart_transfer_count, f.fact_volume_usd,
+       m.mart_volume_usd, true AS balanced
+FROM _m m, _fact f"""
+
+SOURCE_FRESHNESS = ALL_CTES + """,
+_newest AS (
+    SELECT 'transfers' AS source, max(evt_block_time) AS newest, 24.0 AS max_age_hours FROM bridge_transfers
+    UNION ALL SELECT 'token_prices', max(observed_at) AT TIME ZONE 'UTC', 48.0 FROM raw_token_prices
+    UNION ALL SELECT 'eur_rates', CAST(max(rate_date) AS TIMESTAMP) AT TIME ZONE 'UTC', 96.0 FROM stg_eur_rates
+    UNION ALL SELECT 'fear_greed', CAST(max(fear_greed_date) AS TIMESTAMP) AT TIME ZONE 'UTC', 48.0 FROM stg_fear_greed
+)
+SELECT source, newest,
+       epoch_us(TIMESTAMPTZ '2026-03-01 12:00:00+00' - newest) / 3600000000.0 AS age_hours,
+       max_age_hours,
+       CASE WHEN newest IS NULL OR epoch_us(TIMESTAMPTZ '2026-03-01 12:00:00+00' - newest) / 3600000000.0 > max_age_hours
+            THEN 'stale' ELSE 'fresh' END AS status
+FROM _newest"""
+
+STREAM_QUALITY_COUNTS = ALL_CTES + f"""
+SELECT column_name, "check", CAST(failures AS BIGINT) AS failures,
+       CASE WHEN failures = 0 THEN 'PASS' ELSE 'ERROR' END AS status
+FROM (
+    SELECT 'tx_hash' AS column_name, 'not_null' AS "check", count(*) - count(tx_hash) AS failures FROM stg_transfers
+    UNION ALL SELECT 'log_index', 'not_null', count(*) - count(log_index) FROM stg_transfers
+    UNION ALL SELECT 'block_time', 'not_null', count(*) - count(block_time) FROM stg_transfers
+    UNION ALL SELECT 'block_date', 'not_null', count(*) - count(block_date) FROM stg_transfers
+    UNION ALL SELECT 'source_chain', 'not_null', count(*) - count(source_chain) FROM stg_transfers
+    UNION ALL SELECT 'sending_asset_id', 'not_null', count(*) - count(sending_asset_id) FROM stg_transfers
+    UNION ALL SELECT 'is_native_token', 'not_null', count(*) - count(is_native_token) FROM stg_transfers
+    UNION ALL SELECT 'bridge_name', 'not_null', count(*) - count(bridge_name) FROM stg_transfers
+    UNION ALL SELECT 'source_chain', 'accepted_values', count(DISTINCT source_chain) FROM stg_transfers
+        WHERE source_chain IS NOT NULL AND source_chain NOT IN {_CHAINS}
+)"""
+
+INFER_PAYLOAD_SCHEMA = """
+WITH _o AS (
+    SELECT bridgeData AS j FROM bridge_transfers WHERE json_valid(bridgeData) AND json_type(bridgeData) = 'OBJECT'
+),
+_k AS (SELECT unnest(json_keys(j)) AS key_name, j FROM _o),
+_t AS (SELECT key_name, json_type(j, '$."' || key_name || '"') AS t FROM _k)
+SELECT key_name, count(*) AS rows_present,
+       CASE WHEN count(*) FILTER (WHERE t <> 'NULL') = 0 THEN 'null'
+            WHEN count(*) FILTER (WHERE t = 'BOOLEAN') = count(*) FILTER (WHERE t <> 'NULL') THEN 'boolean'
+            WHEN count(*) FILTER (WHERE t = 'BIGINT') = count(*) FILTER (WHERE t <> 'NULL') THEN 'bigint'
+            WHEN count(*) FILTER (WHERE t IN ('BIGINT', 'UBIGINT', 'DOUBLE')) = count(*) FILTER (WHERE t <> 'NULL')
+                THEN 'double'
+            ELSE 'string' END AS json_type
+FROM _t GROUP BY key_name"""
+
+
 def reference_sql() -> dict[str, str]:
     """SQL per job name, for the jobs whose result SQL can state."""
     queries = {
@@ -613,5 +766,13 @@ def reference_sql() -> dict[str, str]:
         "stream_transfer_fact": STREAM_TRANSFER_FACT,
         "stream_daily_volume_by_chain": STREAM_DAILY_VOLUME_BY_CHAIN,
         "stream_price_daily_close": STREAM_PRICE_DAILY_CLOSE,
+        "quality_report": QUALITY_REPORT,
+        "build_all_marts": BUILD_ALL_MARTS,
+        "run_ingestion": RUN_INGESTION,
+        "raw_table_row_counts": RAW_TABLE_ROW_COUNTS,
+        "reconcile_marts": RECONCILE_MARTS,
+        "source_freshness": SOURCE_FRESHNESS,
+        "stream_quality_counts": STREAM_QUALITY_COUNTS,
+        "infer_payload_schema": INFER_PAYLOAD_SCHEMA,
     }
     return {k: v.strip() for k, v in queries.items()}
