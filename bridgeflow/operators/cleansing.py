@@ -39,5 +39,5 @@ def validate_transfers(raw: DataFrame, native_tokens: DataFrame) -> DataFrame:
     """Staged rows plus ``ingested_at`` and ``reason``: the first failed rule, NULL when valid."""
     flagged = raw.withColumn("_payload_ok", quality.payload_ok_column())
     staged = stage_transfers(flagged, native_tokens, keep=("ingested_at", "_payload_ok"))
-    reason = quality.first_failed_rule(staged, F.col("_payload_ok"))
+    reason = quality.first_failed_rule(F.col("_payload_ok"))
     return staged.withColumn("reason", reason).drop("_payload_ok")

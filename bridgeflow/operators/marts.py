@@ -12,8 +12,6 @@ NULL volumes stay NULL: sums skip them and a group with none sums to NULL.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -347,6 +345,3 @@ def fx_gap_days(raw: DataFrame, staged_rates: DataFrame) -> DataFrame:
     with_last = marks.select("block_date", "transfers", F.max("_rate").over(w).alias("last_rate_date"))
     return with_last.where(F.col("transfers").isNotNull())
 
-
-def sum_usd_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return df.groupBy(*keys).agg(F.sum("volume_usd").alias("total_volume_usd"))

@@ -14,7 +14,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from bridgeflow import constants as K
 from bridgeflow.functions.payload import is_json_object
@@ -132,16 +131,6 @@ def declared_rules() -> list[Rule]:
     return staging_rules() + mart_rules()
 
 
-REPORT_SCHEMA = T.StructType(
-    [
-        T.StructField("model", T.StringType()),
-        T.StructField("column_name", T.StringType()),
-        T.StructField("check", T.StringType()),
-        T.StructField("failures", T.LongType()),
-    ]
-)
-
-
 def _rule_failures(model: str, df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Failure counts of one model's rules, as (model, column_name, check, failures)."""
     parts: list[DataFrame] = []
@@ -199,8 +188,8 @@ def quality_report(models: Mapping[str, DataFrame], rules: Sequence[Rule]) -> Da
 
 # Row-level validation ------------------------------------------------------
 
-def first_failed_rule(staged: DataFrame, payload_ok: Column, accepted_chains: Sequence[str] = K.ACCEPTED_CHAINS) -> Column:
-    """The first staging rule a staged row fails, or NULL when it passes all."""
+def first_failed_rule(payload_ok: Column, accepted_chains: Sequence[str] = K.ACCEPTED_CHAINS) -> Column:
+    """The first staging rule a staged row fails, or NULL when it passes all (over staged columns)."""
     return (
         F.when(~payload_ok, F.lit("payload unparsable"))
         .when(F.col("block_date").isNull(), F.lit("block_date missing"))

@@ -8,7 +8,6 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from bridgeflow.operators.graph import connected_components, pagerank
 from bridgeflow.operators.medians import approx_median_by_group, exact_median_by_group
