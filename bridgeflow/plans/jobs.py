@@ -14,14 +14,17 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bridgeflow.config import job_workspace
+from bridgeflow.config import checkpoint_dir, job_workspace
 from bridgeflow.functions.dates import utc_midnight
-from bridgeflow.operators import cleansing, marts, profiling, quality, staging
+from bridgeflow.functions.payload import payload_field
+from bridgeflow.operators import cleansing, forecast, graph, marts, profiling, quality, sketches, staging
 from bridgeflow.operators.medians import approx_median_by_group
+from bridgeflow.plans import incremental
 from bridgeflow.plans.models import FACT_TABLE, TransferModels, store_fact
 from bridgeflow.sources import feeds
+from bridgeflow.streaming import transfers as streams
 from bridgeflow.sources.schemas import FACT, RAW_FEAR_GREED, RAW_TOKEN_PRICES
-from bridgeflow.sources.tables import Workspace, materialize
+from bridgeflow.sources.tables import Workspace, materialize, source_path
 
 
 _LOG = logging.getLogger(__name__)
@@ -108,8 +111,6 @@ def _ingest_fear_greed(m: TransferModels, ws: Workspace) -> DataFrame:
 
 def ingest_fear_greed(spark: SparkSession, source_dir: str) -> DataFrame:
     """One sentiment value per day, the latest pull winning; upserted by date."""
-    from bridgeflow.config import checkpoint_dir
-
     checkpoint_dir(spark)
     ws = _ws(spark, source_dir, "ingest_fear_greed")
     return _ingest_fear_greed(TransferModels(spark, source_dir), ws)
@@ -124,8 +125,6 @@ def run_ingestion(spark: SparkSession, source_dir: str) -> DataFrame:
     A failing step leaves its previous table in place and does not stop the
     steps after it.
     """
-    from bridgeflow.config import checkpoint_dir
-
     checkpoint_dir(spark)
     ws = _ws(spark, source_dir, "run_ingestion")
     m = TransferModels(spark, source_dir)
@@ -495,9 +494,7 @@ def cross_chain_flows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def late_arrival_dates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Block dates that received rows at or after 2026-02-20 00:00 UTC, before that day."""
-    from bridgeflow.plans.incremental import late_arrival_dates as late
-
-    return late(TransferModels(spark, source_dir).raw_transfers, _dt.datetime(2026, 2, 20, tzinfo=_dt.timezone.utc))
+    return incremental.late_arrival_dates(TransferModels(spark, source_dir).raw_transfers, _dt.datetime(2026, 2, 20, tzinfo=_dt.timezone.utc))
 
 
 def approx_median_volume_by_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -527,116 +524,87 @@ REFRESH_COLUMNS = (
 
 def refresh_fact_dates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild the 2026-02-10 and 2026-02-11 partitions of the stored fact from current inputs."""
-    from bridgeflow.plans.incremental import refresh_partitions
-
     ws = _ws(spark, source_dir, "refresh_fact_dates")
     m = TransferModels(spark, source_dir)
     if not ws.exists(FACT_TABLE):
         store_fact(ws, m.fact)
-    refresh_partitions(ws, FACT_TABLE, m.fact, REFRESH_DATES)
+    incremental.refresh_partitions(ws, FACT_TABLE, m.fact, REFRESH_DATES)
     stored = ws.read(FACT_TABLE, FACT)
     return stored.where(F.col("block_date").isin(list(REFRESH_DATES))).select(*REFRESH_COLUMNS)
 
 
 def upsert_staged_transfers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge arrival-day batches into the event-keyed staged table, newest delivery winning."""
-    from bridgeflow.plans.incremental import upsert_all_batches
-
     ws = _ws(spark, source_dir, "upsert_staged_transfers")
     m = TransferModels(spark, source_dir)
-    return upsert_all_batches(spark, ws, m.raw_transfers, m.native_tokens)
+    return incremental.upsert_all_batches(spark, ws, m.raw_transfers, m.native_tokens)
 
 
 def resume_raw_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the export arrival day by arrival day, resuming after the last committed day."""
-    from bridgeflow.plans.incremental import resumable_load
-
     ws = _ws(spark, source_dir, "resume_raw_load")
-    return resumable_load(spark, ws, TransferModels(spark, source_dir).raw_transfers)
+    return incremental.resumable_load(spark, ws, TransferModels(spark, source_dir).raw_transfers)
 
 
 # Graph, sketches, forecasting ------------------------------------------------------
 
 def address_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     """Connected clusters of addresses linked by transfers (sender to receiver)."""
-    from bridgeflow.operators.graph import address_clusters as clusters
-
-    return clusters(TransferModels(spark, source_dir).stg_transfers)
+    return graph.address_clusters(TransferModels(spark, source_dir).stg_transfers)
 
 
 def chain_flow_rank(spark: SparkSession, source_dir: str) -> DataFrame:
     """PageRank of chains over the graph of cross-chain transfer counts."""
-    from bridgeflow.operators.graph import chain_flow_edges, flow_nodes, pagerank
-
     m = TransferModels(spark, source_dir)
     staged = m.stg_transfers
-    return pagerank(flow_nodes(staged, m.chain_registry), chain_flow_edges(staged, m.chain_registry))
+    return graph.pagerank(graph.flow_nodes(staged, m.chain_registry), graph.chain_flow_edges(staged, m.chain_registry))
 
 
 def approx_top_integrators(spark: SparkSession, source_dir: str) -> DataFrame:
     """Integrators holding at least 1% of raw rows, with counts within 0.1% of all rows."""
-    from bridgeflow.functions.payload import payload_field
-    from bridgeflow.operators.sketches import frequent_values
-
     raw = TransferModels(spark, source_dir).raw_transfers
     values = raw.select(payload_field("integrator").alias("integrator"))
-    return frequent_values(values, "integrator", support=0.01, error=0.001)
+    return sketches.frequent_values(values, "integrator", support=0.01, error=0.001)
 
 
 def daily_volume_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Next seven days of USD volume per chain from trend and sentiment."""
-    from bridgeflow.operators.forecast import daily_volume_forecast as forecast
-
     fact = TransferModels(spark, source_dir).fact
-    return forecast(marts.daily_volume_by_chain(fact), horizon=7)
+    return forecast.daily_volume_forecast(marts.daily_volume_by_chain(fact), horizon=7)
 
 
 # Streaming ---------------------------------------------------------------------------
 
 def _stream_inputs(spark: SparkSession, source_dir: str, job: str):
-    from bridgeflow.config import checkpoint_dir
-    from bridgeflow.sources.tables import source_path
-
     checkpoint_dir(spark)
     return _ws(spark, source_dir, job), TransferModels(spark, source_dir), source_path(source_dir, "bridge_transfers")
 
 
 def stream_dedupe_transfers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the export and emit each event key once, its first delivery winning."""
-    from bridgeflow.streaming.transfers import dedupe_stream
-
     ws, _, source = _stream_inputs(spark, source_dir, "stream_dedupe_transfers")
-    return dedupe_stream(spark, source, ws)
+    return streams.dedupe_stream(spark, source, ws)
 
 
 def stream_transfer_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Enrich streamed transfers against fixed price, rate and sentiment tables; append to the fact."""
-    from bridgeflow.streaming.transfers import fact_stream
-
     ws, m, source = _stream_inputs(spark, source_dir, "stream_transfer_fact")
-    return fact_stream(spark, source, ws, m.native_tokens, m.stg_token_prices, m.stg_eur_rates, m.stg_fear_greed)
+    return streams.fact_stream(spark, source, ws, m.native_tokens, m.stg_token_prices, m.stg_eur_rates, m.stg_fear_greed)
 
 
 def stream_daily_volume_by_chain(spark: SparkSession, source_dir: str) -> DataFrame:
     """Keep the per-chain daily mart up to date from the transfer stream, late rows included."""
-    from bridgeflow.streaming.transfers import daily_chain_stream
-
     ws, m, source = _stream_inputs(spark, source_dir, "stream_daily_volume_by_chain")
-    return daily_chain_stream(spark, source, ws, m.native_tokens, m.stg_token_prices, m.stg_eur_rates, m.stg_fear_greed)
+    return streams.daily_chain_stream(spark, source, ws, m.native_tokens, m.stg_token_prices, m.stg_eur_rates, m.stg_fear_greed)
 
 
 def stream_price_daily_close(spark: SparkSession, source_dir: str) -> DataFrame:
     """Closing price per chain, token and day from streamed price responses."""
-    from bridgeflow.sources.tables import source_path
-    from bridgeflow.streaming.transfers import price_close_stream
-
     ws, m, _ = _stream_inputs(spark, source_dir, "stream_price_daily_close")
-    return price_close_stream(spark, source_path(source_dir, "price_responses"), ws, m.token_decimals)
+    return streams.price_close_stream(spark, source_path(source_dir, "price_responses"), ws, m.token_decimals)
 
 
 def stream_quality_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Running failure counts of the staged-transfer checks over the transfer stream."""
-    from bridgeflow.streaming.transfers import quality_count_stream
-
     ws, m, source = _stream_inputs(spark, source_dir, "stream_quality_counts")
-    return quality_count_stream(spark, source, ws, m.native_tokens)
+    return streams.quality_count_stream(spark, source, ws, m.native_tokens)

@@ -151,3 +151,41 @@ def test_no_native_mapping_keeps_sentinel(spark, scratch_dir):
     )
     [row] = jobs.stage_transfers(spark, folder).collect()
     assert row.sending_asset_id == ZERO and row.is_native_token
+
+
+def test_quarantine_splits_every_row_once(spark):
+    from bridgeflow.config import job_workspace
+    from tests.conftest import data_dir
+
+    folder = data_dir("sf0.001")
+    quarantined = jobs.quarantine_invalid_transfers(spark, folder).count()
+    ws = Workspace(spark, job_workspace(spark, folder, "quarantine_invalid_transfers"))
+    valid = ws.read("stg_transfers_valid").count()
+    raw = spark.read.parquet(f"{folder}/bridge_transfers.parquet").count()
+    assert quarantined > 0 and valid + quarantined == raw
+
+
+def test_missing_table_is_reported_not_fatal(spark, scratch_dir):
+    from bridgeflow.operators.profiling import TableProbe, table_row_counts
+
+    ws = Workspace(spark, scratch_dir)
+    ws.replace(spark.range(3), "present")
+    probes = {n: TableProbe(lambda n=n: ws.exists(n), lambda n=n: ws.read(n)) for n in ("present", "absent")}
+    rows = {r.table_name: (r.rows, r.error) for r in table_row_counts(spark, probes).collect()}
+    assert rows == {"present": (3, None), "absent": (None, "missing")}
+
+
+def test_failed_feed_keeps_previous_sentiment_and_upsert_is_idempotent(spark, scratch_dir):
+    from tests.builders import epoch_s, sentiment_body
+
+    pulls = [
+        (ts(2026, 2, 10, 8), 200, sentiment_body([(epoch_s(2026, 2, 10), "40", "Fear"), (epoch_s(2026, 2, 9), "45", "Fear")])),
+        (ts(2026, 2, 11, 8), 200, sentiment_body([(epoch_s(2026, 2, 10), "41", "Fear")])),
+        (ts(2026, 2, 12, 8), 500, "internal error"),
+        (ts(2026, 2, 12, 9), 200, '{"data": [{"value": "50"'),
+    ]
+    folder = write_tables(spark, scratch_dir, **_base(sentiment_responses=pulls))
+    first = sorted(tuple(r) for r in jobs.ingest_fear_greed(spark, folder).collect())
+    again = sorted(tuple(r) for r in jobs.ingest_fear_greed(spark, folder).collect())
+    assert first == again
+    assert [(r[0], r[1]) for r in first] == [(dt.date(2026, 2, 9), 45), (dt.date(2026, 2, 10), 41)]
