@@ -82,8 +82,12 @@ def committed_batches(ws: Workspace, progress_table: str) -> set[_dt.date]:
 
 
 def _record_batch(spark: SparkSession, ws: Workspace, progress_table: str, day: _dt.date) -> None:
-    row = spark.createDataFrame([(day, _dt.datetime.now(_dt.timezone.utc))], _PROGRESS)
-    ws.append(row, progress_table)
+    _record_batches(spark, ws, progress_table, [day])
+
+
+def _record_batches(spark: SparkSession, ws: Workspace, progress_table: str, days) -> None:
+    now = _dt.datetime.now(_dt.timezone.utc)
+    ws.append(spark.createDataFrame([(d, now) for d in days], _PROGRESS), progress_table)
 
 
 def upsert_batch(
@@ -124,15 +128,22 @@ def upsert_all_batches(
     table: str = "raw_transfers_latest",
     progress_table: str = "upsert_progress",
     buckets: int = 16,
+    days_per_merge: int | None = None,
 ) -> DataFrame:
-    """Merge every not-yet-committed arrival day, oldest first; return the staged view."""
+    """Merge every arrival day not yet committed, oldest first; return the staged table.
+
+    Batch boundaries do not change an upsert's result, so the pending days are
+    merged ``days_per_merge`` at a time (all at once by default, as a catch-up
+    run does) and each day is recorded as committed after its merge.
+    """
     done = committed_batches(ws, progress_table)
     arrival_day = utc_date_of(F.col("ingested_at"))
-    for day in arrival_batches(raw):
-        if day in done:
-            continue
-        upsert_batch(ws, table, raw.where(arrival_day == F.lit(day)), native_tokens, buckets)
-        _record_batch(spark, ws, progress_table, day)
+    pending = [d for d in arrival_batches(raw) if d not in done]
+    step = days_per_merge or max(len(pending), 1)
+    for i in range(0, len(pending), step):
+        group = pending[i : i + step]
+        upsert_batch(ws, table, raw.where(arrival_day.isin(group)), native_tokens, buckets)
+        _record_batches(spark, ws, progress_table, group)
     latest = ws.read(table).drop("key_bucket")
     staged = stage_transfers(latest, native_tokens, keep=("ingested_at",))
     return staged.select(*UPSERT_COLUMNS)

@@ -74,7 +74,7 @@ def test_upsert_replay_and_batch_boundaries(spark, scratch_dir):
     folder = write_tables(spark, scratch_dir + "/src", bridge_transfers=rows)
     m = TransferModels(spark, folder)
     ws = Workspace(spark, scratch_dir + "/ws")
-    first = _rows(inc.upsert_all_batches(spark, ws, m.raw_transfers, m.native_tokens, buckets=3))
+    first = _rows(inc.upsert_all_batches(spark, ws, m.raw_transfers, m.native_tokens, buckets=3, days_per_merge=1))
     expected = stage_transfers(latest_delivery(m.raw_transfers), m.native_tokens, keep=("ingested_at",)).select(
         *inc.UPSERT_COLUMNS)
     assert compare(first, _rows(expected)) is None
