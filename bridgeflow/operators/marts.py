@@ -345,3 +345,25 @@ def fx_gap_days(raw: DataFrame, staged_rates: DataFrame) -> DataFrame:
     with_last = marks.select("block_date", "transfers", F.max("_rate").over(w).alias("last_rate_date"))
     return with_last.where(F.col("transfers").isNotNull())
 
+
+
+def token_price_gaps(staged: DataFrame, staged_prices: DataFrame) -> DataFrame:
+    """Chain-token-days that have transfers but no valid price point.
+
+    ``priced_days`` counts the days on which the same chain and token do have
+    a price, telling a missing day (backfill it) from a token the feed never
+    covers (map it). Both sides are reduced to distinct keys before the joins.
+    """
+    keys = ["source_chain", "sending_asset_id", "block_date"]
+    days = staged.where(F.col("sending_asset_id").isNotNull()).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("transfers")
+    )
+    priced = staged_prices.select(
+        F.col("chain").alias("source_chain"),
+        F.col("token_address").alias("sending_asset_id"),
+        F.col("price_date").alias("block_date"),
+    ).distinct()
+    gaps = days.join(priced, keys, "left_anti")
+    per_token = priced.groupBy("source_chain", "sending_asset_id").agg(F.count(F.lit(1)).alias("priced_days"))
+    joined = gaps.join(per_token, ["source_chain", "sending_asset_id"], "left")
+    return joined.select(*keys, "transfers", F.coalesce(F.col("priced_days"), F.lit(0)).alias("priced_days"))

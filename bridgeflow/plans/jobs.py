@@ -608,3 +608,9 @@ def stream_quality_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Running failure counts of the staged-transfer checks over the transfer stream."""
     ws, m, source = _stream_inputs(spark, source_dir, "stream_quality_counts")
     return streams.quality_count_stream(spark, source, ws, m.native_tokens)
+
+
+def token_price_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Chain-token-days with transfers but no valid price, and the token's priced days."""
+    m = TransferModels(spark, source_dir)
+    return marts.token_price_gaps(m.stg_transfers, m.stg_token_prices)

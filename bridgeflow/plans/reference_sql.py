@@ -708,6 +708,22 @@ SELECT key_name, count(*) AS rows_present,
 FROM _t GROUP BY key_name"""
 
 
+TOKEN_PRICE_GAPS = ALL_CTES + """,
+_days AS (
+    SELECT source_chain, sending_asset_id, block_date, count(*) AS transfers FROM stg_transfers
+    WHERE sending_asset_id IS NOT NULL GROUP BY 1, 2, 3
+),
+_priced AS (SELECT DISTINCT chain, token_address, price_date FROM stg_token_prices),
+_per_token AS (SELECT chain, token_address, count(*) AS priced_days FROM _priced GROUP BY 1, 2)
+SELECT d.source_chain, d.sending_asset_id, d.block_date, d.transfers, coalesce(t.priced_days, 0) AS priced_days
+FROM _days d
+LEFT JOIN _per_token t ON d.source_chain = t.chain AND d.sending_asset_id = t.token_address
+WHERE NOT EXISTS (
+    SELECT 1 FROM _priced p
+    WHERE p.chain = d.source_chain AND p.token_address = d.sending_asset_id AND p.price_date = d.block_date
+)"""
+
+
 def reference_sql() -> dict[str, str]:
     """SQL per job name, for the jobs whose result SQL can state."""
     queries = {
@@ -774,5 +790,6 @@ def reference_sql() -> dict[str, str]:
         "source_freshness": SOURCE_FRESHNESS,
         "stream_quality_counts": STREAM_QUALITY_COUNTS,
         "infer_payload_schema": INFER_PAYLOAD_SCHEMA,
+        "token_price_gaps": TOKEN_PRICE_GAPS,
     }
     return {k: v.strip() for k, v in queries.items()}
