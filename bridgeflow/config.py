@@ -22,7 +22,6 @@ RECOMMENDED_SQL_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     # Fall back from whole-stage code generation when a generated method is too
     # large for the JVM's JIT (8000 bytecodes): wide staging projections would
     # otherwise run interpreted.

@@ -108,3 +108,37 @@ def test_heavy_hitters_bounds(spark):
     raw = {r.integrator: r.approx_count for r in heavy_hitters(df, "integrator", 10).collect()}
     for value, est in raw.items():
         assert true[value] - total / 11 <= est <= true[value]
+
+
+def test_forecast_recovers_an_exact_trend(spark):
+    import datetime as dt
+
+    from bridgeflow.operators.forecast import daily_volume_forecast
+
+    start = dt.date(2026, 2, 1)
+    rows = []
+    for i in range(10):
+        day = start + dt.timedelta(days=i)
+        score = 30 + (i * 7) % 40
+        rows.append(("arbitrum", day, 1000.0 + 50.0 * i + 2.0 * score, score))
+        rows.append(("gnosis", day, 500.0, None))
+    daily = spark.createDataFrame(rows, "source_chain string, block_date date, total_volume_usd double, fear_greed_score int")
+    got = {(r.source_chain, r.horizon_day): r for r in daily_volume_forecast(daily, horizon=3).collect()}
+    assert len(got) == 6
+    arb = got[("arbitrum", 1)]
+    assert arb.forecast_date == dt.date(2026, 2, 11)
+    assert arb.trend_per_day == pytest.approx(50.0) and arb.sentiment_coef == pytest.approx(2.0)
+    last_score = 30 + (9 * 7) % 40
+    assert arb.forecast_volume_usd == pytest.approx(1000.0 + 50.0 * 10 + 2.0 * last_score)
+    assert got[("gnosis", 3)].forecast_volume_usd == pytest.approx(500.0)
+
+
+def test_sample_transfers_are_input_rows(spark):
+    from bridgeflow.plans import jobs
+    from tests.conftest import data_dir
+
+    folder = data_dir("sf0.001")
+    sample = [tuple(r) for r in jobs.sample_transfers(spark, folder).collect()]
+    raw = Counter(tuple(r) for r in spark.read.parquet(f"{folder}/bridge_transfers.parquet").collect())
+    assert len(sample) == 3
+    assert not Counter(sample) - raw
