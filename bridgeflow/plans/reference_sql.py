@@ -724,6 +724,60 @@ WHERE NOT EXISTS (
 )"""
 
 
+BUILD_TRANSFER_FACT_ADVERTISED = ALL_CTES + """,
+_close AS (
+    SELECT chain, lower(token_address) AS token_address, price_date,
+           arg_max(price_usd, (observed_at, price_usd)) AS price_usd,
+           CAST(coalesce(max(d.decimals), 18) AS INTEGER) AS decimals
+    FROM raw_token_prices p LEFT JOIN _decimals d ON lower(p.token_address) = d.addr
+    WHERE price_usd IS NOT NULL AND price_usd > 0
+    GROUP BY 1, 2, 3
+),
+_per_day AS (
+    SELECT rate_date, max(usd_to_eur) AS usd_to_eur FROM stg_eur_rates WHERE rate_date IS NOT NULL GROUP BY 1
+),
+_bounds AS (
+    SELECT least(min(evt_block_date), (SELECT min(rate_date) FROM _per_day)) AS lo, max(evt_block_date) AS hi
+    FROM bridge_transfers
+),
+_cal AS (SELECT CAST(d AS DATE) AS day FROM _bounds, range(CAST(lo AS TIMESTAMP), CAST(hi AS TIMESTAMP) + INTERVAL 1 DAY,
+         INTERVAL 1 DAY) t(d)),
+_filled AS (
+    SELECT c.day, r.usd_to_eur, r.rate_date AS observed_date
+    FROM _cal c
+    LEFT JOIN _per_day r ON r.rate_date = (SELECT max(rate_date) FROM _per_day q WHERE q.rate_date <= c.day)
+)
+SELECT t.tx_hash, t.log_index, t.transfer_id, t.block_time, t.block_date, t.block_number, t.source_chain,
+       t.destination_chain_id, t.contract_address, t.bridge_name, t.integrator, t.referrer, t.has_source_swaps,
+       t.has_destination_call, t.sending_asset_id, t.sending_asset_id_raw, t.is_native_token, t.receiver,
+       t.amount_raw, p.price_usd, p.decimals,
+       t.amount_raw / pow(10, p.decimals) AS amount_adjusted,
+       t.amount_raw / pow(10, p.decimals) * p.price_usd AS volume_usd,
+       t.amount_raw / pow(10, p.decimals) * p.price_usd * e.usd_to_eur AS volume_eur,
+       e.usd_to_eur, e.observed_date AS eur_rate_date, f.fear_greed_score, f.fear_greed_label,
+       t.tx_from, t.tx_to, t.tx_index
+FROM stg_transfers t
+LEFT JOIN _close p ON t.source_chain = p.chain AND t.sending_asset_id = p.token_address AND t.block_date = p.price_date
+LEFT JOIN _filled e ON t.block_date = e.day
+LEFT JOIN stg_fear_greed f ON t.block_date = f.fear_greed_date"""
+
+
+ADDRESS_CLUSTERS = """
+WITH RECURSIVE""" + ALL_CTES[len("WITH"):] + """,
+_pairs AS (
+    SELECT DISTINCT lower(tx_from) AS a, receiver AS b FROM stg_transfers
+    WHERE tx_from IS NOT NULL AND receiver IS NOT NULL
+),
+_edges AS (SELECT a AS src, b AS dst FROM _pairs UNION SELECT b, a FROM _pairs),
+_reach(node, other) AS (
+    SELECT src, src FROM _edges
+    UNION
+    SELECT r.node, e.dst FROM _reach r JOIN _edges e ON r.other = e.src
+)
+SELECT node AS address, min(other) AS cluster_id, count(DISTINCT other) AS cluster_size
+FROM _reach GROUP BY node"""
+
+
 def reference_sql() -> dict[str, str]:
     """SQL per job name, for the jobs whose result SQL can state."""
     queries = {
@@ -791,5 +845,7 @@ def reference_sql() -> dict[str, str]:
         "stream_quality_counts": STREAM_QUALITY_COUNTS,
         "infer_payload_schema": INFER_PAYLOAD_SCHEMA,
         "token_price_gaps": TOKEN_PRICE_GAPS,
+        "build_transfer_fact_advertised": BUILD_TRANSFER_FACT_ADVERTISED,
+        "address_clusters": ADDRESS_CLUSTERS,
     }
     return {k: v.strip() for k, v in queries.items()}
