@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bridgeflow import constants as K
+from bridgeflow.functions.dates import utc_date_of
 from bridgeflow.operators.cleansing import EVENT_KEY, earliest_delivery
 from bridgeflow.operators.staging import stage_transfers
 from bridgeflow.operators.valuation import enrich_transfers
@@ -96,9 +97,12 @@ def dedupe_stream(
     """Emit each event key once, from its earliest delivery, as transfers stream in.
 
     Per micro-batch: the batch's earliest row per key (a keyed aggregation),
-    minus keys already emitted by earlier batches. Only emitted keys that
-    arrived within ``window_days`` before the batch can still repeat, so the
-    lookup reads the emitted table pruned to that arrival window.
+    minus keys already emitted by earlier batches. Only keys that first
+    arrived within ``window_days`` before the batch can still repeat, and the
+    emitted table is partitioned by arrival day, so the lookup reads just
+    those days' partitions. Each batch writes its own (arrival_date,
+    batch_id) partitions with dynamic overwrite, so a replayed batch rewrites
+    exactly what it wrote before.
     """
     stream = read_stream(spark, source, RAW_TRANSFERS, files_per_batch)
 
@@ -106,16 +110,26 @@ def dedupe_stream(
         first = earliest_delivery(batch.select(*RAW_TRANSFERS.fieldNames())).select(*DEDUPE_COLUMNS)
         if ws.exists(table):
             lower = batch.agg(F.min("ingested_at")).first()[0]
-            seen = _read_batches(ws, table).where(F.col("batch_id") < batch_id)
+            seen = ws.spark.read.parquet(ws.path(table)).where(F.col("batch_id") < batch_id)
             if lower is not None:
-                seen = seen.where(F.col("ingested_at") >= F.lit(lower - _dt.timedelta(days=window_days)))
+                since = (lower - _dt.timedelta(days=window_days + 1)).date()
+                seen = seen.where(F.col("arrival_date") >= F.lit(since)).where(
+                    F.col("ingested_at") >= F.lit(lower - _dt.timedelta(days=window_days))
+                )
             first = first.join(seen.select(*EVENT_KEY), list(EVENT_KEY), "left_anti")
-        _batch_write(first, ws, table, batch_id)
+        (
+            first.withColumn("arrival_date", utc_date_of(F.col("ingested_at")))
+            .withColumn("batch_id", F.lit(batch_id).cast("long"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("arrival_date", "batch_id")
+            .parquet(ws.path(table))
+        )
 
     _run(stream.writeStream.foreachBatch(process), ws.path("_checkpoint_" + table))
     if not ws.exists(table):
         return spark.createDataFrame([], T.StructType([f for f in RAW_TRANSFERS.fields if f.name in DEDUPE_COLUMNS]))
-    return _read_batches(ws, table).select(*DEDUPE_COLUMNS)
+    return ws.spark.read.parquet(ws.path(table)).select(*DEDUPE_COLUMNS)
 
 
 # Enrichment against fixed reference tables ---------------------------------------
