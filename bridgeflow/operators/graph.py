@@ -106,7 +106,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, squaring
     rank(b) = pi(b) / (1 - pi(T)).
 
     Each squaring is one equi-join on the middle state and one aggregation
-    over at most (N + 1)^2 entries; the matrix is checkpointed every round.
+    over at most (N + 1)^2 entries; the matrix is stored every third squaring.
     """
     teleport = "\u0000teleport"
     nodes = materialize(nodes.select(F.col("node").cast("string").alias("node")).distinct(), "pagerank_nodes")
@@ -127,13 +127,14 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, squaring
     stay = states.select(F.col("s").alias("i"), F.col("s").alias("j"), F.lit(1.0).alias("p"))
     moves = follow.unionByName(leave).unionByName(arrive).unionByName(stay)
     matrix = materialize(moves.groupBy("i", "j").agg((F.sum("p") / F.lit(2.0)).alias("p")), "pagerank_matrix")
-    for _ in range(squarings):
+    for step in range(1, squarings + 1):
         left = matrix.select("i", F.col("j").alias("m"), F.col("p").alias("_pl"))
         right = matrix.select(F.col("i").alias("m"), "j", F.col("p").alias("_pr"))
-        matrix = materialize(
-            left.join(right, "m").groupBy("i", "j").agg(F.sum(F.col("_pl") * F.col("_pr")).alias("p")),
-            "pagerank_matrix",
-        )
+        matrix = left.join(right, "m").groupBy("i", "j").agg(F.sum(F.col("_pl") * F.col("_pr")).alias("p"))
+        # Both join sides are the same plan, so Spark computes it once; storing
+        # every third square keeps the plan shallow.
+        if step % 3 == 0 or step == squarings:
+            matrix = materialize(matrix, "pagerank_matrix")
     pi = matrix.where(F.col("j") == F.lit(teleport)).select("i", "p")
     at_teleport = F.max(F.when(F.col("i") == F.lit(teleport), F.col("p"))).over(everything)
     ranks = pi.select("i", (F.col("p") / (F.lit(1.0) - at_teleport)).alias("rank")).where(F.col("i") != F.lit(teleport))
