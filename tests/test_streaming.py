@@ -78,3 +78,32 @@ def test_quality_count_stream_matches_batch_counts(spark, scratch_dir):
     expected = {(r.column_name, r.check): r.failures for r in quality.quality_report(
         {"stg_transfers": m.stg_transfers}, rules).collect()}
     assert result == expected
+
+
+def test_price_close_stream_skips_bad_responses_and_updates_days(spark, scratch_dir):
+    from bridgeflow.operators.valuation import daily_close_prices
+    from bridgeflow.sources import feeds
+    from bridgeflow.sources.schemas import PRICE_RESPONSES, TOKEN_DECIMALS
+    from tests.builders import epoch_ms, price_body, ts
+
+    token = "0x" + "ab" * 20
+    first = [("arbitrum", token, token, 200, price_body([(epoch_ms(2026, 2, 10, 1), 1.0), (epoch_ms(2026, 2, 11, 1), 2.0)]),
+              ts(2026, 3, 1, 1))]
+    second = [
+        ("arbitrum", token, token, 500, "upstream error", ts(2026, 3, 1, 2)),
+        ("arbitrum", token, token, 200, '{"prices": [[17707', ts(2026, 3, 1, 3)),
+        ("arbitrum", token.upper().replace("0X", "0x"), token, 200, price_body([(epoch_ms(2026, 2, 10, 23), 3.0)]),
+         ts(2026, 3, 1, 4)),
+    ]
+    landing = scratch_dir + "/landing"
+    spark.createDataFrame(first, PRICE_RESPONSES).coalesce(1).write.parquet(landing + "/part=1")
+    decimals = spark.createDataFrame([(token, "TKN", 6, None)], TOKEN_DECIMALS)
+    ws = Workspace(spark, scratch_dir + "/ws")
+    st.price_close_stream(spark, landing, ws, decimals, files_per_batch=1)
+    spark.createDataFrame(second, PRICE_RESPONSES).coalesce(1).write.parquet(landing + "/part=2")
+    result = st.price_close_stream(spark, landing, ws, decimals, files_per_batch=1)
+    everything = spark.createDataFrame(first + second, PRICE_RESPONSES)
+    expected = daily_close_prices(feeds.price_points(everything), decimals)
+    assert compare(_rows(result), _rows(expected)) is None
+    closes = {r.price_date.day: r.price_usd for r in result.collect()}
+    assert closes == {10: 3.0, 11: 2.0}
