@@ -70,6 +70,16 @@ def _close(a, b, rel=1e-9, abs_=1e-12):
     return na == nb
 
 
+def _cell_close(x, y) -> bool:
+    if x[0] == "f" and y[0] == "f":
+        return _close(x[1], y[1])
+    return x == y
+
+
+def _rows_close(a, b) -> bool:
+    return len(a) == len(b) and all(_cell_close(x, y) for x, y in zip(a, b))
+
+
 def compare(spark_rows, duck_rows):
     """Return None when both multisets match, else a short description."""
     if len(spark_rows) != len(duck_rows):
@@ -79,13 +89,12 @@ def compare(spark_rows, duck_rows):
     if exact == other:
         return None
     left = sorted((exact - other).elements(), key=repr)
-    right = sorted((other - exact).elements(), key=repr)
+    pool = sorted((other - exact).elements(), key=repr)
     unmatched = []
-    pool = list(right)
-    for r in left:
-        hit = next((i for i, c in enumerate(pool) if all(_close(x[1] if x[0] != "nan" else float("nan"), y[1] if y[0] != "nan" else float("nan")) if x[0] == "f" and y[0] == "f" else x == y for x, y in zip(r, c))), None)
+    for row in left:
+        hit = next((i for i, cand in enumerate(pool) if _rows_close(row, cand)), None)
         if hit is None:
-            unmatched.append(r)
+            unmatched.append(row)
         else:
             pool.pop(hit)
     if not unmatched:
