@@ -367,3 +367,26 @@ def token_price_gaps(staged: DataFrame, staged_prices: DataFrame) -> DataFrame:
     per_token = priced.groupBy("source_chain", "sending_asset_id").agg(F.count(F.lit(1)).alias("priced_days"))
     joined = gaps.join(per_token, ["source_chain", "sending_asset_id"], "left")
     return joined.select(*keys, "transfers", F.coalesce(F.col("priced_days"), F.lit(0)).alias("priced_days"))
+
+
+def sender_activity_by_day(staged: DataFrame) -> DataFrame:
+    """Active and first-seen senders per source chain and day.
+
+    A sender is the lower-cased transaction sender; it is new on the first
+    day it sends on that chain. Both steps are plain aggregations on
+    (chain, sender[, day]) keys, so hot wallets are combined map-side.
+    """
+    sends = staged.where(F.col("tx_from").isNotNull() & F.col("block_date").isNotNull()).select(
+        "source_chain", "block_date", F.lower("tx_from").alias("sender")
+    )
+    active = sends.groupBy("source_chain", "block_date", "sender").agg(F.count(F.lit(1)).alias("_transfers"))
+    first_day = sends.groupBy("source_chain", "sender").agg(F.min("block_date").alias("_first_day"))
+    tagged = active.join(
+        first_day,
+        active["source_chain"].eqNullSafe(first_day["source_chain"]) & (active["sender"] == first_day["sender"]),
+    ).select(active["source_chain"], "block_date", active["sender"], "_transfers", "_first_day")
+    return tagged.groupBy("source_chain", "block_date").agg(
+        F.count(F.lit(1)).alias("active_senders"),
+        _count_if(F.col("_first_day") == F.col("block_date")).alias("new_senders"),
+        F.sum("_transfers").cast("bigint").alias("transfers"),
+    )

@@ -611,3 +611,8 @@ def token_price_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Chain-token-days with transfers but no valid price, and the token's priced days."""
     m = TransferModels(spark, source_dir)
     return marts.token_price_gaps(m.stg_transfers, m.stg_token_prices)
+
+
+def sender_activity_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Active and first-seen senders per source chain and day, behind volume changes."""
+    return marts.sender_activity_by_day(TransferModels(spark, source_dir).stg_transfers)

@@ -778,6 +778,19 @@ SELECT node AS address, min(other) AS cluster_id, count(DISTINCT other) AS clust
 FROM _reach GROUP BY node"""
 
 
+SENDER_ACTIVITY_BY_DAY = ALL_CTES + """,
+_sends AS (
+    SELECT source_chain, block_date, lower(tx_from) AS sender FROM stg_transfers
+    WHERE tx_from IS NOT NULL AND block_date IS NOT NULL
+),
+_first AS (SELECT source_chain, sender, min(block_date) AS first_day FROM _sends GROUP BY 1, 2),
+_active AS (SELECT source_chain, block_date, sender, count(*) AS n FROM _sends GROUP BY 1, 2, 3)
+SELECT a.source_chain, a.block_date, count(*) AS active_senders,
+       count(CASE WHEN f.first_day = a.block_date THEN 1 END) AS new_senders, sum(a.n) AS transfers
+FROM _active a JOIN _first f ON a.source_chain IS NOT DISTINCT FROM f.source_chain AND a.sender = f.sender
+GROUP BY 1, 2"""
+
+
 def reference_sql() -> dict[str, str]:
     """SQL per job name, for the jobs whose result SQL can state."""
     queries = {
@@ -847,5 +860,6 @@ def reference_sql() -> dict[str, str]:
         "token_price_gaps": TOKEN_PRICE_GAPS,
         "build_transfer_fact_advertised": BUILD_TRANSFER_FACT_ADVERTISED,
         "address_clusters": ADDRESS_CLUSTERS,
+        "sender_activity_by_day": SENDER_ACTIVITY_BY_DAY,
     }
     return {k: v.strip() for k, v in queries.items()}
