@@ -614,14 +614,14 @@ def _quality_sql() -> str:
     )
     body = "\nUNION ALL\n".join(parts)
     return _marts_cte() + f""",
-_checks AS (
+_rule_results AS (
 {body}
 )
 SELECT model, column_name, "check", CAST(failures AS BIGINT) AS failures,
        CASE WHEN failures = 0 THEN 'PASS'
             WHEN model = 'fct_transfers_enriched' AND column_name = 'volume_usd' THEN 'WARN'
             ELSE 'ERROR' END AS status
-FROM _checks"""
+FROM _rule_results"""
 
 
 QUALITY_REPORT = _quality_sql()
