@@ -15,4 +15,4 @@ Layout:
     streaming/  Structured Streaming versions of the incremental jobs
 """
 
-__all__ = ["constants"]
+__version__ = "0.1.0"
