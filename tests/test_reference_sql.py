@@ -32,6 +32,8 @@ ODD_CASES = (
     "fx_forward_fill",
     "daily_close_prices",
     "stream_dedupe_transfers",
+    "token_price_gaps",
+    "sender_activity_by_day",
 )
 
 
