@@ -107,3 +107,22 @@ def test_price_close_stream_skips_bad_responses_and_updates_days(spark, scratch_
     assert compare(_rows(result), _rows(expected)) is None
     closes = {r.price_date.day: r.price_usd for r in result.collect()}
     assert closes == {10: 3.0, 11: 2.0}
+
+
+def test_quality_counts_survive_a_restart(spark, scratch_dir):
+    from bridgeflow.operators import quality
+
+    m = TransferModels(spark, data_dir("sf0.001"))
+    raw = m.raw_transfers
+    days = sorted({r.d for r in raw.select(F.to_date("ingested_at").alias("d")).distinct().collect()})
+    landing = scratch_dir + "/landing"
+    ws = Workspace(spark, scratch_dir + "/ws")
+    _land_in_batches(spark, raw, landing, days[:4])
+    st.quality_count_stream(spark, landing, ws, m.native_tokens, files_per_batch=2)
+    _land_in_batches(spark, raw, landing, days[4:])
+    result = {(r.column_name, r.check): r.failures
+              for r in st.quality_count_stream(spark, landing, ws, m.native_tokens, files_per_batch=2).collect()}
+    rules = [r for r in quality.staging_rules() if r.model == "stg_transfers"]
+    expected = {(r.column_name, r.check): r.failures
+                for r in quality.quality_report({"stg_transfers": m.stg_transfers}, rules).collect()}
+    assert result == expected
