@@ -7,10 +7,12 @@ plan stays shallow and a lost executor recomputes one round only.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bridgeflow.sources.tables import materialize
+from bridgeflow.sources.tables import Scratch, materialize
 
 
 def transfer_edges(staged: DataFrame) -> DataFrame:
@@ -24,42 +26,57 @@ def transfer_edges(staged: DataFrame) -> DataFrame:
     return both.distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Label every node with the smallest node of its connected component.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label every node of ``edges`` (src, dst) with the smallest node of its connected component.
 
-    Min-label propagation with pointer jumping: each round a node takes the
-    smallest label among itself and its neighbours, then the label of its
-    label. Labels only decrease and always name a node of the same component,
-    so the fixed point labels each component with its minimum. Hot nodes
-    (wallets with huge degree) are join keys here; the aggregations combine
-    map-side and AQE splits skewed join partitions.
+    Two steps alternate until the edges no longer change. In the first, every
+    node hands its larger neighbours to its smallest one; in the second, its
+    smaller neighbours. Edges keep their component, and end as stars around the
+    smallest node, after a number of rounds that grows with the logarithm of
+    the longest path. A round's minima are combined map-side and joined back,
+    so a node with very many neighbours is split like any skewed join key.
     """
-    adj = materialize(edges, "cc_edges")
-    labels = materialize(
-        adj.groupBy("src").agg(F.min("dst").alias("_m")).select(F.col("src").alias("node"), F.least("src", "_m").alias("label")),
-        "cc_labels",
+    scratch = Scratch(edges.sparkSession, "components")
+    pairs = edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull()).select(
+        F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo")
     )
-    for _ in range(max_rounds):
-        neigh = adj.join(labels.select(F.col("node").alias("dst"), F.col("label").alias("_nl")), "dst").groupBy(
-            "src"
-        ).agg(F.min("_nl").alias("_nl"))
-        stepped = labels.join(neigh, labels["node"] == neigh["src"], "left").select(
-            "node", F.least("label", F.coalesce("_nl", "label")).alias("label")
-        )
-        hop = stepped.select(F.col("node").alias("_hn"), F.col("label").alias("_hl"))
-        jumped = materialize(
-            stepped.join(hop, stepped["label"] == hop["_hn"], "left").select(
-                "node", F.least("label", F.coalesce("_hl", "label")).alias("label")
-            ),
-            "cc_labels",
+    # A node with only a loop has no other edge to survive in, so loops are kept apart.
+    pairs = scratch.store(pairs.distinct(), "pairs")
+    links = pairs.where(F.col("hi") != F.col("lo"))
+    before, current = None, "pairs"
+    for step in itertools.count():
+        both = links.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(
+            links.select(F.col("lo").alias("u"), F.col("hi").alias("v"))
         )
-        changed = jumped.join(labels.select("node", F.col("label").alias("_old")), "node").where(
-            F.col("label") != F.col("_old")
-        ).limit(1).count()
-        labels = jumped
-        if changed == 0:
+        to_smallest = _link_to_smallest(both, larger=True)
+        downward = to_smallest.select(F.col("hi").alias("u"), F.col("lo").alias("v"))
+        name = f"links_{step}"
+        links = scratch.store(_link_to_smallest(downward, larger=False).distinct(), name)
+        if current != "pairs":
+            scratch.drop(current)
+        current = name
+        now = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("hi", "lo"))).first()
+        if now == before:
             break
-    return labels
+        before = now
+    roots = links.select(F.col("lo").alias("node"), F.col("lo").alias("label"))
+    loops = pairs.where(F.col("hi") == F.col("lo")).select(F.col("lo").alias("node"), F.col("lo").alias("label"))
+    labels = links.select(F.col("hi").alias("node"), F.col("lo").alias("label")).unionByName(roots).unionByName(loops)
+    return labels.groupBy("node").agg(F.min("label").alias("label"))
+
+
+def _link_to_smallest(neighbours: DataFrame, larger: bool) -> DataFrame:
+    """Link neighbours ``v`` of each node ``u`` to the smallest node among ``u`` and them.
+
+    ``larger`` moves only neighbours above ``u``; otherwise all neighbours lie
+    below ``u`` and both they and ``u`` itself move.
+    """
+    smallest = neighbours.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
+    joined = neighbours.join(smallest, "u")
+    if larger:
+        return joined.where(F.col("v") > F.col("u")).select(F.col("v").alias("hi"), F.col("m").alias("lo"))
+    moved = joined.where(F.col("v") != F.col("m")).select(F.col("v").alias("hi"), F.col("m").alias("lo"))
+    return moved.unionByName(smallest.select(F.col("u").alias("hi"), F.col("m").alias("lo")))
 
 
 def address_clusters(staged: DataFrame) -> DataFrame:

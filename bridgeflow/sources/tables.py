@@ -8,11 +8,13 @@ the jobs need.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from bridgeflow.config import checkpoint_dir
 from bridgeflow.sources.schemas import SOURCE_SCHEMAS
 
 
@@ -148,19 +150,33 @@ class Workspace:
         writer.parquet(self.path(name))
 
 
-def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
-    """Compute ``df`` once, store it as Parquet in the checkpoint folder, read it back.
+class Scratch:
+    """Tables that one job stores on its way, in a new folder under the checkpoint folder.
 
-    This cuts the lineage like ``DataFrame.checkpoint`` but computes the input
-    a single time (an RDD checkpoint recomputes it to write the files). The
-    folder is the cluster's ``spark.checkpoint.dir``, so a lost executor
-    never loses the stored rows.
+    Storing cuts the lineage as ``DataFrame.checkpoint`` does, but computes the
+    input a single time (an RDD checkpoint recomputes it to write the files).
+    The folder is shared by the whole cluster, so a lost executor never loses
+    the stored rows. ``drop`` removes a table once nothing reads it any more.
     """
-    import uuid
 
-    from bridgeflow.config import checkpoint_dir
+    def __init__(self, spark: SparkSession, label: str):
+        self.spark = spark
+        self.root = f"{checkpoint_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+        self._stored: set[str] = set()
+
+    def store(self, df: DataFrame, name: str) -> DataFrame:
+        path = f"{self.root}/{name}"
+        df.write.parquet(path)
+        self._stored.add(name)
+        return self.spark.read.schema(df.schema).parquet(path)
 
-    spark = df.sparkSession
-    path = f"{checkpoint_dir(spark).rstrip('/')}/materialized/{label}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    def drop(self, name: str) -> None:
+        self._stored.remove(name)
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
+        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Compute ``df`` once, store it in the checkpoint folder and read it back (see ``Scratch``)."""
+    return Scratch(df.sparkSession, "materialized").store(df, label)

@@ -67,6 +67,13 @@ def test_connected_components_match_union_find(spark):
     assert got == expected
 
 
+def test_a_long_path_is_one_component(spark):
+    path = spark.range(299).selectExpr("id AS src", "id + 1 AS dst")
+    loop = spark.createDataFrame([(900, 900)], "src long, dst long")
+    got = {r.node: r.label for r in connected_components(path.unionByName(loop)).collect()}
+    assert got == {**dict.fromkeys(range(300), 0), 900: 900}
+
+
 def test_pagerank_matches_power_iteration(spark):
     nodes = ["a", "b", "c", "d", "e"]
     edges = [("a", "b", 3.0), ("b", "c", 1.0), ("c", "a", 2.0), ("a", "c", 1.0), ("b", "a", 1.0), ("a", "a", 1.0)]
