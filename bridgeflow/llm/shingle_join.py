@@ -30,6 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bridgeflow.llm.blocks import block_pairs
 from bridgeflow.llm.words import shingle_sets, text_groups
 from bridgeflow.operators.graph import connected_components
 from bridgeflow.sources.tables import Scratch
@@ -68,7 +69,8 @@ def shingle_classes(
     open_texts = texts.join(open_sets, "id", "left_semi")
     whole = open_texts.mapInArrow(_shingled(words), set_columns).dropDuplicates(["key"]).drop("id")
     whole = scratch.store(whole, "whole")
-    blocks = _blocks(whole, _families(whole, percent, scratch))
+    member = whole.join(_families(whole, percent, scratch), "key")
+    blocks = block_pairs(member, ["family"], "key", F.col("n"), BLOCK_SHINGLES)
     links = blocks.groupBy("family", "left", "right").applyInPandas(_search(percent), "src long, dst long")
     roots = connected_components(links)
 
@@ -112,16 +114,6 @@ def _families(whole: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
     return connected_components(edges).select(F.col("node").alias("key"), F.col("label").alias("family"))
 
 
-def _blocks(whole: DataFrame, families: DataFrame) -> DataFrame:
-    """The sets of each family, once for every pair of blocks that theirs is part of."""
-    member = whole.join(families, "key")
-    sizes = member.groupBy("family").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    placed = member.join(sizes, "family").withColumn("block", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int"))
-    return placed.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "family", F.least("block", "with").alias("left"), F.greatest("block", "with").alias("right"), "block", "key", "shingles"
-    )
-
-
 def _set_key(shingles: np.ndarray) -> int:
     """A hash of the whole set."""
     spread = shingles * np.int64(0x2545F4914F6CDD1D)
