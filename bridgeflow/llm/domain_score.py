@@ -100,7 +100,8 @@ def domain_scores(documents: DataFrame, target_ids: DataFrame, id_column: str =
     """
     rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     chosen = target_ids.select(F.col(id_column).alias("target_id")).where("target_id IS NOT NULL").distinct()
-    marked = rows.join(chosen, rows["id"] == chosen["target_id"], "left").select("text", F.col("target_id").isNotNull().alias("target"))
+    # Ids of targets grow with the corpus: the join shuffles at every size, as it must at a large one.
+    marked = rows.join(chosen.hint("merge"), rows["id"] == chosen["target_id"], "left").select("text", F.col("target_id").isNotNull().alias("target"))
     target, whole = character_counts(marked)
     whole = whole * (max(target.sum(), 1) / max(whole.sum(), 1))
     sent = documents.sparkSession.sparkContext.broadcast(np.stack((losses(target), losses(whole)), axis=1))
