@@ -44,11 +44,14 @@ def payload_field(key: str, col: str | Column = "bridgeData") -> Column:
 def is_json_object(col: str | Column = "bridgeData") -> Column:
     """True when the text parses as a JSON object (false for NULL or broken text)."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.coalesce(F.json_object_keys(c).isNotNull(), F.lit(False))
+    # json_object_keys also takes single quotes, which the payload parser refuses.
+    parsed = F.from_json(c, "map<string,string>", {"allowSingleQuotes": "false"})
+    return F.coalesce(F.json_object_keys(c).isNotNull() & parsed.isNotNull(), F.lit(False))
 
 
 def to_double(text: Column) -> Column:
-    return text.try_cast("double")
+    """Decimal number, else NULL; words and suffixes that a cast accepts (``NaN``, ``Infinity``, ``1d``) are no numbers."""
+    return F.when(text.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"), text.try_cast("double"))
 
 
 def to_int(text: Column) -> Column:

@@ -71,7 +71,7 @@ def _fit_and_forecast(horizon: int):
                     "source_chain": chain,
                     "forecast_date": last_date + pd.Timedelta(days=h),
                     "horizon_day": h,
-                    "forecast_volume_usd": float(max(value, 0.0)),
+                    "forecast_volume_usd": float(value),
                     "trend_per_day": float(trend),
                     "sentiment_coef": float(sent) if use_score else None,
                     "fitted_days": int(len(known)),

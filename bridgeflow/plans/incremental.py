@@ -66,28 +66,32 @@ UPSERT_COLUMNS = (
     "ingested_at",
 )
 
-_PROGRESS = T.StructType([T.StructField("batch_date", T.DateType()), T.StructField("committed_at", T.TimestampType())])
+_PROGRESS = T.StructType(
+    [
+        T.StructField("batch_date", T.DateType()),
+        T.StructField("committed_at", T.TimestampType()),
+        T.StructField("rows", T.LongType()),
+    ]
+)
 
 
-def arrival_batches(raw: DataFrame) -> list[_dt.date]:
-    """The UTC arrival days present in the export (one small aggregate)."""
-    days = raw.select(utc_date_of(F.col("ingested_at")).alias("d")).distinct().orderBy("d")
-    return [r["d"] for r in days.collect() if r["d"] is not None]
+def arrival_batches(raw: DataFrame) -> dict[_dt.date, int]:
+    """The UTC arrival days present in the export, oldest first, with their rows (one small aggregate)."""
+    days = raw.groupBy(utc_date_of(F.col("ingested_at")).alias("d")).agg(F.count(F.lit(1)).alias("n")).orderBy("d")
+    return {r["d"]: r["n"] for r in days.collect() if r["d"] is not None}
 
 
-def committed_batches(ws: Workspace, progress_table: str) -> set[_dt.date]:
+def committed_batches(ws: Workspace, progress_table: str) -> dict[_dt.date, int]:
+    """Committed days with the rows they had when last loaded; a day with more rows by now is loaded again."""
     if not ws.exists(progress_table):
-        return set()
-    return {r["batch_date"] for r in ws.read(progress_table, _PROGRESS).select("batch_date").distinct().collect()}
-
-
-def _record_batch(spark: SparkSession, ws: Workspace, progress_table: str, day: _dt.date) -> None:
-    _record_batches(spark, ws, progress_table, [day])
+        return {}
+    last = ws.read(progress_table, _PROGRESS).groupBy("batch_date").agg(F.max_by("rows", "committed_at").alias("rows"))
+    return {r["batch_date"]: r["rows"] for r in last.collect()}
 
 
-def _record_batches(spark: SparkSession, ws: Workspace, progress_table: str, days) -> None:
+def _record_batches(spark: SparkSession, ws: Workspace, progress_table: str, rows_by_day: dict[_dt.date, int]) -> None:
     now = _dt.datetime.now(_dt.timezone.utc)
-    ws.append(spark.createDataFrame([(d, now) for d in days], _PROGRESS), progress_table)
+    ws.append(spark.createDataFrame([(d, now, n) for d, n in rows_by_day.items()], _PROGRESS), progress_table)
 
 
 def upsert_batch(
@@ -130,7 +134,7 @@ def upsert_all_batches(
     buckets: int = 16,
     days_per_merge: int | None = None,
 ) -> DataFrame:
-    """Merge every arrival day not yet committed, oldest first; return the staged table.
+    """Merge every arrival day that has new rows, oldest first; return the staged table.
 
     Batch boundaries do not change an upsert's result, so the pending days are
     merged ``days_per_merge`` at a time (all at once by default, as a catch-up
@@ -138,12 +142,13 @@ def upsert_all_batches(
     """
     done = committed_batches(ws, progress_table)
     arrival_day = utc_date_of(F.col("ingested_at"))
-    pending = [d for d in arrival_batches(raw) if d not in done]
+    arrived = arrival_batches(raw)
+    pending = [d for d, rows in arrived.items() if done.get(d) != rows]
     step = days_per_merge or max(len(pending), 1)
     for i in range(0, len(pending), step):
         group = pending[i : i + step]
         upsert_batch(ws, table, raw.where(arrival_day.isin(group)), native_tokens, buckets)
-        _record_batches(spark, ws, progress_table, group)
+        _record_batches(spark, ws, progress_table, {d: arrived[d] for d in group})
     latest = ws.read(table).drop("key_bucket")
     staged = stage_transfers(latest, native_tokens, keep=("ingested_at",))
     return staged.select(*UPSERT_COLUMNS)
@@ -175,20 +180,21 @@ def resumable_load(
 
     Each day is written into its own partition with overwrite, so a batch
     interrupted half-way is simply rewritten on restart, and readers only see
-    days listed in the progress table. ``stop_after`` stops after that many
+    days listed in the progress table. A committed day that got more rows since
+    is loaded anew. ``stop_after`` stops after that many
     batches, as an interrupted run would.
     """
     done = committed_batches(ws, progress_table)
     arrival_day = utc_date_of(F.col("ingested_at"))
     loaded = 0
-    for day in arrival_batches(raw):
-        if day in done:
+    for day, rows in arrival_batches(raw).items():
+        if done.get(day) == rows:
             continue
         if stop_after is not None and loaded >= stop_after:
             break
         batch = raw.where(arrival_day == F.lit(day)).select(*RESUME_COLUMNS)
         batch.write.mode("overwrite").parquet(f"{ws.path(table)}/arrival_date={day.isoformat()}")
-        _record_batch(spark, ws, progress_table, day)
+        _record_batches(spark, ws, progress_table, {day: rows})
         loaded += 1
     return read_committed(ws, table, progress_table)
 

@@ -128,18 +128,16 @@ def run_ingestion(spark: SparkSession, source_dir: str) -> DataFrame:
     m = TransferModels(spark, source_dir)
     steps = [
         lambda: _load_raw_transfers(m, ws),
-        lambda: (
-            ws.replace(staging.plan_price_requests(m.raw_transfers, m.chain_registry, m.native_tokens), "price_requests"),
-            _ingest_token_prices(m, ws),
-            ws.replace(
-                staging.price_skip_report(m.raw_transfers, m.chain_registry, m.native_tokens, m.raw_token_prices),
-                "price_skip_report",
-            ),
+        lambda: ws.replace(staging.plan_price_requests(m.raw_transfers, m.chain_registry, m.native_tokens), "price_requests"),
+        lambda: _ingest_token_prices(m, ws),
+        lambda: ws.replace(
+            staging.price_skip_report(m.raw_transfers, m.chain_registry, m.native_tokens, m.raw_token_prices), "price_skip_report"
         ),
         lambda: _ingest_eur_rates(m, ws),
         lambda: _ingest_fear_greed(m, ws),
     ]
-    for name, step in zip(("transfers", "token prices", "EUR rates", "sentiment"), steps):
+    names = ("transfers", "price requests", "token prices", "price skip report", "EUR rates", "sentiment")
+    for name, step in zip(names, steps, strict=True):
         try:
             step()
         except Exception:
@@ -201,10 +199,11 @@ MART_BUILDERS = {
 }
 
 
-def _mart_job(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    ws = _ws(spark, source_dir, name)
-    fact = TransferModels(spark, source_dir).fact
-    stored = ws.replace(MART_BUILDERS[name](fact), name)
+def _mart_job(spark: SparkSession, source_dir: str, name: str, once: bool = False) -> DataFrame:
+    """Store a daily mart; ``once`` counts each transfer once, not for each price of its token."""
+    models, table = TransferModels(spark, source_dir), f"{name}_advertised" if once else name
+    fact = models.advertised_fact() if once else models.fact
+    stored = _ws(spark, source_dir, table).replace(MART_BUILDERS[name](fact), table)
     return marts.order_daily_report(stored)
 
 
@@ -223,6 +222,21 @@ def daily_volume_by_integrator(spark: SparkSession, source_dir: str) -> DataFram
     return _mart_job(spark, source_dir, "agg_daily_volume_by_integrator")
 
 
+def daily_volume_by_chain_advertised(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily volume per source chain with every transfer counted once."""
+    return _mart_job(spark, source_dir, "agg_daily_volume_by_chain", once=True)
+
+
+def daily_volume_by_bridge_advertised(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily volume and median transfer value per bridge with every transfer counted once."""
+    return _mart_job(spark, source_dir, "agg_daily_volume_by_bridge", once=True)
+
+
+def daily_volume_by_integrator_advertised(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily volume per integrator with every transfer counted once."""
+    return _mart_job(spark, source_dir, "agg_daily_volume_by_integrator", once=True)
+
+
 STAGING_MODELS = ("stg_transfers", "stg_token_prices", "stg_eur_rates", "stg_fear_greed")
 
 
@@ -566,8 +580,8 @@ def approx_top_integrators(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def daily_volume_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Next seven days of USD volume per chain from trend and sentiment."""
-    fact = TransferModels(spark, source_dir).fact
+    """Next seven days of USD volume per chain from trend and sentiment, each transfer counted once."""
+    fact = TransferModels(spark, source_dir).advertised_fact()
     return forecast.daily_volume_forecast(marts.daily_volume_by_chain(fact), horizon=7)
 
 

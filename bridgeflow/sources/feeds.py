@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from bridgeflow import constants as K
 from bridgeflow.functions.dates import utc_date_from_epoch_ms, utc_date_from_epoch_seconds
+from bridgeflow.functions.payload import to_double
 
-PRICE_BODY_DDL = "prices array<array<double>>"
+# Elements are read as text, so that one bad element does not void its response.
+PRICE_BODY_DDL = "prices array<array<string>>"
 SENTIMENT_BODY_DDL = "data array<struct<value: string, value_classification: string, timestamp: string>>"
 
 
@@ -51,7 +53,7 @@ def price_points(responses: DataFrame) -> DataFrame:
 
     Usable means status 200 and a body that parses as JSON with a ``prices``
     array. Nothing is deduplicated: a response stored twice gives its points
-    twice. A JSON null price stays NULL; zero is kept.
+    twice. A price that is null or no number stays NULL; zero is kept.
     """
     parsed = responses.where(F.col("status") == 200).select(
         "chain",
@@ -62,14 +64,14 @@ def price_points(responses: DataFrame) -> DataFrame:
     points = parsed.select(
         "chain", "token_address", "raw_address", F.explode("prices").alias("point")
     )
-    epoch_ms = F.get(F.col("point"), 0).cast("long")
+    epoch_ms = to_double(F.get(F.col("point"), 0)).cast("long")
     return points.select(
         "chain",
         "token_address",
         "raw_address",
         utc_date_from_epoch_ms(epoch_ms).alias("price_date"),
         F.timestamp_millis(epoch_ms).alias("observed_at"),
-        F.get(F.col("point"), 1).alias("price_usd"),
+        to_double(F.get(F.col("point"), 1)).alias("price_usd"),
     )
 
 
@@ -95,7 +97,7 @@ def fx_rates(observations: DataFrame) -> DataFrame:
     An observation counts when its value parses as a finite number; the
     conversion factor is the inverse of the USD-per-EUR quote.
     """
-    value = F.col("obs_value").try_cast("double")
+    value = to_double(F.col("obs_value"))
     return observations.where(_finite(value)).select(
         F.col("time_period").try_cast("date").alias("rate_date"),
         value.alias("eur_usd_rate"),

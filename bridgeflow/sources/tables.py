@@ -120,18 +120,24 @@ class Workspace:
         name: str,
         partition_by: Sequence[str] | None = None,
     ) -> DataFrame:
-        """Replace the whole table with ``df`` and return the stored table."""
-        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        """Replace the whole table with ``df`` and return the stored table.
+
+        The rows are computed in full before the old table is touched, so a
+        step that fails leaves it as it was.
+        """
+        scratch = Scratch(self.spark, "replacing")
+        writer = scratch.store(df, "rows").write.mode("overwrite").option("partitionOverwriteMode", "static")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
+        scratch.drop("rows")
         return self.read(name, df.schema)
 
     def replace_if_nonempty(self, df: DataFrame, name: str) -> bool:
         """Replace the table only when ``df`` has a row; keep the old one otherwise."""
         if df.isEmpty():
             return False
-        df.write.mode("overwrite").parquet(self.path(name))
+        self.replace(df, name)
         return True
 
     def replace_partitions(self, df: DataFrame, name: str, partition_by: Sequence[str]) -> None:
