@@ -28,7 +28,7 @@ from bridgeflow.llm.tokens import token_encoder
 from bridgeflow.sources.tables import Scratch
 
 #: Texts whose ids are held at once, in characters.
-BATCH_CHARS = 1 << 19
+BATCH_CHARS = 1 << 22
 
 
 @dataclass(frozen=True)
