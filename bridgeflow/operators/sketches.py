@@ -1,92 +1,28 @@
-"""Heavy hitters in bounded memory (Misra-Gries summaries).
-
-Spark has no built-in heavy-hitter sketch, so each partition builds a
-Misra-Gries summary of at most ``k`` counters in ``mapInPandas`` (one string
-column crosses into Python, in Arrow batches). Summaries are merged with a
-``groupBy`` sum and one global prune by the (k+1)-th largest merged counter.
-Every estimate is at most N / (k + 1) below the true count, and any value
-with a true count above N / (k + 1) survives.
-"""
+"""Frequent values in bounded memory, by Spark's own frequent-items sketch."""
 
 from __future__ import annotations
 
-import sys
-
-from collections.abc import Iterator
+import math
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-_SUMMARY_SCHEMA = T.StructType(
-    [
-        T.StructField("value", T.StringType()),
-        T.StructField("is_null", T.BooleanType()),
-        T.StructField("counter", T.LongType()),
-    ]
-)
-
-
-def _prune(counts: pd.Series, k: int) -> pd.Series:
-    if len(counts) <= k:
-        return counts
-    ordered = counts.sort_values(ascending=False)
-    cut = ordered.iloc[k]
-    kept = ordered.iloc[:k] - cut
-    return kept[kept > 0]
-
-
-def _summarise(k: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        for batch in batches:
-            # NULL is a value of its own: strings are keyed "v" + text, NULL as "n".
-            raw = batch["value"]
-            keys = ("v" + raw.fillna("").astype(str)).where(raw.notna(), "n")
-            counters = counters.add(keys.value_counts(), fill_value=0).astype("int64")
-            counters = _prune(counters, k)
-        if len(counters):
-            index = pd.Series(counters.index, dtype=object)
-            yield pd.DataFrame(
-                {
-                    "value": index.map(lambda key: None if key == "n" else key[1:]),
-                    "is_null": index == "n",
-                    "counter": counters.values.astype("int64"),
-                }
-            )
-
-    return run
-
-
-def heavy_hitters(values: DataFrame, col: str, k: int = 1000) -> DataFrame:
-    """Misra-Gries estimate (value, approx_count) of every value kept by the merged summary."""
-    summaries = values.select(F.col(col).cast("string").alias("value")).mapInPandas(_summarise(k), _SUMMARY_SCHEMA)
-    merged = summaries.groupBy("value", "is_null").agg(F.sum("counter").alias("counter"))
-    # The (k+1)-th largest merged counter; one number comes back to the driver.
-    ranked = merged.orderBy(F.col("counter").desc()).limit(k + 1)
-    tail = ranked.agg(F.count(F.lit(1)).alias("n"), F.min("counter").alias("c")).first()
-    cut = int(tail["c"]) if tail["n"] > k else 0
-    return merged.select(
-        F.when(F.col("is_null"), F.lit(None)).otherwise(F.col("value")).alias(col),
-        (F.col("counter") - F.lit(cut)).alias("approx_count"),
-    ).where(F.col("approx_count") > 0)
 
 
 def frequent_values(values: DataFrame, col: str, support: float = 0.01, error: float = 0.001) -> DataFrame:
-    """Values with count at least ``support * N`` (and perhaps down to support - error).
+    """Values with count at least ``support * N`` (and perhaps down to ``support - error``).
 
-    Estimates are within ``error * N`` of the true counts.
+    Estimates are within ``error * N`` of the true counts. NULL is a value of its own.
     """
-    k = int(1.0 / error)
-    total = values.count()
-    hits = heavy_hitters(values, col, k)
-    return hits.where(F.col("approx_count") >= F.lit((support - error) * total)).orderBy(
-        F.col("approx_count").desc()
+    # A sketch with room for n values overcounts by at most 3.5 / n of all rows; half the error is left as margin.
+    room = math.ceil(7 / error)
+    most = math.ceil(1 / (support - error))  # no more values can be that frequent
+    # The sketch sees text only, so NULL is written as "n" and a value with "v" before it.
+    marked = values.select(F.coalesce(F.concat(F.lit("v"), F.col(col).cast("string")), F.lit("n")).alias("marked"))
+    found = marked.agg(F.expr(f"approx_top_k(marked, {most}, {room})").alias("top"), F.count(F.lit(1)).alias("total"))
+    value = F.when(F.col("marked") != "n", F.substring("marked", 2, 2**31 - 1))
+    return (
+        found.select("total", F.inline("top").alias("marked", "approx_count"))
+        .where(F.col("approx_count") >= F.lit(support - error / 2) * F.col("total"))
+        .select(value.alias(col), "approx_count")
+        .orderBy(F.col("approx_count").desc())
     )
-
-
-# The pandas functions above run on executors; ship this module's code with
-# them so workers need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -11,7 +11,7 @@ import pytest
 
 from bridgeflow.operators.graph import connected_components, pagerank
 from bridgeflow.operators.medians import approx_median_by_group, exact_median_by_group
-from bridgeflow.operators.sketches import frequent_values, heavy_hitters
+from bridgeflow.operators.sketches import frequent_values
 
 
 def test_exact_median_hot_groups_match_brute_force(spark):
@@ -112,9 +112,10 @@ def test_heavy_hitters_bounds(spark):
     for value, est in got.items():
         assert true[value] >= 0.009 * total
         assert abs(est - true[value]) <= 0.001 * total
-    raw = {r.integrator: r.approx_count for r in heavy_hitters(df, "integrator", 10).collect()}
-    for value, est in raw.items():
-        assert true[value] - total / 11 <= est <= true[value]
+    assert {None, "hot", "warm"} == set(got)
+    coarse = {r.integrator: r.approx_count for r in frequent_values(df, "integrator", 0.1, 0.05).collect()}
+    assert set(coarse) == {"hot"} and abs(coarse["hot"] - 3000) <= 0.05 * total
+    assert frequent_values(df.limit(0), "integrator").collect() == []
 
 
 def test_forecast_recovers_an_exact_trend(spark):
