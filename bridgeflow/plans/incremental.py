@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bridgeflow.functions.dates import utc_date_of, utc_instant
+from bridgeflow.functions.dates import utc_date_of, utc_instant, utc_midnight
 from bridgeflow.operators.cleansing import latest_delivery
 from bridgeflow.operators.staging import stage_transfers
 from bridgeflow.sources.tables import Workspace
@@ -185,14 +185,15 @@ def resumable_load(
     batches, as an interrupted run would.
     """
     done = committed_batches(ws, progress_table)
-    arrival_day = utc_date_of(F.col("ingested_at"))
     loaded = 0
     for day, rows in arrival_batches(raw).items():
         if done.get(day) == rows:
             continue
         if stop_after is not None and loaded >= stop_after:
             break
-        batch = raw.where(arrival_day == F.lit(day)).select(*RESUME_COLUMNS)
+        # Two instants, unlike a date made of each row's instant, reach the scan.
+        begin, end = (utc_midnight(F.lit(d)) for d in (day, day + _dt.timedelta(days=1)))
+        batch = raw.where((F.col("ingested_at") >= begin) & (F.col("ingested_at") < end)).select(*RESUME_COLUMNS)
         batch.write.mode("overwrite").parquet(f"{ws.path(table)}/arrival_date={day.isoformat()}")
         _record_batches(spark, ws, progress_table, {day: rows})
         loaded += 1
