@@ -28,7 +28,8 @@ PATTERNS = {
     "phone": r"(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]?\d{3,4}(?!\w)",
     "name": rf"(?<!\p{{L}})(?:{_MALE}|{_FEMALE})\.? {_WORD}(?: {_WORD})?",
 }
-PERSONAL = "|".join(PATTERNS.values())
+#: Most places in a text are inside a word or can't begin any kind; they are passed over first.
+PERSONAL = rf"(?<!\w)(?=[\p{{Lu}}\w+(])(?:{'|'.join(PATTERNS.values())})"
 #: Given names by gender and script.
 GIVEN_NAMES = {
     ("m", "latin"): "Adam Bruno David Emil Felix Hugo Ivan Jonas Karl Leo Martin Noel Oscar Paul Robert Simon Thomas Victor".split(),
@@ -49,7 +50,8 @@ def replace_personal_data(documents: DataFrame, key: str, text_column: str = "te
     found = F.regexp_extract_all(text, F.lit(PERSONAL), F.lit(0))
     columns = [c for c in documents.columns if c != "n_replaced"]
     plain = documents.where(text.isNull() | ~text.rlike(PERSONAL)).select(*columns, F.lit(0).alias("n_replaced"))
-    personal = documents.where(text.rlike(PERSONAL)).select(*columns, found.alias("n_replaced"))
+    # Finding entities costs most, so the rows that have any are stored together with them.
+    personal = scratch.store(documents.where(text.rlike(PERSONAL)).select(*columns, found.alias("n_replaced")), "personal")
 
     # Rows with the same entities in the same order need one list of surrogates.
     lists = scratch.store(personal.select(F.col("n_replaced").alias("entities")).distinct(), "lists")
