@@ -23,11 +23,17 @@ from pyspark.sql import functions as F
 
 from bridgeflow.llm.words import combine, text_groups, word_hashes
 
-#: Word positions that a seed covers. Together they meet every two and most sets of
-#: three replaced words in a passage of 20.
-MASKS = ((0, 1, 2, 3, 4, 5, 6, 7), (0, 1, 3, 4, 6, 7, 9, 10), (0, 2, 3, 5, 8, 9, 10, 11))
+#: Word positions that a seed covers. Whichever quarter of the words is replaced in a
+#: passage of ``LONG_WORDS`` or more, one of these still lies on kept words only.
+MASKS = ((0, 1, 2, 4, 6, 7), (0, 1, 4, 9, 11, 12), (0, 1, 3, 7, 9, 10), (0, 1, 2, 3, 4, 5), (0, 1, 4, 5, 9, 10), (0, 1, 3, 6, 7, 8))
+LONG_WORDS = 15
+#: The same for shorter passages, down to ``LEAST_WORDS``. Fewer words agree by chance more often.
+SHORT_MASKS = ((0, 1, 2, 4), (0, 3, 4, 5), (0, 1, 3, 6))
+LEAST_WORDS = 8
 #: Characters of benchmark text in one block; about a tenth as many words.
 BLOCK_CHARS = 20_000_000
+#: Words that are compared at once, so that the arrays stay small.
+WORDS_AT_ONCE = 1 << 20
 
 
 def benchmark_overlaps(
@@ -46,8 +52,9 @@ def benchmark_overlaps(
     it is shorter), the ``agreeing`` part of the words are the same. Columns:
     both ids, ``start_word`` and ``end_word`` (the document's words from the
     first to after the last such window) and ``same_words`` in between. Null
-    and empty texts on either side overlap with nothing, nor do items shorter
-    than a seed. Repeated document rows are reported each, repeated items once.
+    and empty texts on either side overlap with nothing, nor do items of fewer
+    than ``LEAST_WORDS`` words. No overlap is missed if ``agreeing`` is 0.75 or
+    more and ``window`` at least ``LEAST_WORDS``. Repeated document rows are reported each, repeated items once.
     """
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     id_type, item_type = texts.schema["id"].dataType.simpleString(), benchmark.schema[item_column].dataType.simpleString()
@@ -116,20 +123,27 @@ class Passages:
     def __init__(self, texts: Sequence[str], window: int, agreeing: float):
         self.window, self.agreeing = window, agreeing
         self.words, self.bounds = word_hashes([t.encode() for t in texts])
+        sizes = np.diff(self.bounds)
+        widths = np.where(sizes < LEAST_WORDS, 0, np.minimum(sizes, window))
+        long, short = widths >= LONG_WORDS, (widths > 0) & (widths < LONG_WORDS)
         self.seeds = []
-        for mask in MASKS:
+        for mask, wanted in [(m, long) for m in MASKS] + [(m, short) for m in SHORT_MASKS]:
+            if not wanted.any():
+                continue
             seeds, at = _seeds(self.words, self.bounds, mask)
+            chosen = wanted[np.searchsorted(self.bounds, at, "right") - 1]
+            seeds, at = seeds[chosen], at[chosen]
             order = np.argsort(seeds, kind="stable")
             # Almost all seeds of a document miss this table of their lowest bits.
             likely = np.zeros(1 << 22, bool)
             likely[seeds & np.uint64(len(likely) - 1)] = True
-            self.seeds.append((seeds[order], at[order], likely))
+            self.seeds.append((mask, seeds[order], at[order], likely))
 
     def find(self, texts: Sequence[bytes]) -> list[tuple[int, int, int, int, int]]:
         """Overlaps as (text, item, first word, end word, same words)."""
         words, bounds = word_hashes(texts)
-        pairs = []
-        for mask, (seeds, places, likely) in zip(MASKS, self.seeds):
+        pairs = [np.empty((2, 0), np.int64)]
+        for mask, seeds, places, likely in self.seeds:
             own, at = _seeds(words, bounds, mask)
             kept = likely[own & np.uint64(len(likely) - 1)]
             own, at = own[kept], at[kept]
@@ -141,13 +155,32 @@ class Passages:
         text, item = np.searchsorted(bounds, at, "right") - 1, np.searchsorted(self.bounds, place, "right") - 1
         # Seeds with the same shift between text and item belong to one alignment.
         found: dict[tuple[int, int], list[int]] = {}
-        for t, i, shift in np.unique(np.stack((text, item, at - place)), axis=1).T.tolist():
+        alignments = np.unique(np.stack((text, item, at - place)), axis=1)
+        for t, i, shift in alignments[:, self._worth_comparing(words, bounds, *alignments)].T.tolist():
             if overlap := self._compare(words, bounds[t : t + 2], self.bounds[i : i + 2], shift):
                 start, end, same = overlap
                 known = found.setdefault((t, i), [start, end, 0])
                 found[t, i] = [min(known[0], start), max(known[1], end), max(known[2], same)]
         return [(*pair, *overlap) for pair, overlap in found.items()]
 
+    def _worth_comparing(self, words: np.ndarray, bounds: np.ndarray, text, item, shift) -> np.ndarray:
+        """Whether as many words agree in the whole alignment as a single window needs; most chance seeds fail this."""
+        start = np.maximum(bounds[text], self.bounds[item] + shift)
+        size = np.minimum(bounds[text + 1], self.bounds[item + 1] + shift) - start
+        least = self.agreeing * np.minimum(self.window, self.bounds[item + 1] - self.bounds[item])
+        ends = np.cumsum(size)
+        worth = np.zeros(len(size), bool)
+        first = 0
+        while first < len(size):
+            done = ends[first] - size[first]
+            to = max(first + 1, int(np.searchsorted(ends, done + WORDS_AT_ONCE, "right")))
+            some = slice(first, to)
+            at = np.arange(ends[to - 1] - done) + np.repeat(start[some] - (ends[some] - size[some] - done), size[some])
+            same = words[at] == self.words[at - np.repeat(shift[some], size[some])]
+            worth[some] = np.add.reduceat(same, ends[some] - size[some] - done, dtype=np.int64) >= least[some]
+            first = to
+        return worth
+
     def _compare(self, words: np.ndarray, text, item, shift: int) -> tuple[int, int, int] | None:
         start, end = max(text[0], item[0] + shift), min(text[1], item[1] + shift)
         width = min(self.window, int(item[1] - item[0]))

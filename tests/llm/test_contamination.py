@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import random
+from itertools import combinations
 
-from bridgeflow.llm.contamination import benchmark_overlaps
+import pytest
+from bridgeflow.llm.contamination import LEAST_WORDS, LONG_WORDS, MASKS, SHORT_MASKS, Passages, benchmark_overlaps
 
 
 def test_passages_survive_replaced_words(spark, monkeypatch):
@@ -37,3 +39,23 @@ def test_passages_survive_replaced_words(spark, monkeypatch):
             assert r.same_words == sum(w in items[r.item_id] for w in text) >= 0.75 * len(items[r.item_id])
     assert benchmark_overlaps(documents, benchmark.limit(0)).count() == 0
     assert benchmark_overlaps(documents.limit(0), benchmark).count() == 0
+
+
+@pytest.mark.parametrize("size", range(LEAST_WORDS, 21))
+def test_every_accepted_set_of_replaced_words_leaves_a_seed(size):
+    masks = MASKS if size >= LONG_WORDS else SHORT_MASKS
+    seeds = [sum(1 << at + place for place in mask) for mask in masks for at in range(size - mask[-1])]
+    for replaced in combinations(range(size), size // 4):
+        changed = sum(1 << at for at in replaced)
+        assert any(not seed & changed for seed in seeds), replaced
+
+
+@pytest.mark.parametrize("size", [8, 12, 15, 16, 20, 47, 200])
+@pytest.mark.parametrize("step", [4, 5])
+def test_regularly_replaced_words_are_found(size, step):
+    item = [f"w{k}" for k in range(size)]
+    passages = Passages([" ".join(item), "other words " * 9], 20, 0.75)
+    for first in range(size % step, step):  # at most every fourth word of the item
+        changed = [f"new{k}" if k % step == first else w for k, w in enumerate(item)]
+        found = passages.find([b"", " ".join(["before"] * 9 + changed + ["after"]).encode()])
+        assert [f[:2] for f in found] == [(1, 0)], first
