@@ -77,7 +77,7 @@ def secret_spans(text: Column, random_odds: list[float], least_odds: float = 1.2
     """The secrets of a text as an array of (start, rank, kind, end), ordered by the first two.
 
     Positions count code points, the end is exclusive. Spans of one kind don't
-    overlap; a string that lies in a span of a known format isn't judged again.
+    overlap; a string that lies whole in a span of a known format isn't judged again.
     ``least_odds`` is how much likelier a string has to be as a random one: the
     natural logarithm of the ratio, per pair of neighbouring characters. Null and empty texts have no secrets.
     """
@@ -89,7 +89,7 @@ def secret_spans(text: Column, random_odds: list[float], least_odds: float = 1.2
     )
     odds = F.from_json(F.lit(json.dumps(random_odds)), "array<double>")
     random = F.filter(_matches(text, "random"), lambda s: _log_odds(s["value"], odds) >= least_odds)
-    random = F.filter(random, lambda s: ~F.exists(known, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])))
+    random = F.filter(random, lambda s: ~F.exists(known, lambda k: (k["start"] <= s["start"]) & (s["end"] <= k["end"])))
     return F.transform(
         F.array_sort(F.concat(known, random)),
         lambda s: F.struct(s["start"].alias("start"), s["rank"].alias("rank"), s["kind"].alias("kind"), s["end"].alias("end")),
