@@ -27,9 +27,10 @@ def keep_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> Dat
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each class of similar ones.
 
+    Similar are those that share at least 80 % of their runs of five words.
     Of rows that repeat an id one stays. Rows without an id can't be told apart and all stay.
     """
-    classes = Scratch(spark, "similar").store(shingle_classes(docs).where("doc_id IS NOT NULL"), "classes")
+    classes = Scratch(spark, "similar").store(shingle_classes(docs, words=5, percent=80).where("doc_id IS NOT NULL"), "classes")
     ids = classes.groupBy("doc_id").agg(F.count(F.lit(1)).alias("times"), F.min("component_id").alias("component_id"))
     copies, repeated = ids.where("doc_id != component_id"), ids.where("doc_id = component_id AND times > 1")
     settled = copies.select("doc_id").unionByName(repeated.select("doc_id"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, keep_one_of_similar, run
 
 
 def test_stages_keep_clean_documents(spark, scratch_dir):
@@ -29,3 +29,10 @@ def test_stages_keep_clean_documents(spark, scratch_dir):
     for r in got:
         assert r.text == kept[r.doc_id].replace("password=0a1b2c3d4e5f60718", "[SECRET]")
     assert {r.doc_id for r in run(spark, scratch_dir).collect()} == set(kept)
+
+
+def test_a_copy_with_a_fifth_more_words_is_dropped(spark, scratch_dir):
+    text = " ".join(f"w{k}" for k in range(200))
+    longer = text + " " + " ".join(f"x{k}" for k in range(40))
+    docs = spark.createDataFrame([(1, text), (2, longer), (3, "another text of a few words")], "doc_id long, text string")
+    assert sorted(r.doc_id for r in keep_one_of_similar(spark, docs, scratch_dir).collect()) == [1, 3]
