@@ -160,13 +160,21 @@ def predict_languages(
 
 
 def drop_undetermined(documents: DataFrame, model: ByteConvNet, text_column: str = "text") -> DataFrame:
-    """The rows of ``documents`` whose text has a language, unchanged."""
+    """The rows of ``documents`` whose text has a language, unchanged.
+
+    Only ``und`` is dropped, never one language for another. If the model knows
+    no language, every text with a letter stays.
+    """
     sent = documents.sparkSession.sparkContext.broadcast(model)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names, _ = label_texts(sent.value, batch.column(text_column).to_pylist())
-            yield batch.filter(pa.array([n != UNDETERMINED for n in names], pa.bool_()))
+            texts = batch.column(text_column).to_pylist()
+            if sent.value.languages:
+                kept = [n != UNDETERMINED for n in label_texts(sent.value, texts)[0]]
+            else:
+                kept = [bool(t and _LETTER.search(t)) for t in texts]
+            yield batch.filter(pa.array(kept, pa.bool_()))
 
     return documents.mapInArrow(keep, documents.schema)
 

@@ -20,7 +20,10 @@ from bridgeflow.sources.tables import Scratch, read_source
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents without a language: null and empty texts, and those without a letter."""
+    """Drop documents without a language: null and empty texts, and those without a letter.
+
+    Nothing else is dropped: whichever language the model finds, the document stays.
+    """
     return drop_undetermined(docs, train_language_model(docs))
 
 

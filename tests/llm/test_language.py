@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from bridgeflow.llm.language import predict_languages, train_language_model
+from bridgeflow.llm.language import drop_undetermined, predict_languages, train_language_model
 
 SYLLABLES = {"aa": ["ka", "lo", "mi", "tu"], "bb": ["str", "ung", "ein", "ach"], "cc": ["ж", "ша", "то", "ни"]}
 
@@ -35,3 +35,8 @@ def test_without_labels_every_text_is_undetermined(spark):
     model = train_language_model(empty)
     assert predict_languages(empty, model).collect() == []
     assert predict_languages(spark.createDataFrame([(1, "ka lo")], "doc_id long, text string"), model).first()[1:] == ("und", 0.0)
+
+
+def test_without_labels_texts_with_letters_stay(spark):
+    docs = spark.createDataFrame([(1, "ka lo", None), (2, "12 34", None), (3, None, None), (4, "", None)], "doc_id long, text string, lang string")
+    assert [r.doc_id for r in drop_undetermined(docs, train_language_model(docs)).collect()] == [1]
