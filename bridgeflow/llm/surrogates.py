@@ -30,6 +30,8 @@ PATTERNS = {
 }
 #: Most places in a text are inside a word or can't begin any kind; they are passed over first.
 PERSONAL = rf"(?<!\w)(?=[\p{{Lu}}\w+(])(?:{'|'.join(PATTERNS.values())})"
+#: Attempts in which a surrogate is as long as its entity; many are needed only where few free ones are left.
+SAME_LENGTH = 4
 #: Given names by gender and script.
 GIVEN_NAMES = {
     ("m", "latin"): "Adam Bruno David Emil Felix Hugo Ivan Jonas Karl Leo Martin Noel Oscar Paul Robert Simon Thomas Victor".split(),
@@ -86,7 +88,13 @@ def entity_surrogates(entities: DataFrame, key: str, scratch: Scratch) -> DataFr
 
 
 def surrogate(entity: Column, key: Column, attempt: int) -> Column:
-    """Another entity of the same kind, script and format, drawn by a keyed hash."""
+    """Another entity of the same kind, script and format, drawn by a keyed hash.
+
+    Later attempts draw from more: names get longer by a syllable each, and after
+    ``SAME_LENGTH`` attempts addresses by a letter; IP addresses then come from the
+    reserved block 240.0.0.0/4, and numbers change their first digits too.
+    """
+    crowded = max(0, attempt + 1 - SAME_LENGTH)
     digest = F.sha2(F.concat_ws("\u0001", key, entity, F.lit(str(attempt))), 256)
     byte = lambda place: F.conv(F.substring(digest, place, 2), 16, 10).cast("int")
 
@@ -102,22 +110,25 @@ def surrogate(entity: Column, key: Column, attempt: int) -> Column:
 
         return F.array_join(F.transform(F.split(value, ""), draw), "")
 
-    email = F.concat(redrawn(F.regexp_extract(entity, r"^(.*)\.", 1)), F.regexp_extract(entity, r"(\.[^.]*)$", 1))
-    ip = F.concat_ws(".", F.lit("10"), *(byte(place).cast("string") for place in (1, 3, 5)))
+    longer = F.translate(F.substring(digest, 1, crowded), "0123456789", "ghijklmnop")
+    email = F.concat(longer, redrawn(F.regexp_extract(entity, r"^(.*)\.", 1)), F.regexp_extract(entity, r"(\.[^.]*)$", 1))
+    block = (F.lit(240) + F.pmod(byte(7), F.lit(16))).cast("string") if crowded else F.lit("10")
+    ip = F.concat_ws(".", block, *(byte(place).cast("string") for place in (1, 3, 5)))
     return (
         F.when(entity.contains("@"), email)
         .when(entity.rlike(f"^(?:{PATTERNS['ip']})$"), ip)
-        .when(entity.rlike(r"^\p{L}"), _name(entity, byte))
-        .otherwise(redrawn(entity, 2))
+        .when(entity.rlike(r"^\p{L}"), _name(entity, byte, 4 + attempt))
+        .otherwise(redrawn(entity, 0 if crowded else 2))
     )
 
 
-def _name(entity: Column, byte) -> Column:
+def _name(entity: Column, byte, syllables: int) -> Column:
     title = F.regexp_extract(entity, r"^(\p{L}+\.? )", 1)
     female, cyrillic = entity.rlike(rf"^(?:{_FEMALE})\b"), entity.rlike(r" \p{IsCyrillic}")
     pick = lambda names, place: F.element_at(F.array(*map(F.lit, names)), F.pmod(byte(place), F.lit(len(names))) + 1)
     gendered = lambda script: F.when(female, pick(GIVEN_NAMES["f", script], 1)).otherwise(pick(GIVEN_NAMES["m", script], 1))
-    latin = F.initcap(F.concat(*(pick("ba de fi go ku la mo ne ri so ta vu wen zor hal min".split(), p) for p in (3, 5, 7, 9))))
-    russian = F.initcap(F.concat(*(pick("ба де ви го ку ла мо не ри со та ву".split(), p) for p in (3, 5, 7, 9))))
+    places = range(3, min(3 + 2 * syllables, 64), 2)
+    latin = F.initcap(F.concat(*(pick("ba de fi go ku la mo ne ri so ta vu wen zor hal min".split(), p) for p in places)))
+    russian = F.initcap(F.concat(*(pick("ба де ви го ку ла мо не ри со та ву".split(), p) for p in places)))
     given, family = F.when(cyrillic, gendered("cyrillic")).otherwise(gendered("latin")), F.when(cyrillic, russian).otherwise(latin)
     return F.concat(title, F.when(entity.rlike(r"^\p{L}+\.? \S+ "), F.concat(given, F.lit(" "), family)).otherwise(family))

@@ -42,3 +42,15 @@ def test_no_two_entities_share_a_surrogate(spark):
     got = {r.text for r in replace_personal_data(names, "key").collect()}
     assert len(got) == 3000 and all(re.match(r"Mr [A-Z]\w+ met x$", t) for t in got)
     assert "email" in PATTERNS
+
+
+def test_more_entities_than_short_surrogates(spark):
+    # Made-up names, more than there are family names of four syllables, and most of the one-letter addresses.
+    letters = F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")
+    names = spark.range(21_000).select(F.format_string("Господин Ж%s", F.translate(letters, "abcdefghij", "абвгдежзик")).alias("text"))
+    pick = lambda n: F.substring(F.lit("abcdefghijklmnopqrstuvwxyz"), (n + 1).cast("int"), F.lit(1))
+    mails = spark.range(600).select(F.concat(pick(F.floor(F.col("id") / 26)), F.lit("@"), pick(F.col("id") % 26), F.lit(".example")).alias("text"))
+    entities = names.unionByName(mails)
+    got = replace_personal_data(entities, "key").collect()
+    assert len({r.text for r in got}) == len(got) == 21_600
+    assert not {r.text for r in got} & {r.text for r in entities.collect()}
