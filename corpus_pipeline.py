@@ -31,15 +31,20 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, source_dir: str) -
     """Keep the document with the smallest id of each class of similar ones.
 
     Similar are those that share at least 80 % of their runs of five words.
-    Of rows that repeat an id one stays. Rows without an id can't be told apart and all stay.
+    Rows are told apart by a stored key of their own, so ids may repeat or be null.
     """
-    classes = Scratch(spark, "similar").store(shingle_classes(docs, words=5, percent=80).where("doc_id IS NOT NULL"), "classes")
-    ids = classes.groupBy("doc_id").agg(F.count(F.lit(1)).alias("times"), F.min("component_id").alias("component_id"))
-    copies, repeated = ids.where("doc_id != component_id"), ids.where("doc_id = component_id AND times > 1")
-    settled = copies.select("doc_id").unionByName(repeated.select("doc_id"))
-    single = docs.join(settled, "doc_id", "left_anti")
-    first = docs.join(repeated.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return single.unionByName(first).select(docs.columns)
+    scratch = Scratch(spark, "similar")
+    rows = scratch.store(docs.withColumn("row_key", F.monotonically_increasing_id()), "rows")
+    classes = scratch.store(shingle_classes(rows, "row_key", words=5, percent=80), "classes")
+    copies = classes.where("row_key != component_id")
+    # Only classes of several rows have to be compared by id.
+    several = copies.select("row_key", "component_id").unionByName(
+        copies.select(F.col("component_id").alias("row_key"), "component_id").distinct()
+    )
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
+    first = rows.select("row_key", "doc_id").join(several, "row_key").groupBy("component_id").agg(F.min(order).alias("first"))
+    dropped = several.join(first, "component_id").where("row_key != first.row_key").select("row_key")
+    return rows.join(dropped, "row_key", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

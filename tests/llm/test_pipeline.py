@@ -36,3 +36,10 @@ def test_a_copy_with_a_fifth_more_words_is_dropped(spark, scratch_dir):
     longer = text + " " + " ".join(f"x{k}" for k in range(40))
     docs = spark.createDataFrame([(1, text), (2, longer), (3, "another text of a few words")], "doc_id long, text string")
     assert sorted(r.doc_id for r in keep_one_of_similar(spark, docs, scratch_dir).collect()) == [1, 3]
+
+
+def test_ids_that_repeat_or_are_missing_tell_nothing(spark, scratch_dir):
+    text = lambda name: " ".join(f"{name}{k}" for k in range(30))
+    rows = [(1, text("a")), (1, text("b")), (None, text("c")), (None, text("c") + " end"), (5, text("d")), (4, text("d")), (None, text("d"))]
+    got = keep_one_of_similar(spark, spark.createDataFrame(rows, "doc_id long, text string"), scratch_dir).collect()
+    assert sorted((str(r.doc_id), r.text[0]) for r in got) == [("1", "a"), ("1", "b"), ("4", "d"), ("None", "c")]
