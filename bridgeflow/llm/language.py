@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bridgeflow.llm.words import text_groups
@@ -24,6 +24,8 @@ from bridgeflow.llm.words import text_groups
 WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 16
+#: Most training texts of one language. Up to 1000, Spark drops the others before it shuffles.
+LANGUAGE_ROWS = 1000
 #: What a text without a language gets.
 UNDETERMINED = "und"
 #: Windows that are computed at once, so that their responses stay in the cache.
@@ -119,6 +121,8 @@ def train_language_model(
 ) -> ByteConvNet:
     """Fit a network to three windows from anywhere in each of ``sample_rows`` labelled texts.
 
+    The texts are distinct and taken from all languages in turn, at most
+    ``LANGUAGE_ROWS`` from each, so neither copies nor a common language crowd out a rare one.
     Rows without text or language teach nothing. Without any row left the model
     knows no language.
     """
@@ -127,8 +131,12 @@ def train_language_model(
     known = labelled.where(text.isNotNull() & language.isNotNull() & (F.length(text) > 0))
     places = [F.pmod(F.shiftright(order, 16 * k), F.greatest(F.length(text) - WINDOW, F.lit(1))).cast("int") for k in range(3)]
     parts = [text.substr(p + 1, F.lit(WINDOW)) for p in places]
+    turn = F.row_number().over(Window.partitionBy("language").orderBy("order"))
+    distinct = known.select(order.alias("order"), language.alias("language")).distinct().withColumn("turn", turn)
+    chosen = distinct.where(F.col("turn") <= LANGUAGE_ROWS).orderBy("turn", "order", "language").limit(sample_rows)
     sample = known.select(order.alias("order"), language.alias("language"), F.array(*parts).alias("parts"))
-    rows = sample.orderBy("order", "language").limit(sample_rows).collect()
+    sample = sample.join(F.broadcast(chosen.drop("turn")), ["order", "language"], "left_semi").dropDuplicates(["order", "language"])
+    rows = sample.orderBy("order", "language").collect()
     languages = sorted({r["language"] for r in rows})
     model = ByteConvNet(languages)
     if rows:

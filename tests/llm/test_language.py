@@ -40,3 +40,9 @@ def test_without_labels_every_text_is_undetermined(spark):
 def test_without_labels_texts_with_letters_stay(spark):
     docs = spark.createDataFrame([(1, "ka lo", None), (2, "12 34", None), (3, None, None), (4, "", None)], "doc_id long, text string, lang string")
     assert [r.doc_id for r in drop_undetermined(docs, train_language_model(docs)).collect()] == [1]
+
+
+def test_copies_and_common_languages_leave_room_for_rare_ones(spark):
+    rnd = random.Random(4)
+    rows = [(sentences(rnd, "aa", 9), "aa") for _ in range(600)] + [(sentences(rnd, "bb", 9), "bb")] + [(f"copy {k}", "cc") for k in range(3)] * 200
+    assert train_language_model(spark.createDataFrame(rows, "text string, lang string"), sample_rows=9).languages == ["aa", "bb", "cc"]
