@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bridgeflow.llm.chunk_recipes import exact_copies
 from bridgeflow.llm.contamination import benchmark_overlaps
 from bridgeflow.llm.domain_score import domain_scores
 from bridgeflow.llm.language import predict_languages, train_language_model
 from bridgeflow.llm.main_text import main_texts
 from bridgeflow.llm.packing import pack_documents
+from bridgeflow.llm.phrases import mine_phrases
 from bridgeflow.llm.secret_scan import labelled_strings, secret_spans, train_random_odds
 from bridgeflow.llm.shards import mixed_shards
 from bridgeflow.llm.shingle_join import shingle_classes
@@ -95,3 +97,13 @@ def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Documents that hold a passage of a benchmark item, replaced words allowed for."""
     return benchmark_overlaps(read_source(spark, source_dir, "documents"), read_source(spark, source_dir, "benchmark"))
+
+
+def phrases_of_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 2000 firmest phrases of two and three words in each language."""
+    return mine_phrases(read_source(spark, source_dir, "documents"))
+
+
+def copies_of_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Group of equal texts of every document, and whether it is the one that stays."""
+    return exact_copies(read_source(spark, source_dir, "documents"))
