@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bridgeflow.operators import quality
@@ -11,28 +13,29 @@ from bridgeflow.operators.staging import stage_transfers
 EVENT_KEY = ("evt_tx_hash", "evt_index")
 
 
-def _pick_per_key(raw: DataFrame, key: tuple[str, ...], order_cols: list[str], latest: bool) -> DataFrame:
-    others = [c for c in raw.columns if c not in key]
-    order = F.struct(*[F.col(c) for c in order_cols], *[F.col(c) for c in others if c not in order_cols])
-    payload = F.struct(*[F.col(c) for c in others])
-    pick = F.max_by(payload, order) if latest else F.min_by(payload, order)
-    picked = raw.groupBy(*key).agg(pick.alias("_row"))
-    return picked.select(*key, *[F.col(f"_row.{c}").alias(c) for c in others]).select(*raw.columns)
+#: Among the deliveries of one event, the largest by these columns is the latest.
+DELIVERY_ORDER = ("ingested_at", "evt_block_number")
+
+
+def delivery(raw: DataFrame, order: Sequence[str] = DELIVERY_ORDER, key: Sequence[str] = EVENT_KEY) -> Column:
+    """A row without its key, as a value that sorts by ``order`` first and by all other columns after that."""
+    return F.struct(*order, *[c for c in raw.columns if c not in order and c not in key])
 
 
-def latest_delivery(raw: DataFrame, key: tuple[str, ...] = EVENT_KEY) -> DataFrame:
+def latest_delivery(raw: DataFrame, order: Sequence[str] = DELIVERY_ORDER) -> DataFrame:
     """One row per event key: the latest ``ingested_at``, then the larger block number.
 
-    ``max_by`` over a struct keeps one fixed-size candidate per key and task,
-    so the aggregation combines map-side and a key re-delivered many times
-    costs no more than one delivered once.
+    Tasks keep one row per key each before the shuffle, so a key re-delivered
+    many times costs no more than one delivered once.
     """
-    return _pick_per_key(raw, key, ["ingested_at", "evt_block_number"], latest=True)
+    latest = raw.groupBy(*EVENT_KEY).agg(F.max(delivery(raw, order)).alias("row"))
+    return latest.select(*EVENT_KEY, "row.*").select(*raw.columns)
 
 
-def earliest_delivery(raw: DataFrame, key: tuple[str, ...] = EVENT_KEY) -> DataFrame:
+def earliest_delivery(raw: DataFrame) -> DataFrame:
     """One row per event key: the earliest ``ingested_at`` (first arrival)."""
-    return _pick_per_key(raw, key, ["ingested_at"], latest=False)
+    earliest = raw.groupBy(*EVENT_KEY).agg(F.min(delivery(raw, ["ingested_at"])).alias("row"))
+    return earliest.select(*EVENT_KEY, "row.*").select(*raw.columns)
 
 
 def validate_transfers(raw: DataFrame, native_tokens: DataFrame) -> DataFrame:

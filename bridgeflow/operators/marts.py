@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bridgeflow.functions.dates import utc_date_of
 from bridgeflow.operators.medians import exact_median_by_group
 from bridgeflow.sources.tables import materialize
 
@@ -52,7 +53,7 @@ def _sentiment_max() -> list[Column]:
 
 def order_daily_report(df: DataFrame) -> DataFrame:
     """Presentation order: day ascending, then USD total descending, NULLs last."""
-    return df.orderBy(F.col("block_date").asc_nulls_first(), F.col("total_volume_usd").desc_nulls_last())
+    return df.orderBy(F.col("block_date").asc_nulls_last(), F.col("total_volume_usd").desc_nulls_last())
 
 
 def daily_volume_by_chain(fact: DataFrame) -> DataFrame:
@@ -85,22 +86,19 @@ def daily_volume_by_chain(fact: DataFrame) -> DataFrame:
     )
 
 
-def daily_volume_by_bridge(fact: DataFrame, median_small_group_rows: int | None = None) -> DataFrame:
+def daily_volume_by_bridge(fact: DataFrame) -> DataFrame:
     """Per bridge and day: volumes, source chain count, mean and exact median USD value."""
     keys = ["bridge_name", "block_date"]
-    partial = fact.groupBy(*keys, *_SENTIMENT, "source_chain").agg(*_partial_measures())
+    # Read three times below, so the few columns are stored rather than computed anew.
+    rows = materialize(fact.select(*keys, *_SENTIMENT, "source_chain", "volume_usd", "volume_eur"), "bridge_values")
+    partial = rows.groupBy(*keys, *_SENTIMENT, "source_chain").agg(*_partial_measures())
     combined = partial.groupBy(*keys).agg(
         *_combined_measures(),
         F.sum("_priced").alias("_priced_all"),
         F.count_distinct("source_chain").alias("source_chain_count"),
         *_sentiment_max(),
     )
-    # The rollup is one row per bridge-day; storing it cuts the lineage and
-    # gives the median step its group sizes without another pass.
-    combined = materialize(combined, "bridge_day_rollup")
-    kwargs = {} if median_small_group_rows is None else {"small_group_rows": median_small_group_rows}
-    counts = combined.select(*keys, F.col("_priced_all").alias("_n"))
-    medians = exact_median_by_group(fact, keys, "volume_usd", "median_volume_usd", counts=counts, **kwargs)
+    medians = exact_median_by_group(rows, keys, "volume_usd", "median_volume_usd")
     joined = combined.join(medians, [combined[k].eqNullSafe(medians[k]) for k in keys], "left")
     return joined.select(
         *[combined[k] for k in keys],
@@ -355,7 +353,7 @@ def token_price_gaps(staged: DataFrame, staged_prices: DataFrame) -> DataFrame:
     covers (map it). Both sides are reduced to distinct keys before the joins.
     """
     keys = ["source_chain", "sending_asset_id", "block_date"]
-    days = staged.where(F.col("sending_asset_id").isNotNull()).groupBy(*keys).agg(
+    days = staged.dropna(subset=keys).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("transfers")
     )
     priced = staged_prices.select(
@@ -390,3 +388,67 @@ def sender_activity_by_day(staged: DataFrame) -> DataFrame:
         _count_if(F.col("_first_day") == F.col("block_date")).alias("new_senders"),
         F.sum("_transfers").cast("bigint").alias("transfers"),
     )
+
+
+def token_value_audit(fact: DataFrame, orders: float = 1e6) -> DataFrame:
+    """Tokens whose USD values are off by orders of magnitude.
+
+    Values are USD volumes without their sign. A token's scale is suspect if its median
+    value is over ``orders`` times larger or smaller than that of all transfers, a sign of
+    wrong decimals. Single values over ``orders`` times their token's median are a sign of
+    corrupt amounts; they are counted and summed apart from the others. Medians are exact,
+    so however large such values are, they don't move the yardstick.
+    """
+    keys = ["source_chain", "sending_asset_id"]
+    priced = fact.where(F.col("volume_usd").isNotNull())
+    # A stored column makes all transfers one group, whose median is found like any other's.
+    values = priced.select(*keys, "decimals", F.abs("volume_usd").alias("value"), F.lit("all").alias("everything"))
+    values = materialize(values, "token_values")
+    overall = exact_median_by_group(values, ["everything"], "value", "median").first()
+    typical = F.lit(overall["median"] if overall else None).cast("double")
+    medians = exact_median_by_group(values, keys, "value", "median_value_usd")
+    medians = medians.select(*[F.col(k).alias(f"_{k}") for k in keys], "median_value_usd")
+    rows = values.join(medians, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
+    extreme = F.col("value") > orders * F.col("median_value_usd")
+    sum_if = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("value"))), F.lit(0.0))
+    median = F.col("median_value_usd")
+    return rows.groupBy(*keys, "median_value_usd").agg(
+        F.max("decimals").alias("decimals"),
+        F.count(F.lit(1)).alias("priced_transfers"),
+        _count_if(extreme).alias("extreme_transfers"),
+        sum_if(extreme).alias("extreme_value_usd"),
+        sum_if(~extreme).alias("other_value_usd"),
+    ).select(
+        *keys, "decimals", "priced_transfers", "median_value_usd",
+        ((median > orders * typical) | (typical > orders * median)).alias("scale_suspect"),
+        "extreme_transfers", "extreme_value_usd", "other_value_usd",
+    )
+
+
+def sender_retention_by_integrator(staged: DataFrame) -> DataFrame:
+    """Share of an integrator's new senders that come back, by weeks since their first transfer.
+
+    A sender (an address, whatever its case) belongs to the integrator of its first transfer
+    and to that transfer's UTC week; transfers through any integrator count as coming back.
+    Integrators are taken as written, null and empty ones as groups of their own. The
+    transfers shrink to one row per sender and week before anything else happens, so hot
+    wallets cost little.
+    """
+    sends = staged.where(F.col("tx_from").isNotNull() & F.col("block_time").isNotNull()).select(
+        F.lower("tx_from").alias("sender"),
+        F.trunc(utc_date_of(F.col("block_time")), "week").alias("week"),
+        F.struct("block_time", "log_index", F.col("integrator").isNull().alias("unnamed"), "integrator").alias("transfer"),
+    )
+    weeks = sends.groupBy("sender", "week").agg(F.min("transfer").alias("transfer"))
+    first = F.min(F.struct("transfer", "week")).over(Window.partitionBy("sender"))
+    active = weeks.withColumn("first", first).groupBy(
+        F.col("first.transfer.integrator").alias("integrator"),
+        F.col("first.week").alias("cohort_week"),
+        (F.datediff("week", "first.week") / 7).cast("int").alias("weeks_since"),
+    ).agg(F.count(F.lit(1)).alias("active_senders"))
+    # All senders of a cohort are active in its first week.
+    size = F.max(F.when(F.col("weeks_since") == 0, F.col("active_senders"))).over(Window.partitionBy("integrator", "cohort_week"))
+    return active.withColumn("cohort_senders", size).select(
+        "integrator", "cohort_week", "weeks_since", "cohort_senders", "active_senders",
+        (F.col("active_senders") / F.col("cohort_senders")).alias("retention"),
+    )

@@ -1,19 +1,10 @@
-"""Exact and approximate medians per group that stay bounded under skew.
+"""Exact and approximate medians per group, in bounded memory whatever a group's size.
 
-``F.median`` keeps every distinct value of a group in one task's memory during
-its final merge. That is fine for groups of bounded size, so groups with at
-most ``small_group_rows`` values use it. Larger ("hot") groups, whose number
-is bounded by ``rows / small_group_rows``, are handled by a distributed exact
-selection instead:
-
-1. range-partition the hot rows on (group, value, tiebreak), so one hot group
-   spreads over many partitions of bounded size, and store them (checkpoint);
-2. count values per (partition, group) - a small table - and turn it into
-   each group's rank offset at the start of every partition;
-3. for the (at most two) partitions holding the middle ranks of a group, rank
-   the values inside that partition only and pick the middle one(s).
-
-No step ever brings a whole group into one task or to the driver.
+The exact median takes two passes. The first finds, from Spark's fixed-size quantile
+summaries, two values that the middle of each group lies between, with a margin of
+several times their error. The second counts the values below them and picks the middle
+from the few between them, repeated values counted once. All groups go this way, the
+largest included, and no step brings a whole group into one task.
 """
 
 from __future__ import annotations
@@ -23,89 +14,37 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bridgeflow.sources.tables import materialize
-
-# A group with up to this many values is reduced in one task.
-SMALL_GROUP_ROWS = 2_000_000
-
-
-def _renamed_keys(right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The right side with its key columns renamed, so self-joins stay unambiguous."""
-    return right.select(*[F.col(c).alias(f"_rk_{c}") if c in keys else F.col(c) for c in right.columns])
+#: A summary finds ranks to within one ``ACCURACY``-th of a group; the margin is five times that.
+ACCURACY = 10_000
+MARGIN = 5 / ACCURACY
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    r = _renamed_keys(right, keys)
-    cond = [F.col(k).eqNullSafe(F.col(f"_rk_{k}")) for k in keys]
-    joined = left.join(r, cond, how)
-    extra = [c for c in right.columns if c not in left.columns and c not in keys]
-    return joined.select(*left.columns, *extra)
-
-
-def exact_median_by_group(
-    df: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    alias: str = "median",
-    small_group_rows: int = SMALL_GROUP_ROWS,
-    counts: DataFrame | None = None,
-) -> DataFrame:
+def exact_median_by_group(df: DataFrame, keys: Sequence[str], value: str, alias: str = "median") -> DataFrame:
     """Exact median of the non-NULL ``value`` per group (mean of the two middle values).
 
-    Groups whose values are all NULL are absent from the result. ``counts``
-    (the keys and ``_n``, the number of non-NULL values) can be passed when
-    the caller already has them, saving one pass over ``df``.
+    Groups whose values are all NULL are absent from the result; NULL keys are
+    groups of their own. ``df`` is read twice, so it should be a stored table.
     """
-    keys = list(keys)
-    values = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_v"))
-    if counts is None:
-        counts = values.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    hot = counts.where(F.col("_n") > small_group_rows)
-    # The hot list holds at most rows / small_group_rows groups.
-    hot_rows = hot.limit(1).collect()
-    if not hot_rows:
-        return values.groupBy(*keys).agg(F.median("_v").alias(alias))
-
-    small_values = _null_safe_anti(values, hot.select(*keys), keys)
-    small = small_values.groupBy(*keys).agg(F.median("_v").alias(alias))
-    large = _distributed_median(values, hot, keys, alias)
-    return small.unionByName(large)
-
-
-def _null_safe_anti(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    r = _renamed_keys(right.select(*keys), keys)
-    cond = [F.col(k).eqNullSafe(F.col(f"_rk_{k}")) for k in keys]
-    return left.join(r, cond, "left_anti")
-
-
-def _distributed_median(values: DataFrame, hot: DataFrame, keys: list[str], alias: str) -> DataFrame:
-    hot_keys = hot.select(*keys, "_n")
-    rows = _null_safe_join(values, hot_keys, keys, "inner")
-    tiebreak = F.xxhash64(*keys, "_v", F.monotonically_increasing_id())
-    spread = materialize(
-        rows.withColumn("_t", tiebreak).repartitionByRange(*keys, "_v", "_t").withColumn("_pid", F.spark_partition_id()),
-        "median_spread",
-    )
-    # Values per (partition, group) and each group's rank offset at that partition.
-    chunks = spread.groupBy("_pid", *keys).agg(F.count(F.lit(1)).alias("_c"), F.first("_n").alias("_n"))
-    w = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    chunks = chunks.withColumn("_off", F.coalesce(F.sum("_c").over(w), F.lit(0)))
-    lo = F.floor((F.col("_n") - 1) / 2).cast("long")
-    hi = F.floor(F.col("_n") / 2).cast("long")
-    targets = chunks.select(
-        "_pid", *keys, "_off", "_c", lo.alias("_lo"), hi.alias("_hi")
-    ).where(
-        ((F.col("_lo") >= F.col("_off")) & (F.col("_lo") < F.col("_off") + F.col("_c")))
-        | ((F.col("_hi") >= F.col("_off")) & (F.col("_hi") < F.col("_off") + F.col("_c")))
+    values = df.where(F.col(value).isNotNull()).select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], F.col(value).alias("_v"))
+    own = [f"_k{i}" for i in range(len(keys))]
+    around = F.percentile_approx("_v", [0.5 - MARGIN, 0.5 + MARGIN], ACCURACY)
+    bounds = values.groupBy(*own).agg(around.alias("_around"), F.count(F.lit(1)).alias("_n"))
+    bounds = bounds.select(*[F.col(k).alias(f"{k}_") for k in own], F.col("_around")[0].alias("_low"), F.col("_around")[1].alias("_high"), "_n")
+
+    near = values.join(bounds, [F.col(k).eqNullSafe(F.col(f"{k}_")) for k in own]).where(F.col("_v") <= F.col("_high"))
+    # All values below the lower bound are counted as one, without a value.
+    counted = near.groupBy(*own, F.when(F.col("_v") >= F.col("_low"), F.col("_v")).alias("_v")).agg(
+        F.count(F.lit(1)).alias("_times"), F.first("_n").alias("_n")
     )
-    tkeys = ["_pid", *keys]
-    in_target = _null_safe_join(spread, targets, tkeys, "inner")
-    rank_w = Window.partitionBy("_pid", *keys).orderBy("_v", "_t")
-    ranked = in_target.withColumn("_rank", F.col("_off") + F.row_number().over(rank_w) - 1)
-    middle = ranked.where((F.col("_rank") == F.col("_lo")) | (F.col("_rank") == F.col("_hi")))
-    # _lo == _hi for odd counts: the single middle value averages with itself.
-    return middle.groupBy(*keys).agg(
-        ((F.max_by("_v", "_rank") + F.min_by("_v", "_rank")) / 2).alias(alias)
+    upward = Window.partitionBy(*own).orderBy(F.col("_v").asc_nulls_first())
+    ranked = counted.withColumn("_upto", F.sum("_times").over(upward))
+    middle = []
+    for rank in (F.floor((F.col("_n") + 1) / 2), F.floor(F.col("_n") / 2) + 1):
+        at = (F.col("_upto") >= rank) & (F.col("_upto") - F.col("_times") < rank)
+        found = F.max(F.when(at, F.col("_v")))
+        middle.append(F.when(found.isNull(), F.raise_error(F.lit("a quantile summary missed the middle"))).otherwise(found))
+    return ranked.groupBy(*own).agg(((middle[0] + middle[1]) / 2).alias(alias)).select(
+        *[F.col(o).alias(k) for o, k in zip(own, keys)], alias
     )
 
 

@@ -21,7 +21,7 @@ from bridgeflow.operators.staging import attach_decimals
 from bridgeflow.sources.schemas import FACT_COLUMNS
 
 
-def _value(df: DataFrame) -> DataFrame:
+def with_volumes(df: DataFrame) -> DataFrame:
     """Scaled amount, USD and EUR volumes; NULL whenever an input is NULL."""
     amount_adjusted = F.col("amount_raw") / F.pow(F.lit(10.0), F.col("decimals"))
     volume_usd = amount_adjusted * F.col("price_usd")
@@ -76,7 +76,7 @@ def enrich_transfers(
         .join(r, F.col("block_date") == r["_r_day"], "left")
         .join(s, F.col("block_date") == s["_s_date"], "left")
     )
-    return _value(joined).select(*FACT_COLUMNS)
+    return with_volumes(joined).select(*FACT_COLUMNS)
 
 
 def daily_close_prices(

@@ -19,12 +19,14 @@ from bridgeflow.functions.dates import utc_midnight
 from bridgeflow.functions.payload import payload_field
 from bridgeflow.operators import cleansing, forecast, graph, marts, profiling, quality, sketches, staging
 from bridgeflow.operators.medians import approx_median_by_group
+from bridgeflow.operators.valuation import enrich_transfers
 from bridgeflow.plans import incremental
 from bridgeflow.plans.models import FACT_TABLE, TransferModels, store_fact
+from bridgeflow.plans.revaluation import revalue_by_day
 from bridgeflow.sources import feeds
 from bridgeflow.streaming import transfers as streams
 from bridgeflow.sources.schemas import FACT, RAW_FEAR_GREED, RAW_TOKEN_PRICES
-from bridgeflow.sources.tables import Workspace, materialize, source_path
+from bridgeflow.sources.tables import Scratch, Workspace, source_path
 
 
 _LOG = logging.getLogger(__name__)
@@ -103,7 +105,7 @@ def _ingest_fear_greed(m: TransferModels, ws: Workspace) -> DataFrame:
     incoming = feeds.sentiment_items(m.src.sentiment_responses)
     if ws.exists("raw_fear_greed"):
         current = ws.read("raw_fear_greed", RAW_FEAR_GREED)
-        merged = materialize(feeds.latest_pull_per_day(current.unionByName(incoming)), "fear_greed_merge")
+        merged = feeds.latest_pull_per_day(current.unionByName(incoming))
     else:
         merged = feeds.latest_pull_per_day(incoming)
     return ws.replace(merged.select(*RAW_FEAR_GREED.fieldNames()), "raw_fear_greed")
@@ -338,19 +340,12 @@ def quarantine_invalid_transfers(spark: SparkSession, source_dir: str) -> DataFr
     ws = _ws(spark, source_dir, "quarantine_invalid_transfers")
     m = TransferModels(spark, source_dir)
     validated = cleansing.validate_transfers(m.raw_transfers, m.native_tokens)
-    ws.replace(validated, "validated_transfers")
-    checked = ws.read("validated_transfers")
-    ws.replace(checked.where(F.col("reason").isNull()).drop("reason"), "stg_transfers_valid")
-    quarantined = ws.replace(
-        checked.where(F.col("reason").isNotNull()).select(
-            F.col("tx_hash").alias("evt_tx_hash"),
-            F.col("log_index").alias("evt_index"),
-            "ingested_at",
-            "reason",
-        ),
-        "transfers_quarantine",
+    # One write for both outcomes; a reader of either skips the other's files.
+    checked = validated.withColumn("is_valid", F.col("reason").isNull())
+    ws.replace(checked, "validated_transfers", partition_by="is_valid")
+    return ws.read("validated_transfers", partitions=["false"]).select(
+        F.col("tx_hash").alias("evt_tx_hash"), F.col("log_index").alias("evt_index"), "ingested_at", "reason"
     )
-    return quarantined
 
 
 def fact_key_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -549,13 +544,35 @@ def upsert_staged_transfers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge arrival-day batches into the event-keyed staged table, newest delivery winning."""
     ws = _ws(spark, source_dir, "upsert_staged_transfers")
     m = TransferModels(spark, source_dir)
-    return incremental.upsert_all_batches(spark, ws, m.raw_transfers, m.native_tokens)
+    return incremental.upsert_all_batches(ws, m.raw_transfers, m.native_tokens)
 
 
 def resume_raw_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the export arrival day by arrival day, resuming after the last committed day."""
     ws = _ws(spark, source_dir, "resume_raw_load")
-    return incremental.resumable_load(spark, ws, TransferModels(spark, source_dir).raw_transfers)
+    return incremental.resumable_load(ws, TransferModels(spark, source_dir).src.transfers)
+
+
+def incremental_mart_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keep fact and daily marts current week by week, and report how each rebuilt day moved."""
+    ws = _ws(spark, source_dir, "incremental_mart_refresh")
+    m = TransferModels(spark, source_dir)
+    scratch = Scratch(spark, "valuation")
+    feeds_now = [("closes", m.daily_close_prices()), ("rates", m.fx_calendar()), ("sentiment", m.stg_fear_greed)]
+    closes, rates, sentiment = [scratch.store(df, name) for name, df in feeds_now]
+    natives = m.native_tokens
+
+    def value(events: DataFrame) -> DataFrame:
+        return enrich_transfers(staging.stage_transfers(events, natives), closes, rates, sentiment, rate_date_col="observed_date", rate_day_col="day")
+
+    return incremental.refresh_marts_by_week(ws, m.src.transfers, value, MART_BUILDERS)
+
+
+def revalue_late_feeds(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Follow late and revised prices and EUR rates day by day, and report the dates whose values changed."""
+    m = TransferModels(spark, source_dir)
+    updates, releases = m.src.table("price_updates"), m.src.table("fx_releases")
+    return revalue_by_day(_ws(spark, source_dir, "revalue_late_feeds"), m.stg_transfers, m.token_decimals, updates, releases)
 
 
 # Graph, sketches, forecasting ------------------------------------------------------
@@ -630,3 +647,13 @@ def token_price_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
 def sender_activity_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
     """Active and first-seen senders per source chain and day, behind volume changes."""
     return marts.sender_activity_by_day(TransferModels(spark, source_dir).stg_transfers)
+
+
+def token_value_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tokens with USD values that are off by orders of magnitude, each transfer counted once."""
+    return marts.token_value_audit(TransferModels(spark, source_dir).advertised_fact())
+
+
+def sender_retention_by_integrator(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekly retention of senders by the integrator that first brought them."""
+    return marts.sender_retention_by_integrator(TransferModels(spark, source_dir).stg_transfers)

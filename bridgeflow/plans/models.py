@@ -129,6 +129,6 @@ def store_fact(ws: Workspace, fact: DataFrame, name: str = FACT_TABLE) -> DataFr
     and merges small partitions, so no task holds more than its target size.
     """
     laid_out = fact.hint("rebalance", "block_date")
-    return ws.replace(laid_out, name, partition_by=["block_date"]).select(
+    return ws.replace(laid_out, name, partition_by="block_date").select(
         *[F.col(c) for c in fact.columns]
     )

@@ -14,7 +14,15 @@ from pyspark.sql import types as T
 
 from bridgeflow.sources.schemas import RAW_TRANSFERS
 
-_CSV_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true", "mode": "PERMISSIVE"}
+#: Both sides keep blanks at either end, and a line ends only at a line feed outside quotes.
+_TEXT_OPTIONS = {
+    "header": "true",
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+_CSV_OPTIONS = {**_TEXT_OPTIONS, "multiLine": "true", "mode": "PERMISSIVE"}
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
@@ -46,12 +54,9 @@ def read_seed_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataF
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write a table as headered CSV that ``read_csv_text`` reads back unchanged."""
-    (
-        df.write.mode("overwrite")
-        .options(header="true", escape='"', quoteAll="true", timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
-        .csv(path)
-    )
+    """Write a table as headered CSV that reads back unchanged, but for empty text, which becomes NULL."""
+    times = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+    df.write.mode("overwrite").options(**_TEXT_OPTIONS, **times, quoteAll="true").csv(path)
 
 
 def infer_csv_schema(spark: SparkSession, path: str) -> DataFrame:

@@ -8,6 +8,7 @@ Spark job over those rows: filter on status, ``from_json`` into an array,
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,21 +49,23 @@ def load_token_decimals(token_decimals: DataFrame) -> DataFrame:
     )
 
 
-def price_points(responses: DataFrame) -> DataFrame:
+def price_points(responses: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per ``[epoch_ms, price]`` element of every usable price response.
 
     Usable means status 200 and a body that parses as JSON with a ``prices``
     array. Nothing is deduplicated: a response stored twice gives its points
-    twice. A price that is null or no number stays NULL; zero is kept.
+    twice. A price that is null or no number stays NULL; zero is kept. ``keep``
+    names columns of the response to carry along.
     """
     parsed = responses.where(F.col("status") == 200).select(
         "chain",
         "token_address",
         "raw_address",
+        *keep,
         F.from_json("body", PRICE_BODY_DDL).getField("prices").alias("prices"),
     )
     points = parsed.select(
-        "chain", "token_address", "raw_address", F.explode("prices").alias("point")
+        "chain", "token_address", "raw_address", *keep, F.explode("prices").alias("point")
     )
     epoch_ms = to_double(F.get(F.col("point"), 0)).cast("long")
     return points.select(
@@ -72,6 +75,7 @@ def price_points(responses: DataFrame) -> DataFrame:
         utc_date_from_epoch_ms(epoch_ms).alias("price_date"),
         F.timestamp_millis(epoch_ms).alias("observed_at"),
         to_double(F.get(F.col("point"), 1)).alias("price_usd"),
+        *keep,
     )
 
 
@@ -91,7 +95,7 @@ def _finite(x: Column) -> Column:
     return x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
 
 
-def fx_rates(observations: DataFrame) -> DataFrame:
+def fx_rates(observations: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Daily EUR rates from the FX feed's observation rows (no dedupe).
 
     An observation counts when its value parses as a finite number; the
@@ -102,6 +106,7 @@ def fx_rates(observations: DataFrame) -> DataFrame:
         F.col("time_period").try_cast("date").alias("rate_date"),
         value.alias("eur_usd_rate"),
         F.try_divide(F.lit(1.0), value).alias("usd_to_eur"),
+        *keep,
     )
 
 

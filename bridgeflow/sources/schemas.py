@@ -86,10 +86,21 @@ CHAIN_REGISTRY = T.StructType(
     ]
 )
 
+FX_RELEASES = T.StructType(
+    [
+        T.StructField("released_at", T.TimestampType()),
+        T.StructField("time_period", T.StringType()),
+        T.StructField("obs_value", T.StringType()),
+        T.StructField("obs_status", T.StringType()),
+    ]
+)
+
 SOURCE_SCHEMAS = {
     "bridge_transfers": RAW_TRANSFERS,
     "price_responses": PRICE_RESPONSES,
+    "price_updates": PRICE_RESPONSES,
     "fx_observations": FX_OBSERVATIONS,
+    "fx_releases": FX_RELEASES,
     "sentiment_responses": SENTIMENT_RESPONSES,
     "native_tokens": NATIVE_TOKENS,
     "token_decimals": TOKEN_DECIMALS,

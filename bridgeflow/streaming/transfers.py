@@ -8,8 +8,7 @@ the previous run stopped: no row is emitted twice and none is lost.
 
 Sinks are written per micro-batch into ``batch_id=<n>`` partitions with
 overwrite, so Spark's replay of an uncommitted batch after a failure rewrites
-the same partition: the output is exactly-once. Keyed rollups keep their
-state as per-batch partial aggregates, so late rows of any age are counted.
+the same partition: the output is exactly-once.
 """
 
 from __future__ import annotations
@@ -17,14 +16,14 @@ from __future__ import annotations
 import datetime as _dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bridgeflow import constants as K
 from bridgeflow.functions.dates import utc_date_of
 from bridgeflow.operators.cleansing import EVENT_KEY, earliest_delivery
-from bridgeflow.operators.staging import stage_transfers
+from bridgeflow.operators.staging import attach_decimals, stage_transfers
 from bridgeflow.operators.valuation import enrich_transfers
 from bridgeflow.sources.feeds import price_points
 from bridgeflow.sources.schemas import PRICE_RESPONSES, RAW_TRANSFERS
@@ -108,7 +107,7 @@ def dedupe_stream(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         first = earliest_delivery(batch.select(*RAW_TRANSFERS.fieldNames())).select(*DEDUPE_COLUMNS)
-        if ws.exists(table):
+        if ws.has_files(table):
             lower = batch.agg(F.min("ingested_at")).first()[0]
             seen = ws.spark.read.parquet(ws.path(table)).where(F.col("batch_id") < batch_id)
             if lower is not None:
@@ -127,7 +126,7 @@ def dedupe_stream(
         )
 
     _run(stream.writeStream.foreachBatch(process), ws.path("_checkpoint_" + table))
-    if not ws.exists(table):
+    if not ws.has_files(table):
         return spark.createDataFrame([], T.StructType([f for f in RAW_TRANSFERS.fields if f.name in DEDUPE_COLUMNS]))
     return ws.spark.read.parquet(ws.path(table)).select(*DEDUPE_COLUMNS)
 
@@ -167,86 +166,42 @@ def fact_stream(spark: SparkSession, source: str, ws: Workspace, native_tokens,
     return spark.read.parquet(ws.path(table)).select(*STREAM_FACT_COLUMNS)
 
 
-def _null_safe_semi(left: DataFrame, keys_df: DataFrame, keys) -> DataFrame:
-    right = keys_df.select(*[F.col(k).alias(f"_k_{k}") for k in keys]).distinct()
-    cond = [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in keys]
-    return left.join(right, cond, "left_semi")
+def rollup_stream(stream: DataFrame, ws: Workspace, name: str, keys: list[str], aggregates: list[Column]) -> DataFrame:
+    """Keep a keyed rollup of a stream current and return it, whatever the lateness of its rows.
 
-
-def merge_rollup_stream(
-    stream: DataFrame,
-    ws: Workspace,
-    name: str,
-    keys,
-    partial_aggs,
-    combine_aggs,
-    finish,
-) -> DataFrame:
-    """Keep a keyed rollup of a stream exact at any lateness.
-
-    Each micro-batch aggregates its own rows per key (``partial_aggs``) and
-    writes them as partition ``batch_id=<n>`` of the partials table (a replay
-    rewrites the same partition). The mart rows of the keys the batch touched
-    are then recombined from all partials up to that batch (``combine_aggs``,
-    then ``finish``) and written as that batch's updates. The partials table is
-    the checkpointed aggregate state: its size follows the number of keys, not
-    the number of rows, and no late row is ever dropped.
+    The aggregates live in Spark's own streaming state. Without a watermark a key never
+    closes, so late rows of any age count; the state grows with the keys, not with the
+    rows. Each micro-batch hands on the keys that it changed, and a key's latest row counts.
     """
-    partials, updates = f"{name}_partials", f"{name}_updates"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        _batch_write(batch.groupBy(*keys).agg(*partial_aggs), ws, partials, batch_id)
-        state = _read_batches(ws, partials).where(F.col("batch_id") <= batch_id)
-        touched = state.where(F.col("batch_id") == batch_id)
-        current = _null_safe_semi(state, touched, keys).groupBy(*keys).agg(*combine_aggs)
-        _batch_write(finish(current), ws, updates, batch_id)
+        _batch_write(batch, ws, name, batch_id)
 
-    _run(stream.writeStream.foreachBatch(process), ws.path("_checkpoint_" + name))
-    return finish(_read_batches(ws, partials).groupBy(*keys).agg(*combine_aggs))
+    rollup = stream.groupBy(*keys).agg(*aggregates)
+    _run(rollup.writeStream.outputMode("update").foreachBatch(process), ws.path("_checkpoint_" + name))
+    changed = _read_batches(ws, name)
+    row = F.struct(*[c for c in rollup.columns if c not in keys])
+    return changed.groupBy(*keys).agg(F.max_by(row, "batch_id").alias("row")).select(*keys, "row.*")
 
 
 def daily_chain_stream(spark: SparkSession, source: str, ws: Workspace, native_tokens, prices, rates, sentiment,
                        files_per_batch: int | None = None, name: str = "agg_daily_volume_by_chain") -> DataFrame:
     """Maintain the per-chain daily mart from the transfer stream, late rows included."""
     rows = fact_stream_frame(spark, source, ws, native_tokens, prices, rates, sentiment, files_per_batch)
-    partial_aggs = [
-        F.sum("volume_usd").alias("usd"),
-        F.sum("volume_eur").alias("eur"),
-        F.count(F.lit(1)).alias("n"),
-        F.count("volume_usd").alias("priced"),
-        F.count(F.when(F.col("is_native_token"), F.lit(1))).alias("native"),
-        F.count(F.when(~F.col("is_native_token"), F.lit(1))).alias("erc20"),
-        F.max("fear_greed_score").alias("score"),
-        F.max("fear_greed_label").alias("label"),
+    count_if = lambda condition: F.count(F.when(condition, F.lit(1)))
+    aggregates = [
+        F.sum("volume_usd").alias("total_volume_usd"),
+        F.sum("volume_eur").alias("total_volume_eur"),
+        F.count(F.lit(1)).alias("transfer_count"),
+        F.count("volume_usd").alias("priced_transfer_count"),
+        count_if(F.col("volume_usd").isNull()).alias("unpriced_transfer_count"),
+        F.avg("volume_usd").alias("avg_volume_usd"),
+        count_if(F.col("is_native_token")).alias("native_token_transfers"),
+        count_if(~F.col("is_native_token")).alias("erc20_transfers"),
+        F.max("fear_greed_score").alias("fear_greed_score"),
+        F.max("fear_greed_label").alias("fear_greed_label"),
     ]
-    combine_aggs = [
-        F.sum("usd").alias("usd"),
-        F.sum("eur").alias("eur"),
-        F.sum("n").alias("n"),
-        F.sum("priced").alias("priced"),
-        F.sum("native").alias("native"),
-        F.sum("erc20").alias("erc20"),
-        F.max("score").alias("score"),
-        F.max("label").alias("label"),
-    ]
-
-    def finish(df: DataFrame) -> DataFrame:
-        return df.select(
-            "source_chain",
-            "block_date",
-            F.col("usd").alias("total_volume_usd"),
-            F.col("eur").alias("total_volume_eur"),
-            F.col("n").cast("bigint").alias("transfer_count"),
-            F.col("priced").cast("bigint").alias("priced_transfer_count"),
-            (F.col("n") - F.col("priced")).cast("bigint").alias("unpriced_transfer_count"),
-            F.when(F.col("priced") > 0, F.col("usd") / F.col("priced")).alias("avg_volume_usd"),
-            F.col("native").cast("bigint").alias("native_token_transfers"),
-            F.col("erc20").cast("bigint").alias("erc20_transfers"),
-            F.col("score").alias("fear_greed_score"),
-            F.col("label").alias("fear_greed_label"),
-        )
-
-    return merge_rollup_stream(rows, ws, name, ["source_chain", "block_date"], partial_aggs, combine_aggs, finish)
+    return rollup_stream(rows, ws, name, ["source_chain", "block_date"], aggregates)
 
 
 # Closing prices ----------------------------------------------------------------
@@ -255,30 +210,15 @@ def price_close_stream(spark: SparkSession, source: str, ws: Workspace, token_de
                        files_per_batch: int | None = None, name: str = "price_daily_close") -> DataFrame:
     """Keep the last valid tick per chain, token and UTC day as responses stream in.
 
-    The close is a ``max_by`` over (observed_at, price), which merges across
-    micro-batches, so a tick arriving in any later batch updates its day.
+    A tick that arrives in any later batch updates its day.
     """
-    from bridgeflow.operators.staging import attach_decimals
-
     responses = read_stream(spark, source, PRICE_RESPONSES, files_per_batch)
     points = price_points(responses).where(F.col("price_usd").isNotNull() & (F.col("price_usd") > 0))
     points = points.withColumn("token_address", F.lower("token_address"))
-    order = F.struct("observed_at", "price_usd")
-    partial_aggs = [F.max_by(order, order).alias("close")]
-    combine_aggs = [F.max_by(F.col("close"), F.col("close")).alias("close")]
-
-    def finish(df: DataFrame) -> DataFrame:
-        return df.select(
-            "chain",
-            "token_address",
-            "price_date",
-            F.col("close.price_usd").alias("price_usd"),
-            F.col("close.observed_at").alias("observed_at"),
-        )
-
-    closes = merge_rollup_stream(points, ws, name, ["chain", "token_address", "price_date"], partial_aggs,
-                                 combine_aggs, finish)
-    return attach_decimals(closes, token_decimals)
+    last = F.max(F.struct("observed_at", "price_usd")).alias("close")
+    closes = rollup_stream(points, ws, name, ["chain", "token_address", "price_date"], [last])
+    columns = ("chain", "token_address", "price_date", "close.price_usd", "close.observed_at")
+    return attach_decimals(closes.select(*columns), token_decimals)
 
 
 # Running check counts -------------------------------------------------------------

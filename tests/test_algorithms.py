@@ -8,13 +8,14 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from bridgeflow.operators.graph import connected_components, pagerank
 from bridgeflow.operators.medians import approx_median_by_group, exact_median_by_group
 from bridgeflow.operators.sketches import frequent_values
 
 
-def test_exact_median_hot_groups_match_brute_force(spark):
+def test_exact_median_matches_brute_force(spark):
     rnd = random.Random(7)
     rows = []
     for g in range(6):
@@ -27,9 +28,19 @@ def test_exact_median_hot_groups_match_brute_force(spark):
         vals = [v for kk, v in rows if kk == k and v is not None]
         if vals:
             expected[k] = statistics.median(vals)
-    for threshold in (3, 1_000_000):
-        got = {r.k: r.m for r in exact_median_by_group(df, ["k"], "v", "m", small_group_rows=threshold).collect()}
-        assert got == pytest.approx(expected)
+    got = {r.k: r.m for r in exact_median_by_group(df, ["k"], "v", "m").collect()}
+    assert got == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("distinct", [1_000_000, 300])
+def test_exact_median_of_large_groups(spark, distinct):
+    """Far more rows than a quantile summary keeps, in one hot group and small ones, with and without many ties."""
+    value = F.pmod(F.xxhash64("id"), F.lit(distinct)).cast("double")
+    rows = spark.range(0, 300_001, 1, 5).select(F.when(F.col("id") % 50 == 0, F.col("id") % 7).alias("k"), value.alias("v"))
+    got = {r.k: r.m for r in exact_median_by_group(rows, ["k"], "v", "m").collect()}
+    values = rows.toPandas()
+    expected = {None if np.isnan(k) else k: v.median() for k, v in values.groupby("k", dropna=False).v}
+    assert got == expected
 
 
 def test_approx_median_rank_error(spark):

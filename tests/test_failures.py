@@ -33,9 +33,9 @@ def test_rows_added_to_a_committed_day_are_loaded(spark, scratch_dir):
     for number, rows in enumerate(([first], [first, second])):
         folder = write_tables(spark, f"{scratch_dir}/{number}", bridge_transfers=rows)
         source = jobs.TransferModels(spark, folder)
-        loaded = incremental.resumable_load(spark, Workspace(spark, f"{scratch_dir}/load"), source.raw_transfers)
+        loaded = incremental.resumable_load(Workspace(spark, f"{scratch_dir}/load"), source.raw_transfers)
         assert loaded.count() == len(rows)
-        merged = incremental.upsert_all_batches(spark, Workspace(spark, f"{scratch_dir}/upsert"), source.raw_transfers, source.native_tokens)
+        merged = incremental.upsert_all_batches(Workspace(spark, f"{scratch_dir}/upsert"), source.raw_transfers, source.native_tokens)
         assert merged.count() == len(rows)
 
 

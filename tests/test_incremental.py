@@ -38,11 +38,11 @@ def test_refresh_partitions_laws(spark, scratch_dir):
     m = TransferModels(spark, data_dir("sf0.001"))
     ws = Workspace(spark, scratch_dir)
     store_fact(ws, m.fact)
-    untouched_before = {k: v for k, v in _files(ws.path(FACT_TABLE)).items() if "block_date=2026-02-10" not in k}
+    other_days = lambda: {f for f in ws.read(FACT_TABLE).inputFiles() if "block_date=2026-02-10" not in f}
+    untouched, files = other_days(), _files(ws.path(FACT_TABLE))
     inc.refresh_partitions(ws, FACT_TABLE, m.fact, [D1])
     inc.refresh_partitions(ws, FACT_TABLE, m.fact, [D1])
-    untouched_after = {k: v for k, v in _files(ws.path(FACT_TABLE)).items() if "block_date=2026-02-10" not in k}
-    assert untouched_before == untouched_after
+    assert other_days() == untouched and files.items() <= _files(ws.path(FACT_TABLE)).items()
     stored = ws.read(FACT_TABLE, FACT)
     assert compare(_rows(stored), _rows(m.fact)) is None
 
@@ -74,19 +74,21 @@ def test_upsert_replay_and_batch_boundaries(spark, scratch_dir):
     folder = write_tables(spark, scratch_dir + "/src", bridge_transfers=rows)
     m = TransferModels(spark, folder)
     ws = Workspace(spark, scratch_dir + "/ws")
-    first = _rows(inc.upsert_all_batches(spark, ws, m.raw_transfers, m.native_tokens, buckets=3, days_per_merge=1))
+    first = _rows(inc.upsert_all_batches(ws, m.raw_transfers, m.native_tokens, days_per_merge=1))
     expected = stage_transfers(latest_delivery(m.raw_transfers), m.native_tokens, keep=("ingested_at",)).select(
         *inc.UPSERT_COLUMNS)
     assert compare(first, _rows(expected)) is None
     assert {r[0]: r[6] for r in first} == {"a": 2.0, "b": 3.0, "c": 5.0}
-    # Replaying a batch already merged changes nothing.
-    inc.upsert_batch(ws, "raw_transfers_latest", m.raw_transfers.where(F.col("evt_tx_hash") == "a"), m.native_tokens, 3)
-    again = _rows(inc.upsert_all_batches(spark, ws, m.raw_transfers, m.native_tokens, buckets=3))
+    # Replaying a batch already merged changes nothing, not even a file.
+    before = _files(ws.path("raw_transfers_latest"))
+    assert inc.merge_events(ws, "raw_transfers_latest", m.raw_transfers.where(F.col("evt_tx_hash") == "a")) == []
+    assert _files(ws.path("raw_transfers_latest")) == before
+    again = _rows(inc.upsert_all_batches(ws, m.raw_transfers, m.native_tokens))
     assert compare(again, first) is None
     # One batch holding everything gives the same table.
     ws2 = Workspace(spark, scratch_dir + "/ws2")
-    inc.upsert_batch(ws2, "raw_transfers_latest", m.raw_transfers, m.native_tokens, 3)
-    whole = stage_transfers(ws2.read("raw_transfers_latest").drop("key_bucket"), m.native_tokens, keep=("ingested_at",))
+    inc.merge_events(ws2, "raw_transfers_latest", m.raw_transfers)
+    whole = stage_transfers(ws2.read("raw_transfers_latest"), m.native_tokens, keep=("ingested_at",))
     assert compare(_rows(whole.select(*inc.UPSERT_COLUMNS)), first) is None
 
 
@@ -96,9 +98,9 @@ def test_resumable_load_after_stops(spark, scratch_dir):
     folder = write_tables(spark, scratch_dir + "/src", bridge_transfers=rows)
     raw = TransferModels(spark, folder).raw_transfers
     ws = Workspace(spark, scratch_dir + "/ws")
-    partial = inc.resumable_load(spark, ws, raw, stop_after=1)
+    partial = inc.resumable_load(ws, raw, stop_after=1)
     assert 0 < partial.count() < len(rows)
-    inc.resumable_load(spark, ws, raw, stop_after=2)
-    done = inc.resumable_load(spark, ws, raw)
+    inc.resumable_load(ws, raw, stop_after=2)
+    done = inc.resumable_load(ws, raw)
     assert compare(_rows(done), _rows(raw.select(*inc.RESUME_COLUMNS))) is None
-    assert compare(_rows(inc.resumable_load(spark, ws, raw)), _rows(done)) is None
+    assert compare(_rows(inc.resumable_load(ws, raw)), _rows(done)) is None

@@ -160,7 +160,7 @@ def test_quarantine_splits_every_row_once(spark):
     folder = data_dir("sf0.001")
     quarantined = jobs.quarantine_invalid_transfers(spark, folder).count()
     ws = Workspace(spark, job_workspace(spark, folder, "quarantine_invalid_transfers"))
-    valid = ws.read("stg_transfers_valid").count()
+    valid = ws.read("validated_transfers").where("is_valid AND reason IS NULL").count()
     raw = spark.read.parquet(f"{folder}/bridge_transfers.parquet").count()
     assert quarantined > 0 and valid + quarantined == raw
 
