@@ -26,7 +26,7 @@ from bridgeflow.llm.words import mix
 from bridgeflow.sources.tables import Scratch
 
 #: Text that a task counts at once, and text whose stripes are merged at once, in bytes.
-COUNTED_BYTES = 16 << 20
+COUNTED_BYTES = 8 << 20
 MERGED_BYTES = 8 << 20
 
 #: A-Z becomes a-z, the signs that end a piece become line breaks, a tab becomes a space.
@@ -139,8 +139,9 @@ def _stripes(buckets: int, apart: dict[bytes, int]) -> Callable:
         held: dict[str, list[bytes]] = {}
         size = 0
         for batch in batches:
-            for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist()):
-                for part in _parts((text or b"").translate(_NORMAL)):
+            # Value by value, so that a batch is never held twice.
+            for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text")):
+                for part in _parts((text.as_py() or b"").translate(_NORMAL)):
                     held.setdefault(lang, []).append(part)
                     size += len(part)
                     if size >= COUNTED_BYTES:
