@@ -25,29 +25,34 @@ from bridgeflow.sources.tables import Scratch
 
 #: Vectors of a leaf that are compared in one task.
 BLOCK_VECTORS = 2000
+#: Largest part of a node's vectors that both of its halves hold.
+WIDEST_OVERLAP = 0.15
 
 
 class ProjectionForest:
-    """Random-projection trees over unit vectors, with overlapping halves."""
+    """Random-projection trees over unit vectors, with overlapping halves.
 
-    def __init__(self, sample: np.ndarray, vectors: int, cosine: float, trees: int, leaf_vectors: int, seed: int = 11):
+    The overlap narrows with the depth that ``vectors`` need, so that a tree holds each
+    vector about twice at most, however large the table is.
+    """
+
+    def __init__(self, sample: np.ndarray, vectors: int, trees: int, leaf_vectors: int, seed: int = 11):
         self._rng = np.random.default_rng(seed)
-        self._scale = vectors / max(1, len(sample))
-        self._leaf_vectors = leaf_vectors
-        # The usual difference of two vectors at the threshold along a random direction.
-        self._overlap = np.sqrt((2 - 2 * cosine) / max(1, sample.shape[1]))
+        levels = max(1, int(np.ceil(np.log2(max(1, vectors) / leaf_vectors))))
+        #: Part of a node's vectors that goes to both halves.
+        self._shared = min(WIDEST_OVERLAP, 2 ** (1 / levels) - 1)
         self.leaves = 0
-        self.trees = [self._grow(sample) for _ in range(trees)]
+        self.trees = [self._grow(sample, levels if vectors > leaf_vectors else 0) for _ in range(trees)]
 
-    def _grow(self, sample: np.ndarray):
-        if len(sample) * self._scale > self._leaf_vectors and len(sample) >= 32:
+    def _grow(self, sample: np.ndarray, levels: int):
+        if levels and len(sample) >= 32:
             direction = self._rng.normal(size=sample.shape[1])
             direction /= np.linalg.norm(direction)
             along = sample @ direction
-            cut = np.median(along)
-            low, high = along <= cut + self._overlap, along >= cut - self._overlap
+            above, below = np.quantile(along, [0.5 - self._shared / 2, 0.5 + self._shared / 2])
+            low, high = along <= below, along >= above
             if max(low.sum(), high.sum()) < 0.9 * len(sample):
-                return direction, cut, self._grow(sample[low]), self._grow(sample[high])
+                return direction, below, above, self._grow(sample[low], levels - 1), self._grow(sample[high], levels - 1)
         self.leaves += 1
         return self.leaves - 1
 
@@ -60,10 +65,10 @@ class ProjectionForest:
                 for row in rows.tolist():
                     found[row].append(node)
                 return
-            direction, cut, low, high = node
+            direction, below, above, low, high = node
             along = vectors[rows] @ direction
-            descend(low, rows[along <= cut + self._overlap])
-            descend(high, rows[along >= cut - self._overlap])
+            descend(low, rows[along <= below])
+            descend(high, rows[along >= above])
 
         for tree in self.trees:
             descend(tree, np.arange(len(vectors)))
@@ -73,7 +78,7 @@ class ProjectionForest:
 def linked_vectors(
     vectors: DataFrame,
     cosine: float = 0.93,
-    trees: int = 5,
+    trees: int = 10,
     leaf_vectors: int = 8000,
     sample_rows: int = 50_000,
     id_column: str = "vec_id",
@@ -100,7 +105,7 @@ def linked_vectors(
     copies = copies.agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("times"))
     copies = scratch.store(copies.withColumn("key", F.monotonically_increasing_id()), "copies")
 
-    placed = _in_leaves(copies, cosine, trees, leaf_vectors, sample_rows)
+    placed = _in_leaves(copies, trees, leaf_vectors, sample_rows)
     blocks = block_pairs(placed, ["label", "length", "leaf"], "key", F.lit(1), BLOCK_VECTORS)
     compared = blocks.groupBy("label", "length", "leaf", "left", "right").applyInPandas(_compare(cosine), "key long, links long, root long")
     compared = scratch.store(compared, "compared")
@@ -120,7 +125,7 @@ def linked_vectors(
     )
 
 
-def _in_leaves(copies: DataFrame, cosine: float, trees: int, leaf_vectors: int, sample_rows: int) -> DataFrame:
+def _in_leaves(copies: DataFrame, trees: int, leaf_vectors: int, sample_rows: int) -> DataFrame:
     """The vectors at unit length, once for each of their leaves."""
     lengths = [r[0] for r in copies.select(F.size("vector")).distinct().collect()]
     total = copies.count()
@@ -129,7 +134,7 @@ def _in_leaves(copies: DataFrame, cosine: float, trees: int, leaf_vectors: int,
         own = copies.where(F.size("vector") == length)
         sample = own.orderBy(F.xxhash64("vector")).limit(sample_rows).select("vector").toArrow().column("vector")
         unit = _unit(np.stack(sample.to_numpy(zero_copy_only=False)))
-        forests[length] = ProjectionForest(unit, total, cosine, trees, leaf_vectors)
+        forests[length] = ProjectionForest(unit, total, trees, leaf_vectors)
     sent = copies.sparkSession.sparkContext.broadcast(forests)
 
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -165,12 +170,14 @@ def _compare(cosine: float):
             if (lower == roots).all():
                 break
             roots = lower
-        before = [[leaf for leaf in leaves if leaf < block["leaf"].iat[0]] for leaves in block["leaves"]]
+        # Few vectors have links at all; only those can have had them in an earlier leaf.
+        some, links = np.flatnonzero(linked.any(axis=1)), np.zeros(len(keys), np.int64)
+        before = [[leaf for leaf in leaves if leaf < block["leaf"].iat[0]] for leaves in block["leaves"].iloc[some]]
         known = sorted({leaf for leaves in before for leaf in leaves})
-        held = np.zeros((len(keys), len(known)), "f4")
+        held = np.zeros((len(some), len(known)), "f4")
         for row, leaves in zip(held, before):
             row[np.searchsorted(known, leaves)] = 1
-        linked &= held @ held.T == 0
-        return pd.DataFrame({"key": keys, "links": linked @ times, "root": keys[roots]})
+        links[some] = (linked[np.ix_(some, some)] & (held @ held.T == 0)) @ times[some]
+        return pd.DataFrame({"key": keys, "links": links, "root": keys[roots]})
 
     return compare

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from bridgeflow.llm.vector_links import linked_vectors
+from bridgeflow.llm.vector_links import ProjectionForest, linked_vectors
 
 SCHEMA = "vec_id long, embedding array<float>, label int, root long"
 
@@ -52,3 +52,19 @@ def test_empty_table_and_repeated_rows(spark):
     rows = [(4, [1.0, 2.0], 1, 0), (4, [1.0, 2.0], 1, 0), (None, [2.0, 4.0], 1, 0)]
     got = [tuple(r) for r in linked_vectors(spark.createDataFrame(rows, SCHEMA)).collect()]
     assert sorted(got, key=str) == [(4, 2, 4), (4, 2, 4), (None, 2, 4)]
+
+
+def test_deep_trees_keep_close_pairs_together():
+    """Planted pairs at the cosine of a link among 64-dimensional vectors, in trees of several depths."""
+    rng = np.random.default_rng(3)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    vectors = unit(rng.normal(size=(40_000, 64)))
+    first = vectors[:1000]
+    aside = rng.normal(size=first.shape)
+    aside = unit(aside - (aside * first).sum(axis=1, keepdims=True) * first)
+    partners = 0.93 * first + np.sqrt(1 - 0.93**2) * aside
+    for leaf_vectors in (10_000, 1000, 100):
+        forest = ProjectionForest(vectors, len(vectors), trees=10, leaf_vectors=leaf_vectors)
+        leaves, others = forest.leaves_of(vectors), forest.leaves_of(partners)
+        assert np.mean([bool(set(a) & set(b)) for a, b in zip(leaves, others)]) >= 0.95
+        assert np.mean([len(found) for found in leaves]) <= 2 * 10
