@@ -26,7 +26,7 @@ from bridgeflow.llm.words import mix
 from bridgeflow.sources.tables import Scratch
 
 #: Text that a task counts at once, and text whose stripes are merged at once, in bytes.
-COUNTED_BYTES = 8 << 20
+COUNTED_BYTES = 4 << 20
 MERGED_BYTES = 8 << 20
 
 #: A-Z becomes a-z, the signs that end a piece become line breaks, a tab becomes a space.
