@@ -7,6 +7,7 @@ same columns; the last returns the places of their tokens in the sequences.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,21 +31,28 @@ def keep_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> Dat
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each class of similar ones.
 
-    Similar are those that share at least 80 % of their runs of five words.
-    Rows are told apart by a stored key of their own, so ids may repeat or be null.
+    Similar are those that share at least 80 % of their runs of five words. Rows are told
+    apart by their place in the files that ``docs`` is read from, so ids may repeat or be
+    null, and no second copy of the texts is needed; a table that isn't read from files is
+    stored first. Documents without a word stay.
     """
-    scratch = Scratch(spark, "similar")
-    rows = scratch.store(docs.withColumn("row_key", F.monotonically_increasing_id()), "rows")
-    classes = scratch.store(shingle_classes(rows, "row_key", words=5, percent=80), "classes")
-    copies = classes.where("row_key != component_id")
+    scratch, key = Scratch(spark, "similar"), "row_key"
+    while key in docs.columns:
+        key += "_"
+    place = F.concat_ws(":", "_metadata.file_path", "_metadata.row_index")
+    try:
+        rows = docs.withColumn(key, place)
+    except AnalysisException:
+        rows = scratch.store(docs, "rows").withColumn(key, place)
+    texts = rows.select(F.col(key).alias("row"), "doc_id", "text")
+    classes = scratch.store(shingle_classes(texts, "row", words=5, percent=80), "classes")
+    copies = classes.where("row != component_id")
     # Only classes of several rows have to be compared by id.
-    several = copies.select("row_key", "component_id").unionByName(
-        copies.select(F.col("component_id").alias("row_key"), "component_id").distinct()
-    )
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
-    first = rows.select("row_key", "doc_id").join(several, "row_key").groupBy("component_id").agg(F.min(order).alias("first"))
-    dropped = several.join(first, "component_id").where("row_key != first.row_key").select("row_key")
-    return rows.join(dropped, "row_key", "left_anti").select(docs.columns)
+    several = copies.select("row", "component_id").unionByName(copies.select(F.col("component_id").alias("row"), "component_id").distinct())
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    first = texts.select("row", "doc_id").join(several, "row").groupBy("component_id").agg(F.min(order).alias("first"))
+    dropped = several.join(first, "component_id").where("row != first.row").select(F.col("row").alias(key))
+    return rows.join(dropped, key, "left_anti").select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
