@@ -711,7 +711,7 @@ FROM _t GROUP BY key_name"""
 TOKEN_PRICE_GAPS = ALL_CTES + """,
 _days AS (
     SELECT source_chain, sending_asset_id, block_date, count(*) AS transfers FROM stg_transfers
-    WHERE sending_asset_id IS NOT NULL GROUP BY 1, 2, 3
+    WHERE source_chain IS NOT NULL AND sending_asset_id IS NOT NULL AND block_date IS NOT NULL GROUP BY 1, 2, 3
 ),
 _priced AS (SELECT DISTINCT chain, token_address, price_date FROM stg_token_prices),
 _per_token AS (SELECT chain, token_address, count(*) AS priced_days FROM _priced GROUP BY 1, 2)
