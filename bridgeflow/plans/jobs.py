@@ -18,6 +18,7 @@ from bridgeflow.config import job_workspace
 from bridgeflow.functions.dates import utc_midnight
 from bridgeflow.functions.payload import payload_field
 from bridgeflow.operators import cleansing, forecast, graph, marts, profiling, quality, sketches, staging
+from bridgeflow.operators.journeys import bridge_journeys as join_journeys
 from bridgeflow.operators.medians import approx_median_by_group
 from bridgeflow.operators.valuation import enrich_transfers
 from bridgeflow.plans import incremental
@@ -657,3 +658,11 @@ def token_value_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 def sender_retention_by_integrator(spark: SparkSession, source_dir: str) -> DataFrame:
     """Weekly retention of senders by the integrator that first brought them."""
     return marts.sender_retention_by_integrator(TransferModels(spark, source_dir).stg_transfers)
+
+
+def bridge_journeys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Onward transfers joined into journeys, so that money passing through several chains counts once."""
+    m = TransferModels(spark, source_dir)
+    order = ("ingested_at", "evt_block_number", "evt_block_date", "chain", "bridgeData", "evt_block_time", "evt_tx_from")
+    events = staging.stage_transfers(cleansing.latest_delivery(m.raw_transfers, order), m.native_tokens)
+    return join_journeys(Scratch(spark, "journeys").store(events, "events"), m.daily_close_prices(), m.chain_registry)

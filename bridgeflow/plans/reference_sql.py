@@ -1,80 +1,25 @@
 """DuckDB SQL that states what each job returns, for testing the Spark jobs.
 
-Each constant is a complete query over the landed tables, registered as views
-named like their files (``bridge_transfers``, ``price_responses``, ...). The
-shared CTEs restate staging and the fact in plain SQL; Spark's cast rules are
-spelled out where DuckDB's differ (text to boolean, JSON validity).
+Each constant is a complete query over tables registered as views:
+``reference_sql`` holds those over the landed tables alone, named like their
+files (``bridge_transfers``, ``price_responses``, ...), ``model_sql`` those that
+also read the stored models ``stg_transfers`` and ``fct``, the staged transfers
+and the enriched fact. The two models themselves are tested on rows computed by
+hand. Spark's rules are spelled out where DuckDB's differ (JSON validity).
 """
 
 from __future__ import annotations
 
 _ZERO = "0x0000000000000000000000000000000000000000"
 
-_BOOL = (
-    "CASE WHEN lower(trim({x})) IN ('t', 'true', 'y', 'yes', '1') THEN true "
-    "WHEN lower(trim({x})) IN ('f', 'false', 'n', 'no', '0') THEN false END"
-)
+_CHAINS = "('arbitrum', 'gnosis', 'mantle', 'megaeth', 'apechain', 'bob', 'sophon', 'kaia', 'stable')"
+_LABELS = "('Extreme Fear', 'Fear', 'Neutral', 'Greed', 'Extreme Greed')"
 
 
 def _json(key: str) -> str:
     return f"json_extract_string(_j, '$.{key}')"
 
 
-def _staged_transfers_cte(source: str = "bridge_transfers") -> str:
-    return f"""
-_payload AS (
-    SELECT *, CASE WHEN json_valid(bridgeData) AND json_type(bridgeData) = 'OBJECT' THEN bridgeData END AS _j
-    FROM {source}
-),
-_native AS (
-    SELECT NULLIF(chain_name, '') AS chain_name, NULLIF(wrapped_native_token_address, '') AS addr
-    FROM native_tokens
-    WHERE NULLIF(wrapped_native_token_address, '') IS NOT NULL
-),
-_unpacked AS (
-    SELECT
-        evt_tx_hash AS tx_hash,
-        evt_index AS log_index,
-        {_json('transactionId')} AS transfer_id,
-        evt_block_time AS block_time,
-        evt_block_date AS block_date,
-        evt_block_number AS block_number,
-        chain AS source_chain,
-        lower(contract_address) AS contract_address,
-        TRY_CAST({_json('destinationChainId')} AS INTEGER) AS destination_chain_id,
-        lower({_json('sendingAssetId')}) AS sending_asset_id_raw,
-        TRY_CAST({_json('minAmount')} AS DOUBLE) AS amount_raw,
-        {_json('bridge')} AS bridge_name,
-        {_json('integrator')} AS integrator,
-        {_json('referrer')} AS referrer,
-        lower({_json('receiver')}) AS receiver,
-        {_BOOL.format(x=_json('hasSourceSwaps'))} AS has_source_swaps,
-        {_BOOL.format(x=_json('hasDestinationCall'))} AS has_destination_call,
-        evt_tx_from AS tx_from,
-        evt_tx_to AS tx_to,
-        evt_tx_index AS tx_index,
-        ingested_at,
-        _j
-    FROM _payload
-),
-stg_transfers_wide AS (
-    SELECT
-        u.*,
-        coalesce(u.sending_asset_id_raw = '{_ZERO}', false) AS is_native_token,
-        CASE WHEN u.sending_asset_id_raw = '{_ZERO}' THEN coalesce(n.addr, u.sending_asset_id_raw)
-             ELSE u.sending_asset_id_raw END AS sending_asset_id
-    FROM _unpacked u LEFT JOIN _native n ON u.source_chain = n.chain_name
-),
-stg_transfers AS (
-    SELECT tx_hash, log_index, transfer_id, block_time, block_date, block_number, source_chain, contract_address,
-           destination_chain_id, sending_asset_id, sending_asset_id_raw, is_native_token, amount_raw, bridge_name,
-           integrator, referrer, receiver, has_source_swaps, has_destination_call, tx_from, tx_to, tx_index
-    FROM stg_transfers_wide
-)"""
-
-
-STAGED_TRANSFERS_CTE = _staged_transfers_cte()
-
 PRICES_CTE = """
 _price_items AS (
     SELECT chain, token_address, raw_address,
@@ -148,25 +93,7 @@ stg_fear_greed AS (
     FROM raw_fear_greed WHERE value IS NOT NULL
 )"""
 
-FACT_CTE = """
-fct AS (
-    SELECT t.tx_hash, t.log_index, t.transfer_id, t.block_time, t.block_date, t.block_number, t.source_chain,
-           t.destination_chain_id, t.contract_address, t.bridge_name, t.integrator, t.referrer, t.has_source_swaps,
-           t.has_destination_call, t.sending_asset_id, t.sending_asset_id_raw, t.is_native_token, t.receiver,
-           t.amount_raw, p.price_usd, p.decimals,
-           t.amount_raw / pow(10, p.decimals) AS amount_adjusted,
-           t.amount_raw / pow(10, p.decimals) * p.price_usd AS volume_usd,
-           t.amount_raw / pow(10, p.decimals) * p.price_usd * e.usd_to_eur AS volume_eur,
-           e.usd_to_eur, e.rate_date AS eur_rate_date, f.fear_greed_score, f.fear_greed_label,
-           t.tx_from, t.tx_to, t.tx_index
-    FROM stg_transfers t
-    LEFT JOIN stg_token_prices p
-        ON t.source_chain = p.chain AND t.sending_asset_id = p.token_address AND t.block_date = p.price_date
-    LEFT JOIN stg_eur_rates e ON t.block_date = e.rate_date
-    LEFT JOIN stg_fear_greed f ON t.block_date = f.fear_greed_date
-)"""
-
-ALL_CTES = "WITH " + ",".join([STAGED_TRANSFERS_CTE, PRICES_CTE, FX_CTE, SENTIMENT_CTE, FACT_CTE])
+ALL_CTES = "WITH " + ",".join([PRICES_CTE, FX_CTE, SENTIMENT_CTE])
 
 LOAD_RAW_TRANSFERS = """
 SELECT evt_tx_hash, evt_index, chain, contract_address, evt_block_date, evt_block_time, evt_block_number,
@@ -183,14 +110,12 @@ SELECT NULLIF(token_address, '') AS token_address, NULLIF(symbol, '') AS symbol,
        NULLIF(notes, '') AS notes
 FROM token_decimals"""
 
-STAGE_TRANSFERS = ALL_CTES + "\nSELECT * FROM stg_transfers"
 STAGE_TOKEN_PRICES = ALL_CTES + "\nSELECT * FROM stg_token_prices"
 STAGE_EUR_RATES = ALL_CTES + "\nSELECT * FROM stg_eur_rates"
 STAGE_FEAR_GREED = ALL_CTES + "\nSELECT * FROM stg_fear_greed"
 INGEST_TOKEN_PRICES = ALL_CTES + "\nSELECT * FROM raw_token_prices"
 INGEST_EUR_RATES = ALL_CTES + "\nSELECT * FROM raw_eur_rates"
 INGEST_FEAR_GREED = ALL_CTES + "\nSELECT * FROM raw_fear_greed"
-BUILD_TRANSFER_FACT = ALL_CTES + "\nSELECT * FROM fct"
 
 DAILY_VOLUME_BY_CHAIN = ALL_CTES + """
 SELECT source_chain, block_date, sum(volume_usd) AS total_volume_usd, sum(volume_eur) AS total_volume_eur,
@@ -200,7 +125,7 @@ SELECT source_chain, block_date, sum(volume_usd) AS total_volume_usd, sum(volume
        count(CASE WHEN NOT is_native_token THEN 1 END) AS erc20_transfers,
        max(fear_greed_score) AS fear_greed_score, max(fear_greed_label) AS fear_greed_label
 FROM fct GROUP BY source_chain, block_date
-ORDER BY block_date NULLS FIRST, total_volume_usd DESC NULLS LAST"""
+ORDER BY block_date NULLS LAST, total_volume_usd DESC NULLS LAST"""
 
 DAILY_VOLUME_BY_BRIDGE = ALL_CTES + """
 SELECT bridge_name, block_date, sum(volume_usd) AS total_volume_usd, sum(volume_eur) AS total_volume_eur,
@@ -208,7 +133,7 @@ SELECT bridge_name, block_date, sum(volume_usd) AS total_volume_usd, sum(volume_
        avg(volume_usd) AS avg_volume_usd, median(volume_usd) AS median_volume_usd,
        max(fear_greed_score) AS fear_greed_score, max(fear_greed_label) AS fear_greed_label
 FROM fct GROUP BY bridge_name, block_date
-ORDER BY block_date NULLS FIRST, total_volume_usd DESC NULLS LAST"""
+ORDER BY block_date NULLS LAST, total_volume_usd DESC NULLS LAST"""
 
 DAILY_VOLUME_BY_INTEGRATOR = ALL_CTES + """
 SELECT integrator, block_date, sum(volume_usd) AS total_volume_usd, sum(volume_eur) AS total_volume_eur,
@@ -216,7 +141,7 @@ SELECT integrator, block_date, sum(volume_usd) AS total_volume_usd, sum(volume_e
        count(DISTINCT bridge_name) AS bridges_used, avg(volume_usd) AS avg_volume_usd,
        max(fear_greed_score) AS fear_greed_score, max(fear_greed_label) AS fear_greed_label
 FROM fct GROUP BY integrator, block_date
-ORDER BY block_date NULLS FIRST, total_volume_usd DESC NULLS LAST"""
+ORDER BY block_date NULLS LAST, total_volume_usd DESC NULLS LAST"""
 
 DAILY_VOLUME_BY_TOKEN = ALL_CTES + """
 SELECT source_chain, sending_asset_id, block_date, count(*) AS transfer_count,
@@ -354,8 +279,11 @@ WHERE pl.platform_id IS NOT NULL AND (CASE WHEN p.raw_address = '{_ZERO}' THEN n
 
 PRICE_SKIP_REPORT = ALL_CTES + f""",
 _pairs AS (
-    SELECT DISTINCT chain, lower({_json('sendingAssetId')}) AS raw_address FROM _payload
-    WHERE lower({_json('sendingAssetId')}) IS NOT NULL
+    SELECT DISTINCT chain, lower({_json('sendingAssetId')}) AS raw_address
+    FROM ({_RAW_PAYLOAD} SELECT * FROM _r) WHERE {_json('sendingAssetId')} IS NOT NULL
+),
+_wrapped AS (
+    SELECT chain_name, wrapped_native_token_address AS addr FROM native_tokens WHERE wrapped_native_token_address <> ''
 ),
 _plat AS (SELECT chain_name, min(price_platform) AS platform_id FROM chain_registry
           WHERE price_platform IS NOT NULL GROUP BY 1),
@@ -365,7 +293,7 @@ _c AS (
            CASE WHEN p.raw_address = '{_ZERO}' THEN n.addr ELSE p.raw_address END AS resolved,
            a.raw_address IS NOT NULL AS answered
     FROM _pairs p LEFT JOIN _plat pl ON p.chain = pl.chain_name
-    LEFT JOIN _native n ON p.chain = n.chain_name
+    LEFT JOIN _wrapped n ON p.chain = n.chain_name
     LEFT JOIN _answered a ON p.chain = a.chain AND p.raw_address = a.raw_address
 )
 SELECT chain, raw_address,
@@ -488,26 +416,17 @@ WHERE ingested_at >= TIMESTAMPTZ '2026-02-20 00:00:00+00' AND evt_block_date IS
   AND evt_block_date < DATE '2026-02-20'
 GROUP BY 1"""
 
-QUARANTINE_INVALID_TRANSFERS = ALL_CTES + """
-SELECT tx_hash AS evt_tx_hash, log_index AS evt_index, ingested_at,
-       CASE WHEN _j IS NULL THEN 'payload unparsable'
-            WHEN block_date IS NULL THEN 'block_date missing'
-            WHEN source_chain IS NULL THEN 'source_chain missing'
-            WHEN source_chain NOT IN ('arbitrum', 'gnosis', 'mantle', 'megaeth', 'apechain', 'bob', 'sophon', 'kaia',
-                                      'stable') THEN 'source_chain not accepted'
-            WHEN sending_asset_id IS NULL THEN 'sending_asset_id missing'
-            WHEN bridge_name IS NULL THEN 'bridge_name missing' END AS reason
-FROM stg_transfers_wide
-WHERE _j IS NULL OR block_date IS NULL OR source_chain IS NULL
-   OR source_chain NOT IN ('arbitrum', 'gnosis', 'mantle', 'megaeth', 'apechain', 'bob', 'sophon', 'kaia', 'stable')
-   OR sending_asset_id IS NULL OR bridge_name IS NULL"""
-
-UPSERT_STAGED_TRANSFERS = f"""
-WITH _latest AS ({_LATEST_DELIVERY}
-),{_staged_transfers_cte("_latest")}
-SELECT tx_hash, log_index, block_date, block_number, source_chain, sending_asset_id, amount_raw, bridge_name,
-       integrator, ingested_at
-FROM stg_transfers_wide"""
+QUARANTINE_INVALID_TRANSFERS = _RAW_PAYLOAD + f"""
+SELECT * FROM (
+    SELECT evt_tx_hash, evt_index, ingested_at,
+           CASE WHEN _j IS NULL THEN 'payload unparsable'
+                WHEN evt_block_date IS NULL THEN 'block_date missing'
+                WHEN chain IS NULL THEN 'source_chain missing'
+                WHEN chain NOT IN {_CHAINS} THEN 'source_chain not accepted'
+                WHEN {_json('sendingAssetId')} IS NULL THEN 'sending_asset_id missing'
+                WHEN {_json('bridge')} IS NULL THEN 'bridge_name missing' END AS reason
+    FROM _r
+) WHERE reason IS NOT NULL"""
 
 RESUME_RAW_LOAD = """
 SELECT evt_tx_hash, evt_index, chain, evt_block_date, evt_block_time, evt_block_number, bridgeData, ingested_at
@@ -554,8 +473,6 @@ SELECT column_name, rows, nulls, CASE WHEN rows > 0 THEN nulls / rows END AS nul
 )
 
 
-
-
 def _marts_cte() -> str:
     return ALL_CTES + """,
 agg_daily_volume_by_chain AS (
@@ -569,9 +486,6 @@ agg_daily_volume_by_integrator AS (
 )"""
 
 
-_CHAINS = "('arbitrum', 'gnosis', 'mantle', 'megaeth', 'apechain', 'bob', 'sophon', 'kaia', 'stable')"
-_LABELS = "('Extreme Fear', 'Fear', 'Neutral', 'Greed', 'Extreme Greed')"
-
 # The declared checks as (model, column, check); accepted values and the one
 # warn-level rule are spelled out in the SQL below.
 _NOT_NULL_CHECKS = (
@@ -724,44 +638,6 @@ WHERE NOT EXISTS (
 )"""
 
 
-BUILD_TRANSFER_FACT_ADVERTISED = ALL_CTES + """,
-_close AS (
-    SELECT chain, lower(token_address) AS token_address, price_date,
-           arg_max(price_usd, (observed_at, price_usd)) AS price_usd,
-           CAST(coalesce(max(d.decimals), 18) AS INTEGER) AS decimals
-    FROM raw_token_prices p LEFT JOIN _decimals d ON lower(p.token_address) = d.addr
-    WHERE price_usd IS NOT NULL AND price_usd > 0
-    GROUP BY 1, 2, 3
-),
-_per_day AS (
-    SELECT rate_date, max(usd_to_eur) AS usd_to_eur FROM stg_eur_rates WHERE rate_date IS NOT NULL GROUP BY 1
-),
-_bounds AS (
-    SELECT least(min(evt_block_date), (SELECT min(rate_date) FROM _per_day)) AS lo, max(evt_block_date) AS hi
-    FROM bridge_transfers
-),
-_cal AS (SELECT CAST(d AS DATE) AS day FROM _bounds, range(CAST(lo AS TIMESTAMP), CAST(hi AS TIMESTAMP) + INTERVAL 1 DAY,
-         INTERVAL 1 DAY) t(d)),
-_filled AS (
-    SELECT c.day, r.usd_to_eur, r.rate_date AS observed_date
-    FROM _cal c
-    LEFT JOIN _per_day r ON r.rate_date = (SELECT max(rate_date) FROM _per_day q WHERE q.rate_date <= c.day)
-)
-SELECT t.tx_hash, t.log_index, t.transfer_id, t.block_time, t.block_date, t.block_number, t.source_chain,
-       t.destination_chain_id, t.contract_address, t.bridge_name, t.integrator, t.referrer, t.has_source_swaps,
-       t.has_destination_call, t.sending_asset_id, t.sending_asset_id_raw, t.is_native_token, t.receiver,
-       t.amount_raw, p.price_usd, p.decimals,
-       t.amount_raw / pow(10, p.decimals) AS amount_adjusted,
-       t.amount_raw / pow(10, p.decimals) * p.price_usd AS volume_usd,
-       t.amount_raw / pow(10, p.decimals) * p.price_usd * e.usd_to_eur AS volume_eur,
-       e.usd_to_eur, e.observed_date AS eur_rate_date, f.fear_greed_score, f.fear_greed_label,
-       t.tx_from, t.tx_to, t.tx_index
-FROM stg_transfers t
-LEFT JOIN _close p ON t.source_chain = p.chain AND t.sending_asset_id = p.token_address AND t.block_date = p.price_date
-LEFT JOIN _filled e ON t.block_date = e.day
-LEFT JOIN stg_fear_greed f ON t.block_date = f.fear_greed_date"""
-
-
 ADDRESS_CLUSTERS = """
 WITH RECURSIVE""" + ALL_CTES[len("WITH"):] + """,
 _pairs AS (
@@ -792,7 +668,7 @@ GROUP BY 1, 2"""
 
 
 def reference_sql() -> dict[str, str]:
-    """SQL per job name, for the jobs whose result SQL can state."""
+    """SQL per job name, for the jobs whose result SQL can state over the landed tables."""
     queries = {
         "load_raw_transfers": LOAD_RAW_TRANSFERS,
         "load_native_tokens": LOAD_NATIVE_TOKENS,
@@ -802,14 +678,9 @@ def reference_sql() -> dict[str, str]:
         "price_skip_report": PRICE_SKIP_REPORT,
         "ingest_eur_rates": INGEST_EUR_RATES,
         "ingest_fear_greed": INGEST_FEAR_GREED,
-        "stage_transfers": STAGE_TRANSFERS,
         "stage_token_prices": STAGE_TOKEN_PRICES,
         "stage_eur_rates": STAGE_EUR_RATES,
         "stage_fear_greed": STAGE_FEAR_GREED,
-        "build_transfer_fact": BUILD_TRANSFER_FACT,
-        "daily_volume_by_chain": DAILY_VOLUME_BY_CHAIN,
-        "daily_volume_by_bridge": DAILY_VOLUME_BY_BRIDGE,
-        "daily_volume_by_integrator": DAILY_VOLUME_BY_INTEGRATOR,
         "transfers_by_chain": TRANSFERS_BY_CHAIN,
         "source_date_spans": SOURCE_DATE_SPANS,
         "transfers_by_token": TRANSFERS_BY_TOKEN,
@@ -821,8 +692,29 @@ def reference_sql() -> dict[str, str]:
         "sentiment_label_days": SENTIMENT_LABEL_DAYS,
         "dedupe_raw_transfers": DEDUPE_RAW_TRANSFERS,
         "quarantine_invalid_transfers": QUARANTINE_INVALID_TRANSFERS,
-        "fact_key_duplicates": FACT_KEY_DUPLICATES,
         "price_grain_violations": PRICE_GRAIN_VIOLATIONS,
+        "fx_gap_days": FX_GAP_DAYS,
+        "late_arrival_dates": LATE_ARRIVAL_DATES,
+        "resume_raw_load": RESUME_RAW_LOAD,
+        "fx_forward_fill": FX_FORWARD_FILL,
+        "daily_close_prices": DAILY_CLOSE_PRICES,
+        "stream_dedupe_transfers": STREAM_DEDUPE_TRANSFERS,
+        "stream_price_daily_close": STREAM_PRICE_DAILY_CLOSE,
+        "run_ingestion": RUN_INGESTION,
+        "raw_table_row_counts": RAW_TABLE_ROW_COUNTS,
+        "source_freshness": SOURCE_FRESHNESS,
+        "infer_payload_schema": INFER_PAYLOAD_SCHEMA,
+    }
+    return {k: v.strip() for k, v in queries.items()}
+
+
+def model_sql() -> dict[str, str]:
+    """SQL per job name over the landed tables and the stored models ``stg_transfers`` and ``fct``."""
+    queries = {
+        "daily_volume_by_chain": DAILY_VOLUME_BY_CHAIN,
+        "daily_volume_by_bridge": DAILY_VOLUME_BY_BRIDGE,
+        "daily_volume_by_integrator": DAILY_VOLUME_BY_INTEGRATOR,
+        "fact_key_duplicates": FACT_KEY_DUPLICATES,
         "negative_amount_check": NEGATIVE_AMOUNT_CHECK,
         "orphan_chain_check": ORPHAN_CHAIN_CHECK,
         "fact_null_profile": FACT_NULL_PROFILE,
@@ -830,13 +722,7 @@ def reference_sql() -> dict[str, str]:
         "cross_chain_flows": CROSS_CHAIN_FLOWS,
         "token_dimension": TOKEN_DIMENSION,
         "daily_volume_by_token": DAILY_VOLUME_BY_TOKEN,
-        "fx_gap_days": FX_GAP_DAYS,
         "refresh_fact_dates": REFRESH_FACT_DATES,
-        "late_arrival_dates": LATE_ARRIVAL_DATES,
-        "upsert_staged_transfers": UPSERT_STAGED_TRANSFERS,
-        "resume_raw_load": RESUME_RAW_LOAD,
-        "fx_forward_fill": FX_FORWARD_FILL,
-        "daily_close_prices": DAILY_CLOSE_PRICES,
         "attach_chain_ids": ATTACH_CHAIN_IDS,
         "unpriced_share_by_day": UNPRICED_SHARE_BY_DAY,
         "chain_market_share": CHAIN_MARKET_SHARE,
@@ -845,20 +731,13 @@ def reference_sql() -> dict[str, str]:
         "volume_by_sentiment_label": VOLUME_BY_SENTIMENT_LABEL,
         "volume_sentiment_correlation": VOLUME_SENTIMENT_CORRELATION,
         "volume_sentiment_regression": VOLUME_SENTIMENT_REGRESSION,
-        "stream_dedupe_transfers": STREAM_DEDUPE_TRANSFERS,
         "stream_transfer_fact": STREAM_TRANSFER_FACT,
         "stream_daily_volume_by_chain": STREAM_DAILY_VOLUME_BY_CHAIN,
-        "stream_price_daily_close": STREAM_PRICE_DAILY_CLOSE,
         "quality_report": QUALITY_REPORT,
         "build_all_marts": BUILD_ALL_MARTS,
-        "run_ingestion": RUN_INGESTION,
-        "raw_table_row_counts": RAW_TABLE_ROW_COUNTS,
         "reconcile_marts": RECONCILE_MARTS,
-        "source_freshness": SOURCE_FRESHNESS,
         "stream_quality_counts": STREAM_QUALITY_COUNTS,
-        "infer_payload_schema": INFER_PAYLOAD_SCHEMA,
         "token_price_gaps": TOKEN_PRICE_GAPS,
-        "build_transfer_fact_advertised": BUILD_TRANSFER_FACT_ADVERTISED,
         "address_clusters": ADDRESS_CLUSTERS,
         "sender_activity_by_day": SENDER_ACTIVITY_BY_DAY,
     }

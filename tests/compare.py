@@ -19,11 +19,14 @@ SOURCE_TABLES = (
 )
 
 
-def duckdb_rows(source_dir: str, sql: str):
+def duckdb_rows(source_dir: str, sql: str, models: dict[str, str] | None = None):
+    """Columns and rows of a query over the landed tables and stored ``models`` (folder of each by name)."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in SOURCE_TABLES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{source_dir}/{name}.parquet')")
+    for name, folder in (models or {}).items():
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/*.parquet')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()
