@@ -69,17 +69,22 @@ def shingle_classes(
     open_texts = texts.join(open_sets, "id", "left_semi")
     whole = open_texts.mapInArrow(_shingled(words), set_columns).dropDuplicates(["key"]).drop("id")
     whole = scratch.store(whole, "whole")
+    # From here on only the keys of the texts' sets are needed. Each table goes after its last reader.
+    rows = scratch.store(sets.drop("shingles"), "rows")
+    scratch.drop("sets")
     member = whole.join(_families(whole, percent, scratch), "key")
     blocks = block_pairs(member, ["family"], "key", F.col("n"), BLOCK_SHINGLES)
     links = blocks.groupBy("family", "left", "right").applyInPandas(_search(percent), "src long, dst long")
     roots = connected_components(links)
+    scratch.drop("whole")
+    scratch.drop("first_shared")
 
     joined = classes.join(roots, classes["key"] == roots["node"], "left").select(
         "key", "first_id", F.coalesce("label", "key").alias("root")
     )
     smallest = joined.groupBy("root").agg(F.min("first_id").alias("component_id"))
     labelled = joined.join(smallest, "root").select(F.col("key").alias("set_key"), "component_id")
-    return sets.join(labelled, (sets["key"] == labelled["set_key"]) & (sets["n"] > 0), "left").select(
+    return rows.join(labelled, (rows["key"] == labelled["set_key"]) & (rows["n"] > 0), "left").select(
         F.col("id").alias(id_column),
         F.col("n").alias("n_shingles"),
         F.coalesce("component_id", "id").alias("component_id"),
