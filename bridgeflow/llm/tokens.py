@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Words whose ids a process remembers (it forgets all when there are more), and the longest of them.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 250_000
 REMEMBERED_BYTES = 64
 
 #: What a byte can be: ASCII letter, other ASCII, first byte of a character that is no white
