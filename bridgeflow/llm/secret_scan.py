@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -82,52 +83,94 @@ def secret_spans(text: Column, random_odds: list[float], least_odds: float = 1.2
     natural logarithm of the ratio, per pair of neighbouring characters. Null and empty texts have no secrets.
     """
     text = F.coalesce(text, F.lit(""))
-    known = F.concat(
-        F.filter(_matches(text, "assign"), lambda s: F.length(F.regexp_extract(s["value"], PATTERNS["assign"], 1)) >= ASSIGNED_CHARS),
+    long_enough = lambda s: F.length(F.regexp_extract(s["value"], PATTERNS["assign"], 1)) >= ASSIGNED_CHARS
+    odds = F.from_json(F.lit(json.dumps(random_odds)), "array<double>")
+    spans = F.concat(
+        F.filter(_matches(text, "assign"), long_enough),
         _matches(text, "access"),
         _matches(text, "hex"),
+        F.filter(_matches(text, "random"), lambda s: _log_odds(s["value"], odds) >= least_odds),
     )
-    odds = F.from_json(F.lit(json.dumps(random_odds)), "array<double>")
-    random = F.filter(_matches(text, "random"), lambda s: _log_odds(s["value"], odds) >= least_odds)
-    random = F.filter(random, lambda s: ~F.exists(known, lambda k: (k["start"] <= s["start"]) & (s["end"] <= k["end"])))
-    return F.transform(
-        F.array_sort(F.concat(known, random)),
-        lambda s: F.struct(s["start"].alias("start"), s["rank"].alias("rank"), s["kind"].alias("kind"), s["end"].alias("end")),
-    )
+    # In this order all spans that can hold a random string whole come before it.
+    is_random = lambda s: s["kind"] == "random"
+    known_end = lambda at, s: F.when(is_random(s), at).otherwise(F.greatest(at, s["end"]))
+    placed = lambda s: F.struct(s["start"].alias("start"), s["rank"].alias("rank"), s["kind"].alias("kind"), s["end"].alias("end"))
+    row = "struct<start:int,rank:int,kind:string,end:int>"
+    return _sweep(F.sort_array(spans), row, known_end, lambda at, s: F.when(~is_random(s) | (s["end"] > at), placed(s)))
 
 
 def redact(text: Column, spans: Column, marker: str = "[SECRET]") -> Column:
     """The text with each secret, or run of overlapping ones, replaced by ``marker``."""
-    start = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
+    end = F.length(text)
+    ends = F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end")))
+    ends = F.concat(ends, F.array(F.struct(end.alias("start"), end.alias("end"))))
+    between = lambda at, s: F.when(s["start"] >= at, F.struct(at.alias("first"), s["start"].alias("last")))
+    kept = _sweep(ends, "struct<first:int,last:int>", lambda at, s: F.greatest(at, s["end"]), between)
 
-    def step(done: Column, span: Column) -> Column:
-        between = F.substring(text, done["at"] + 1, span["start"] - done["at"])
-        out = F.when(span["start"] >= done["at"], F.concat(done["out"], between, F.lit(marker))).otherwise(done["out"])
-        return F.struct(out.alias("out"), F.greatest(done["at"], span["end"]).alias("at"))
+    def joined(run: Column) -> Column:
+        """The kept parts of a run, cut from its own piece of the text: finding a place takes time from the start on."""
+        first = run[0]["first"]
+        piece = F.substring(text, first + 1, F.element_at(run, -1)["last"] - first)
+        cut = lambda piece: F.transform(run, lambda k: F.substring(piece, k["first"] - first + 1, k["last"] - k["first"]))
+        return F.array_join(_let(piece, cut), marker)
 
-    end = lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, end)).otherwise(text)
+    return F.when(F.size(spans) > 0, F.array_join(_let(kept, lambda k: F.transform(_runs(k), joined)), marker)).otherwise(text)
 
 
 def _matches(text: Column, kind: str) -> Column:
     """Leftmost matches that don't overlap, as (start, rank, kind, end, value)."""
-    pattern, rank = F.lit(PATTERNS[kind]), list(PATTERNS).index(kind)
-    found = F.regexp_extract_all(text, pattern, F.lit(0))
+    # What lies between the matches gives their places.
+    found, gaps = F.regexp_extract_all(text, F.lit(PATTERNS[kind]), F.lit(0)), F.split(text, PATTERNS[kind], -1)
+    parts = _let(found, lambda f: F.when(F.size(f) > 0, F.arrays_zip(F.slice(gaps, F.lit(1), F.size(f)).alias("gap"), f.alias("value"))))
+
+    def span(at: Column, part: Column) -> Column:
+        start = at + F.length(part["gap"])
+        return F.struct(
+            start.alias("start"),
+            F.lit(list(PATTERNS).index(kind)).alias("rank"),
+            F.lit(kind).alias("kind"),
+            (start + F.length(part["value"])).alias("end"),
+            part["value"].alias("value"),
+        )
+
     row = "struct<start:int,rank:int,kind:string,end:int,value:string>"
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{row}>").alias("spans"))
+    return _sweep(parts, row, lambda at, part: at + F.length(part["gap"]) + F.length(part["value"]), span)
 
-    def step(done: Column, part: Column) -> Column:
-        first = done["at"] + F.length(part["gap"])
-        last = first + F.length(part["value"])
-        span = F.struct(
-            first.alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), last.alias("end"), part["value"].alias("value")
-        )
-        return F.struct(last.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
 
-    # What lies between the matches gives their places.
-    gaps = F.slice(F.split(text, PATTERNS[kind], -1), F.lit(1), F.size(found))
-    parts = F.arrays_zip(gaps.alias("gap"), found.alias("value"))
-    return F.when(F.size(found) > 0, F.aggregate(parts, start, step, lambda done: done["spans"])).otherwise(start["spans"])
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _runs(items: Column) -> Column:
+    """A filled array cut into about as many runs as each of them is long."""
+    width = F.ceil(F.sqrt(F.size(items))).cast("int")
+    return F.transform(F.sequence(F.lit(1), F.size(items), width), lambda first: F.slice(items, first, width))
+
+
+def _sweep(items: Column, row: str, move: Callable[[Column, Column], Column], emit: Callable[[Column, Column], Column]) -> Column:
+    """What ``emit(at, item)`` gives for each item in order, without nulls, as an array of the type ``row``.
+
+    ``at`` is a place in the text: 0 for the first item, then what ``move(at, item)`` gave.
+    Adding to an array copies it, so each run of items fills one of its own.
+    A null or empty array gives an empty one.
+    """
+    none = F.array().cast(f"array<{row}>")
+
+    def step(done: Column, item: Column) -> Column:
+        out = F.concat(done["out"], F.array(emit(done["at"], item)).cast(f"array<{row}>"))
+        return F.struct(move(done["at"], item).alias("at"), out.alias("out"))
+
+    def run(done: Column, run_items: Column) -> Column:
+        start = F.struct(F.element_at(done, -1)["at"].alias("at"), none.alias("out"))
+        return F.concat(done, F.array(F.aggregate(run_items, start, step)))
+
+    def swept(items: Column) -> Column:
+        start = F.array(F.struct(F.lit(0).alias("at"), none.alias("out")))
+        rows = F.flatten(F.transform(F.aggregate(_runs(items), start, run), lambda done: done["out"]))
+        return F.when(F.size(items) > 0, F.filter(rows, lambda r: r.isNotNull())).otherwise(none)
+
+    return _let(items, swept)
 
 
 def _codes(value: Column) -> Column:
