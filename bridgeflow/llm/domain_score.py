@@ -1,10 +1,14 @@
 """Cross-entropy difference: how much more a document resembles chosen texts than the whole corpus.
 
-Two character models predict each symbol from the three before it, one learned
-from the target documents, one from all. They share one vocabulary of 32
-symbols, so their tables have a fixed size whatever the corpus. A document's
-score is the mean difference of the losses per symbol; the lower it is, the
-closer the document is to the target.
+Two models predict each word from the one before it, one learned from the
+target documents, one from all. They share the vocabulary of the corpus. A
+document's score is the mean difference of the losses per word; the lower it is,
+the closer the document is to the target.
+
+Pairs of words are counted and given their losses in a stored table that grows
+with the corpus. The pairs that make up a fixed part of all its words are few at
+any size, and every task holds them. Each document's other pairs are joined with
+the table, where none of them can be a hot key.
 """
 
 from __future__ import annotations
@@ -13,111 +17,130 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bridgeflow.llm.words import text_groups
+from bridgeflow.llm.words import combine, text_groups, word_hashes
+from bridgeflow.sources.tables import Scratch
 
-ORDER = 4
-SYMBOLS = 32
 #: Weight of the shorter context's prediction, in observations.
 SMOOTHING = 5.0
+#: A pair is frequent if at least one word in so many completes it, so there are never more frequent pairs than that.
+FREQUENT = 1 << 20
+#: Text whose pairs are counted at once in a task.
+COUNTED_BYTES = 1 << 22
 
 
-def _symbols() -> np.ndarray:
-    """Symbol of each byte: letters, then groups of other characters."""
-    codes = np.full(256, 28, np.int32)  # other signs
-    codes[:33] = 26  # white space
-    codes[[10, 13]] = 27
-    codes[48:58] = 29
-    codes[65:91] = codes[97:123] = np.arange(26)
-    codes[128:192], codes[192:] = 30, 31  # bytes of characters beyond ASCII
-    return codes
+def _pairs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For each word its predecessor (0 for a text's first), itself and the hash of both; and where the texts begin."""
+    words, bounds = word_hashes(texts)
+    before = np.concatenate((np.zeros(1, np.uint64), words))[: len(words)]
+    before[bounds[:-1][np.diff(bounds) > 0]] = 0
+    both = combine(np.stack((before, words), axis=1).reshape(-1), (0, 1), max(0, 2 * len(words) - 1))[::2]
+    return before.view(np.int64), words.view(np.int64), both.view(np.int64), bounds
 
 
-_CODES = _symbols()
-_START = b"\n" * (ORDER - 1)
+def pair_counts(texts: DataFrame) -> DataFrame:
+    """How often each pair of words occurs in the ``target`` texts and in all: (pair, before, word, target, whole)."""
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            chosen = np.array(batch.column("target").to_pylist(), bool)
+            for first, group in text_groups(batch.column("text").to_pylist(), COUNTED_BYTES):
+                before, word, both, bounds = _pairs(group)
+                pairs, at, place = np.unique(both, return_index=True, return_inverse=True)
+                marked = np.repeat(chosen[first : first + len(group)], np.diff(bounds))
+                columns = [pairs, before[at], word[at], np.bincount(place[marked], minlength=len(pairs)), np.bincount(place, minlength=len(pairs))]
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["pair", "before", "word", "target", "whole"])
 
-def _grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The number of each run of ``ORDER`` symbols that ends in a text, and where the texts begin."""
-    codes = _CODES[np.frombuffer(_START + _START.join(texts), np.uint8)]
-    n = len(codes) - ORDER + 1
-    grams = np.zeros(n, np.int32)
-    for k in range(ORDER):
-        grams = grams * SYMBOLS + codes[k : k + n]
-    lengths = np.array([len(t) for t in texts])
-    inside = np.ones(n, bool)  # not those that end in the start of the next text
-    ends = np.cumsum(lengths + ORDER - 1)[:-1]
-    for k in range(1, ORDER):
-        inside[ends - k] = False
-    return grams[inside], np.concatenate(([0], np.cumsum(lengths)))
+    counted = texts.select("text", "target").mapInArrow(count, "pair long, before long, word long, target long, whole long")
+    return counted.groupBy("pair", "before", "word").agg(F.sum("target").alias("target"), F.sum("whole").alias("whole"))
 
 
-def character_counts(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """How often each run of symbols occurs in the ``target`` texts and in all; ``texts`` has (text, target)."""
+def pair_losses(pairs: DataFrame) -> DataFrame:
+    """Negative log probability of each pair's second word after its first: (pair, whole, target_loss, corpus_loss).
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, SYMBOLS**ORDER), np.int64)
-        for batch in batches:
-            target = np.array(batch.column("target").to_pylist(), bool)
-            for first, group in text_groups(batch.column("text").to_pylist()):
-                grams, bounds = _grams(group)
-                np.add.at(counts[1], grams, 1)
-                chosen = np.repeat(target[first : first + len(group)], np.diff(bounds))
-                np.add.at(counts[0], grams[chosen], 1)
-        seen = np.flatnonzero(counts[1])
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(seen.astype(np.int32)), *(pa.array(c[seen]) for c in counts)], names=["gram", "target", "whole"]
-        )
-
-    counted = texts.select("text", "target").mapInArrow(count, "gram int, target long, whole long")
-    rows = counted.groupBy("gram").agg(F.sum("target").alias("target"), F.sum("whole").alias("whole")).toArrow()
-    both = np.zeros((2, SYMBOLS**ORDER))
-    for counts, name in zip(both, ("target", "whole")):
-        counts[rows.column("gram").to_numpy()] = rows.column(name).to_numpy()
-    return both[0], both[1]
-
-
-def losses(counts: np.ndarray) -> np.ndarray:
-    """Negative log probability of the last symbol of each run, smoothed by ever shorter contexts."""
-    counts = counts.reshape([SYMBOLS] * ORDER)
-    probable = np.full(SYMBOLS, 1 / SYMBOLS)
-    for length in range(1, ORDER + 1):
-        seen = counts.sum(axis=tuple(range(ORDER - length)))
-        probable = (seen + SMOOTHING * probable) / (seen.sum(axis=-1, keepdims=True) + SMOOTHING)
-    return -np.log(probable).reshape(-1).astype("f4")
-
-
-def domain_scores(documents: DataFrame, target_ids: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    Each model's prediction is smoothed by its word frequencies, and those by an
+    equal chance for each word of the vocabulary. The models are matched in size:
+    the corpus counts as if it were as long as the target.
+    """
+    sums = lambda name: (F.sum("target").alias(f"{name}_target"), F.sum("whole").alias(f"{name}_whole"))
+    words = pairs.groupBy("word").agg(*sums("word"))
+    contexts = pairs.groupBy("before").agg(*sums("before"))
+    size = words.agg(F.count(F.lit(1)).alias("words"), F.sum("word_target").alias("target"), F.sum("word_whole").alias("whole")).first()
+    target, whole, vocabulary = size["target"] or 0, size["whole"] or 0, max(size["words"], 1)
+
+    def loss(side: str, total: float, scale: float) -> Column:
+        alone = (F.col(f"word_{side}") * scale + SMOOTHING / vocabulary) / (total + SMOOTHING)
+        return -F.log((F.col(side) * scale + SMOOTHING * alone) / (F.col(f"before_{side}") * scale + SMOOTHING))
+
+    scale = max(target, 1) / max(whole, 1)
+    return (
+        pairs.join(words, "word")
+        .join(contexts, "before")
+        .select("pair", "whole", loss("target", target, 1.0).alias("target_loss"), loss("whole", whole * scale, scale).alias("corpus_loss"))
+    )
+
+
+def domain_scores(
+    documents: DataFrame, target_ids: DataFrame, id_column: str = "doc_id", text_column: str = "text", frequent: int = FREQUENT
+) -> DataFrame:
     """Score of every row of ``documents`` against those whose id is in ``target_ids``.
 
-    Columns: the id, ``n_symbols`` (bytes of the text), ``target_loss`` and
-    ``corpus_loss`` (natural logarithm per symbol) and ``score``, their difference.
-    Null and empty texts have no symbols and null losses. The two models are
-    matched in size: the corpus counts as if it were as long as the target.
-    Without any target text both models know nothing and scores are positive or 0.
+    Columns: the id, ``n_words``, ``target_loss`` and ``corpus_loss`` (natural
+    logarithm per word) and ``score``, their difference. Null texts and those
+    without words have null losses. Without any target text its model gives
+    each word the same chance. ``frequent`` bounds the pairs that every task holds; it doesn't change the scores.
     """
+    scratch = Scratch(documents.sparkSession, "domain_score")
     rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     chosen = target_ids.select(F.col(id_column).alias("target_id")).where("target_id IS NOT NULL").distinct()
-    # Ids of targets grow with the corpus: the join shuffles at every size, as it must at a large one.
-    marked = rows.join(chosen.hint("merge"), rows["id"] == chosen["target_id"], "left").select("text", F.col("target_id").isNotNull().alias("target"))
-    target, whole = character_counts(marked)
-    whole = whole * (max(target.sum(), 1) / max(whole.sum(), 1))
-    sent = documents.sparkSession.sparkContext.broadcast(np.stack((losses(target), losses(whole)), axis=1))
+    marked = rows.join(chosen, rows["id"] == chosen["target_id"], "left").select("text", F.col("target_id").isNotNull().alias("target"))
+    pairs = scratch.store(pair_counts(marked), "pairs")
+    losses = scratch.store(pair_losses(pairs), "losses")
+    scratch.drop("pairs")
+
+    total = losses.agg(F.sum("whole")).first()[0] or 0
+    is_frequent = F.col("whole") * F.lit(frequent) >= F.lit(total)
+    held = losses.where(is_frequent).orderBy("pair").toArrow()  # at most ``frequent`` rows
+    known = held.column("pair").to_numpy(), np.stack([held.column(c).to_numpy() for c in ("target_loss", "corpus_loss")], axis=1)
+    id_type = rows.schema["id"].dataType.simpleString()
+    columns = f"row long, id {id_type}, n_words long, target_sum double, corpus_sum double, others array<long>"
+    sent = documents.sparkSession.sparkContext.broadcast(known)
+    summed = scratch.store(rows.mapInArrow(_summed(sent), columns), "summed")
+
+    others = summed.select("row", F.explode("others").alias("pair")).join(losses.where(~is_frequent), "pair")
+    others = others.groupBy("row").agg(F.sum("target_loss").alias("other_target"), F.sum("corpus_loss").alias("other_corpus"))
+    mean = lambda side: F.when(F.col("n_words") > 0, (F.col(f"{side}_sum") + F.coalesce(f"other_{side}", F.lit(0.0))) / F.col("n_words"))
+    scored = summed.drop("others").join(others, "row", "left").select("id", "n_words", mean("target").alias("target_loss"), mean("corpus").alias("corpus_loss"))
+    return scored.select(F.col("id").alias(id_column), "n_words", "target_loss", "corpus_loss", (F.col("target_loss") - F.col("corpus_loss")).alias("score"))
+
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _summed(sent):
+    """Each text's losses over the frequent pairs, and its other pairs; ``row`` tells the rows apart once they are stored."""
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs, losses = sent.value
+        row = TaskContext.get().partitionId() << 40
         for batch in batches:
             for first, group in text_groups(batch.column("text").to_pylist()):
-                grams, bounds = _grams(group)
-                sums = np.concatenate((np.zeros((1, 2)), np.cumsum(sent.value[grams], axis=0, dtype="f8")))
-                size = np.diff(bounds)
-                mean = (sums[bounds[1:]] - sums[bounds[:-1]]) / np.maximum(size, 1)[:, None]
-                columns = [mean[:, 0], mean[:, 1], mean[:, 0] - mean[:, 1]]
+                _, _, both, bounds = _pairs(group)
+                at = np.minimum(np.searchsorted(pairs, both), max(len(pairs) - 1, 0))
+                found = pairs[at] == both if len(pairs) else np.zeros(len(both), bool)
+                text = np.repeat(np.arange(len(group)), np.diff(bounds))
+                sums = [np.bincount(text[found], losses[at[found], side], len(group)).astype("f8") for side in (0, 1)]
+                others = np.concatenate(([0], np.cumsum(~found)))[bounds].astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("id").slice(first, len(group)), pa.array(size), *(pa.array(c, mask=size == 0) for c in columns)],
-                    names=[id_column, "n_symbols", "target_loss", "corpus_loss", "score"],
+                    [
+                        pa.array(np.arange(row, row + len(group))),
+                        batch.column("id").slice(first, len(group)),
+                        pa.array(np.diff(bounds), pa.int64()),
+                        *map(pa.array, sums),
+                        pa.ListArray.from_arrays(others, both[~found]),
+                    ],
+                    names=["row", "id", "n_words", "target_sum", "corpus_sum", "others"],
                 )
+                row += len(group)
 
-    id_type = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(score, f"`{id_column}` {id_type}, n_symbols long, target_loss double, corpus_loss double, score double")
+    return summed

@@ -1,24 +1,52 @@
-"""Scores separate held-out texts like the target from others; counts match a plain count."""
+"""Scores separate held-out texts like the target from others, and equal those of plain counting."""
 
 from __future__ import annotations
 
+import math
 import random
 from collections import Counter
 
-import numpy as np
-from bridgeflow.llm.domain_score import _CODES, ORDER, SYMBOLS, character_counts, domain_scores
+import pytest
+from bridgeflow.llm.domain_score import SMOOTHING, domain_scores
 
 
-def test_counts_match_a_plain_count(spark):
-    texts = [("ab é\n", True), ("", False), (None, True), ("x", False), ("Ab 12, ab", True)]
-    target, whole = character_counts(spark.createDataFrame(texts, "text string, target boolean").repartition(2))
-    for counts, chosen in ((target, [t for t, mark in texts if mark]), (whole, [t for t, _ in texts])):
-        expected = Counter()
-        for text in chosen:
-            codes = [27] * (ORDER - 1) + [int(_CODES[b]) for b in (text or "").encode()]
-            for i in range(len(codes) - ORDER + 1):
-                expected[sum(c * SYMBOLS ** (ORDER - 1 - k) for k, c in enumerate(codes[i : i + ORDER]))] += 1
-        assert {int(i): int(counts[i]) for i in np.flatnonzero(counts)} == expected
+def plain_scores(texts: list[str | None], targets: list[str | None]) -> list[tuple[float, float] | None]:
+    """Mean losses under both models, counted word by word."""
+    split = lambda text: (text or "").lower().split()
+    pairs = lambda text: list(zip([None, *split(text)], split(text)))
+    vocabulary = len({w for t in texts for w in split(t)})
+    models = []
+    for learned in (targets, texts):
+        both = Counter(p for t in learned for p in pairs(t))
+        scale = max(1, sum(len(split(t)) for t in targets)) / sum(both.values()) if learned is texts else 1
+        before, word = Counter(), Counter()
+        for (b, w), n in both.items():
+            before[b] += n * scale
+            word[w] += n * scale
+        models.append((both, before, word, scale))
+
+    def loss(model, b, w):
+        both, before, word, scale = model
+        alone = (word[w] + SMOOTHING / vocabulary) / (sum(word.values()) + SMOOTHING)
+        return -math.log((both[b, w] * scale + SMOOTHING * alone) / (before[b] + SMOOTHING))
+
+    return [tuple(sum(loss(m, *p) for p in pairs(t)) / len(pairs(t)) for m in models) if pairs(t) else None for t in texts]
+
+
+@pytest.mark.parametrize("frequent", [1, 30, 1 << 20])
+def test_scores_equal_plain_counting(spark, frequent):
+    rnd = random.Random(5)
+    texts = [" ".join(rnd.choices("Ab b cé d e f. g h".split(), range(1, 9), k=rnd.randint(1, 40))) for _ in range(40)]
+    texts += [None, "", " \n", "one", texts[0], "a b " * 20_000]
+    df = spark.createDataFrame([(i, t, i) for i, t in enumerate(texts)], "doc_id long, text string, row long").repartition(3)
+    got = {r.doc_id: r for r in domain_scores(df, df.where("doc_id < 9"), frequent=frequent).collect()}
+    assert len(got) == len(texts)
+    for i, expected in enumerate(plain_scores(texts, texts[:9])):
+        if expected is None:
+            assert (got[i].n_words, got[i].target_loss, got[i].score) == (0, None, None)
+        else:
+            assert (got[i].target_loss, got[i].corpus_loss) == pytest.approx(expected)
+            assert got[i].score == pytest.approx(expected[0] - expected[1])
 
 
 def test_target_like_texts_score_lower(spark):
@@ -31,5 +59,5 @@ def test_target_like_texts_score_lower(spark):
     assert len(got) == len(rows)
     held_out = [r for r in got if r.doc_id is not None and 150 <= r.doc_id < 900]
     assert max(r.score for r in held_out if r.doc_id % 2 == 0) < min(r.score for r in held_out if r.doc_id % 2)
-    assert {(r.doc_id, r.n_symbols, r.score) for r in got if r.doc_id and r.doc_id >= 900} == {(900, 0, None), (901, 0, None)}
+    assert {(r.doc_id, r.n_words, r.score) for r in got if r.doc_id and r.doc_id >= 900} == {(900, 0, None), (901, 0, None)}
     assert domain_scores(df.limit(0), df.limit(0)).collect() == []
