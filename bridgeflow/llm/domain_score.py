@@ -1,14 +1,16 @@
 """Cross-entropy difference: how much more a document resembles chosen texts than the whole corpus.
 
-Two models predict each word from the one before it, one learned from the
-target documents, one from all. They share the vocabulary of the corpus. A
-document's score is the mean difference of the losses per word; the lower it is,
-the closer the document is to the target.
-
-Pairs of words are counted and given their losses in a stored table that grows
-with the corpus. The pairs that make up a fixed part of all its words are few at
-any size, and every task holds them. Each document's other pairs are joined with
-the table, where none of them can be a hot key.
+Two models predict each word, one learned from the target documents, one from
+all. They share the vocabulary of the corpus. A document's score is the mean
+difference of the losses per word; the lower it is, the closer the document is
+to the target.
+
+The models are bigrams over word classes: each common word is a class, all
+others form one more. The class of a word is predicted from the class before it,
+and a word that isn't common from how often it occurs among such words. Pairs of
+classes are few at any size; the words' losses are a stored table that grows
+with the corpus. Its most frequent words, again few, are held by every task.
+Each document's other words are joined with the table, where none is a hot key.
 """
 
 from __future__ import annotations
@@ -17,127 +19,169 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bridgeflow.llm.words import combine, text_groups, word_hashes
+from bridgeflow.llm.words import text_groups, word_hashes
 from bridgeflow.sources.tables import Scratch
 
-#: Weight of the shorter context's prediction, in observations.
+#: Weight of the less specific prediction, in observations.
 SMOOTHING = 5.0
-#: A pair is frequent if at least one word in so many completes it, so there are never more frequent pairs than that.
+#: A word is common if it is at least one in so many, so there are never more common words than that.
+COMMON = 1 << 10
+#: The same for the other words whose losses every task holds.
 FREQUENT = 1 << 20
-#: Text whose pairs are counted at once in a task.
+#: Text whose words are counted at once in a task.
 COUNTED_BYTES = 1 << 22
 
 
-def _pairs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For each word its predecessor (0 for a text's first), itself and the hash of both; and where the texts begin."""
-    words, bounds = word_hashes(texts)
-    before = np.concatenate((np.zeros(1, np.uint64), words))[: len(words)]
-    before[bounds[:-1][np.diff(bounds) > 0]] = 0
-    both = combine(np.stack((before, words), axis=1).reshape(-1), (0, 1), max(0, 2 * len(words) - 1))[::2]
-    return before.view(np.int64), words.view(np.int64), both.view(np.int64), bounds
+def word_counts(texts: DataFrame) -> DataFrame:
+    """How often each word occurs in the ``target`` texts and in all: (word, target, whole), words as hashes."""
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for hashes, _, chosen in _counted(batches):
+            words, place = np.unique(hashes.view(np.int64), return_inverse=True)
+            columns = [words, np.bincount(place[chosen], minlength=len(words)), np.bincount(place, minlength=len(words))]
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["word", "target", "whole"])
 
-def pair_counts(texts: DataFrame) -> DataFrame:
-    """How often each pair of words occurs in the ``target`` texts and in all: (pair, before, word, target, whole)."""
+    counted = texts.select("text", "target").mapInArrow(count, "word long, target long, whole long")
+    return counted.groupBy("word").agg(F.sum("target").alias("target"), F.sum("whole").alias("whole"))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            chosen = np.array(batch.column("target").to_pylist(), bool)
-            for first, group in text_groups(batch.column("text").to_pylist(), COUNTED_BYTES):
-                before, word, both, bounds = _pairs(group)
-                pairs, at, place = np.unique(both, return_index=True, return_inverse=True)
-                marked = np.repeat(chosen[first : first + len(group)], np.diff(bounds))
-                columns = [pairs, before[at], word[at], np.bincount(place[marked], minlength=len(pairs)), np.bincount(place, minlength=len(pairs))]
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["pair", "before", "word", "target", "whole"])
 
-    counted = texts.select("text", "target").mapInArrow(count, "pair long, before long, word long, target long, whole long")
-    return counted.groupBy("pair", "before", "word").agg(F.sum("target").alias("target"), F.sum("whole").alias("whole"))
+def class_losses(texts: DataFrame, common: np.ndarray) -> np.ndarray:
+    """Negative log probability of each class after each, [before, class, model]; the last ``before`` is a text's start."""
+    size = len(common) + 1
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((2, (size + 1) * size), np.int64)
+        for hashes, bounds, chosen in _counted(batches):
+            pairs, _ = _class_pairs(hashes.view(np.int64), bounds, common)
+            counts += [np.bincount(p, minlength=counts.shape[1]) for p in (pairs[chosen], pairs)]
+        seen = np.flatnonzero(counts[1])
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (seen, *counts[:, seen])], names=["pair", "target", "whole"])
 
-def pair_losses(pairs: DataFrame) -> DataFrame:
-    """Negative log probability of each pair's second word after its first: (pair, whole, target_loss, corpus_loss).
+    counted = texts.select("text", "target").mapInArrow(count, "pair long, target long, whole long")
+    rows = counted.groupBy("pair").agg(F.sum("target").alias("target"), F.sum("whole").alias("whole")).toArrow()
+    counts = np.zeros((2, (size + 1) * size))
+    for side, name in enumerate(("target", "whole")):
+        counts[side, rows.column("pair").to_numpy()] = rows.column(name).to_numpy()
+    counts[1] *= _scale(*counts.sum(axis=1))
+    counts = counts.reshape(2, size + 1, size)
+    alone = (counts.sum(axis=1) + SMOOTHING / size) / (counts.sum(axis=(1, 2))[:, None] + SMOOTHING)
+    likely = (counts + SMOOTHING * alone[:, None]) / (counts.sum(axis=2, keepdims=True) + SMOOTHING)
+    return np.moveaxis(-np.log(likely), 0, 2).reshape(-1, 2)
 
-    Each model's prediction is smoothed by its word frequencies, and those by an
-    equal chance for each word of the vocabulary. The models are matched in size:
-    the corpus counts as if it were as long as the target.
-    """
-    sums = lambda name: (F.sum("target").alias(f"{name}_target"), F.sum("whole").alias(f"{name}_whole"))
-    words = pairs.groupBy("word").agg(*sums("word"))
-    contexts = pairs.groupBy("before").agg(*sums("before"))
-    size = words.agg(F.count(F.lit(1)).alias("words"), F.sum("word_target").alias("target"), F.sum("word_whole").alias("whole")).first()
-    target, whole, vocabulary = size["target"] or 0, size["whole"] or 0, max(size["words"], 1)
 
-    def loss(side: str, total: float, scale: float) -> Column:
-        alone = (F.col(f"word_{side}") * scale + SMOOTHING / vocabulary) / (total + SMOOTHING)
-        return -F.log((F.col(side) * scale + SMOOTHING * alone) / (F.col(f"before_{side}") * scale + SMOOTHING))
+def word_losses(words: DataFrame, scale: float) -> DataFrame:
+    """Negative log probability of each of the ``words`` among them: (word, whole, target_loss, corpus_loss)."""
+    sums = words.agg(F.count(F.lit(1)).alias("words"), F.sum("target").alias("target"), F.sum("whole").alias("whole")).first()
+
+    def loss(side: str, scale: float) -> Column:
+        return -F.log((F.col(side) * scale + SMOOTHING / max(sums["words"], 1)) / ((sums[side] or 0) * scale + SMOOTHING))
 
-    scale = max(target, 1) / max(whole, 1)
-    return (
-        pairs.join(words, "word")
-        .join(contexts, "before")
-        .select("pair", "whole", loss("target", target, 1.0).alias("target_loss"), loss("whole", whole * scale, scale).alias("corpus_loss"))
-    )
+    return words.select("word", "whole", loss("target", 1.0).alias("target_loss"), loss("whole", scale).alias("corpus_loss"))
 
 
 def domain_scores(
-    documents: DataFrame, target_ids: DataFrame, id_column: str = "doc_id", text_column: str = "text", frequent: int = FREQUENT
+    documents: DataFrame,
+    target_ids: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    common: int = COMMON,
+    frequent: int = FREQUENT,
 ) -> DataFrame:
     """Score of every row of ``documents`` against those whose id is in ``target_ids``.
 
     Columns: the id, ``n_words``, ``target_loss`` and ``corpus_loss`` (natural
     logarithm per word) and ``score``, their difference. Null texts and those
-    without words have null losses. Without any target text its model gives
-    each word the same chance. ``frequent`` bounds the pairs that every task holds; it doesn't change the scores.
+    without words have null losses. The models are matched in size: the corpus
+    counts as if it were as long as the target. Without any target text its model
+    gives each word of a class the same chance. ``common`` bounds the words that are classes of their own,
+    ``frequent`` the others that every task holds; the latter doesn't change the scores.
     """
     scratch = Scratch(documents.sparkSession, "domain_score")
     rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     chosen = target_ids.select(F.col(id_column).alias("target_id")).where("target_id IS NOT NULL").distinct()
     marked = rows.join(chosen, rows["id"] == chosen["target_id"], "left").select("text", F.col("target_id").isNotNull().alias("target"))
-    pairs = scratch.store(pair_counts(marked), "pairs")
-    losses = scratch.store(pair_losses(pairs), "losses")
-    scratch.drop("pairs")
-
-    total = losses.agg(F.sum("whole")).first()[0] or 0
-    is_frequent = F.col("whole") * F.lit(frequent) >= F.lit(total)
-    held = losses.where(is_frequent).orderBy("pair").toArrow()  # at most ``frequent`` rows
-    known = held.column("pair").to_numpy(), np.stack([held.column(c).to_numpy() for c in ("target_loss", "corpus_loss")], axis=1)
-    id_type = rows.schema["id"].dataType.simpleString()
-    columns = f"row long, id {id_type}, n_words long, target_sum double, corpus_sum double, others array<long>"
-    sent = documents.sparkSession.sparkContext.broadcast(known)
+    words = scratch.store(word_counts(marked), "words")
+    sums = words.agg(F.sum("target").alias("target"), F.sum("whole").alias("whole")).first()
+    target, whole = sums["target"] or 0, sums["whole"] or 0
+    one_in = lambda n: F.col("whole") * F.lit(n) >= F.lit(whole)
+    classes = words.where(one_in(common)).select("word").orderBy("word").toArrow().column("word").to_numpy()  # at most ``common`` rows
+
+    losses = scratch.store(word_losses(words.where(~one_in(common)), _scale(target, whole)), "losses")
+    scratch.drop("words")
+    held = losses.where(one_in(frequent)).orderBy("word").toArrow()  # at most ``frequent`` rows
+    known = np.stack([held.column(c).to_numpy() for c in ("target_loss", "corpus_loss")], axis=1)
+    sent = documents.sparkSession.sparkContext.broadcast((classes, class_losses(marked, classes), held.column("word").to_numpy(), known))
+    columns = f"row long, id {rows.schema['id'].dataType.simpleString()}, n_words long, target_sum double, corpus_sum double, others array<long>"
     summed = scratch.store(rows.mapInArrow(_summed(sent), columns), "summed")
 
-    others = summed.select("row", F.explode("others").alias("pair")).join(losses.where(~is_frequent), "pair")
+    others = summed.select("row", F.explode("others").alias("word")).join(losses.where(~one_in(frequent)), "word")
     others = others.groupBy("row").agg(F.sum("target_loss").alias("other_target"), F.sum("corpus_loss").alias("other_corpus"))
     mean = lambda side: F.when(F.col("n_words") > 0, (F.col(f"{side}_sum") + F.coalesce(f"other_{side}", F.lit(0.0))) / F.col("n_words"))
     scored = summed.drop("others").join(others, "row", "left").select("id", "n_words", mean("target").alias("target_loss"), mean("corpus").alias("corpus_loss"))
     return scored.select(F.col("id").alias(id_column), "n_words", "target_loss", "corpus_loss", (F.col("target_loss") - F.col("corpus_loss")).alias("score"))
 
 
-def _summed(sent):
-    """Each text's losses over the frequent pairs, and its other pairs; ``row`` tells the rows apart once they are stored."""
+def _scale(target: float, whole: float) -> float:
+    """What a word of the corpus counts, so that both models learn from as many."""
+    return max(target, 1) / max(whole, 1)
+
+
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Word hashes of runs of texts, where the texts begin, and which words are the target's."""
+    for batch in batches:
+        chosen = np.array(batch.column("target").to_pylist(), bool)
+        for first, group in text_groups(batch.column("text").to_pylist(), COUNTED_BYTES):
+            hashes, bounds = word_hashes(group)
+            yield hashes, bounds, np.repeat(chosen[first : first + len(group)], np.diff(bounds))
+
+
+def _find(wanted: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each number is among the sorted ``known`` ones, and where."""
+    if not len(known):
+        return np.zeros(len(wanted), bool), np.zeros(len(wanted), np.int64)
+    at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
+    return known[at] == wanted, at
+
+
+def _class_pairs(words: np.ndarray, bounds: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The number of each word's pair of classes, and whether the word is common."""
+    is_common, at = _find(words, common)
+    own = np.where(is_common, at, len(common))
+    before = np.concatenate(([0], own))[: len(own)]
+    before[bounds[:-1][np.diff(bounds) > 0]] = len(common) + 1
+    return before * (len(common) + 1) + own, is_common
+
+
+def _summed(sent: Broadcast):
+    """Each text's losses as far as tasks know them, and its other words; ``row`` tells the rows apart once they are stored."""
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs, losses = sent.value
+        common, pair_losses, frequent, losses = sent.value
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
             for first, group in text_groups(batch.column("text").to_pylist()):
-                _, _, both, bounds = _pairs(group)
-                at = np.minimum(np.searchsorted(pairs, both), max(len(pairs) - 1, 0))
-                found = pairs[at] == both if len(pairs) else np.zeros(len(both), bool)
-                text = np.repeat(np.arange(len(group)), np.diff(bounds))
-                sums = [np.bincount(text[found], losses[at[found], side], len(group)).astype("f8") for side in (0, 1)]
-                others = np.concatenate(([0], np.cumsum(~found)))[bounds].astype(np.int32)
+                hashes, bounds = word_hashes(group)
+                words, text = hashes.view(np.int64), np.repeat(np.arange(len(group)), np.diff(bounds))
+                pairs, is_common = _class_pairs(words, bounds, common)
+                found, at = _find(words, frequent)
+                other = ~(found | is_common)
+                sums = [
+                    np.bincount(text, pair_losses[pairs, side], len(group)).astype("f8")
+                    + np.bincount(text[found], losses[at[found], side], len(group))
+                    for side in (0, 1)
+                ]
+                others = np.concatenate(([0], np.cumsum(other)))[bounds].astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(np.arange(row, row + len(group))),
                         batch.column("id").slice(first, len(group)),
                         pa.array(np.diff(bounds), pa.int64()),
                         *map(pa.array, sums),
-                        pa.ListArray.from_arrays(others, both[~found]),
+                        pa.ListArray.from_arrays(others, words[other]),
                     ],
                     names=["row", "id", "n_words", "target_sum", "corpus_sum", "others"],
                 )

@@ -10,38 +10,40 @@ import pytest
 from bridgeflow.llm.domain_score import SMOOTHING, domain_scores
 
 
-def plain_scores(texts: list[str | None], targets: list[str | None]) -> list[tuple[float, float] | None]:
+def plain_scores(texts: list[str | None], targets: list[str | None], common: int) -> list[tuple[float, float] | None]:
     """Mean losses under both models, counted word by word."""
     split = lambda text: (text or "").lower().split()
-    pairs = lambda text: list(zip([None, *split(text)], split(text)))
-    vocabulary = len({w for t in texts for w in split(t)})
-    models = []
-    for learned in (targets, texts):
-        both = Counter(p for t in learned for p in pairs(t))
-        scale = max(1, sum(len(split(t)) for t in targets)) / sum(both.values()) if learned is texts else 1
-        before, word = Counter(), Counter()
-        for (b, w), n in both.items():
-            before[b] += n * scale
-            word[w] += n * scale
-        models.append((both, before, word, scale))
-
-    def loss(model, b, w):
-        both, before, word, scale = model
-        alone = (word[w] + SMOOTHING / vocabulary) / (sum(word.values()) + SMOOTHING)
-        return -math.log((both[b, w] * scale + SMOOTHING * alone) / (before[b] + SMOOTHING))
-
-    return [tuple(sum(loss(m, *p) for p in pairs(t)) / len(pairs(t)) for m in models) if pairs(t) else None for t in texts]
-
-
-@pytest.mark.parametrize("frequent", [1, 30, 1 << 20])
-def test_scores_equal_plain_counting(spark, frequent):
+    counts = Counter(w for t in texts for w in split(t))
+    rare = {w for w, n in counts.items() if n * common < counts.total()}
+    classes = len(counts) - len(rare) + 1
+    own = lambda w: "other" if w in rare else ("common", w)
+    pairs = lambda text: list(zip([None, *map(own, split(text))], split(text)))
+    scale = max(1, sum(len(split(t)) for t in targets)) / counts.total()
+
+    def loss(learned, weight, before, word):
+        seen = [(b, w) for t in learned for b, w in pairs(t)]
+        total, kind = len(seen) * weight, own(word)
+        alone = (sum(own(w) == kind for _, w in seen) * weight + SMOOTHING / classes) / (total + SMOOTHING)
+        after = [w for b, w in seen if b == before]
+        likely = (sum(own(w) == kind for w in after) * weight + SMOOTHING * alone) / (len(after) * weight + SMOOTHING)
+        if word in rare:
+            others = [w for _, w in seen if w in rare]
+            likely *= (others.count(word) * weight + SMOOTHING / len(rare)) / (len(others) * weight + SMOOTHING)
+        return -math.log(likely)
+
+    known = {p: (loss(targets, 1, *p), loss(texts, scale, *p)) for t in texts for p in set(pairs(t))}
+    return [tuple(sum(known[p][m] for p in pairs(t)) / len(pairs(t)) for m in (0, 1)) if pairs(t) else None for t in texts]
+
+
+@pytest.mark.parametrize(("common", "frequent"), [(1, 1), (6, 12), (1 << 10, 1 << 20)])
+def test_scores_equal_plain_counting(spark, common, frequent):
     rnd = random.Random(5)
     texts = [" ".join(rnd.choices("Ab b cé d e f. g h".split(), range(1, 9), k=rnd.randint(1, 40))) for _ in range(40)]
-    texts += [None, "", " \n", "one", texts[0], "a b " * 20_000]
+    texts += [None, "", " \n", "one", texts[0], "a b c " * 300]
     df = spark.createDataFrame([(i, t, i) for i, t in enumerate(texts)], "doc_id long, text string, row long").repartition(3)
-    got = {r.doc_id: r for r in domain_scores(df, df.where("doc_id < 9"), frequent=frequent).collect()}
+    got = {r.doc_id: r for r in domain_scores(df, df.where("doc_id < 9"), common=common, frequent=frequent).collect()}
     assert len(got) == len(texts)
-    for i, expected in enumerate(plain_scores(texts, texts[:9])):
+    for i, expected in enumerate(plain_scores(texts, texts[:9], common)):
         if expected is None:
             assert (got[i].n_words, got[i].target_loss, got[i].score) == (0, None, None)
         else:
@@ -49,6 +51,11 @@ def test_scores_equal_plain_counting(spark, frequent):
             assert got[i].score == pytest.approx(expected[0] - expected[1])
 
 
+def test_a_very_long_text(spark):
+    df = spark.createDataFrame([(1, "a b " * 1_000_000), (2, "a b")], "doc_id long, text string")
+    assert {r.doc_id: r.n_words for r in domain_scores(df, df.where("doc_id = 2")).collect()} == {1: 2_000_000, 2: 2}
+
+
 def test_target_like_texts_score_lower(spark):
     rnd = random.Random(2)
     kinds = (["ka", "lo", "mi", "tu"], ["str", "ung", "ein", "ach"])
