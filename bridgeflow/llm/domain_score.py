@@ -37,12 +37,12 @@ COUNTED_BYTES = 1 << 22
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
-    """How often each word occurs in the ``target`` texts and in all: (word, target, whole), words as hashes."""
+    """How often each word occurs in the ``target`` texts and in the others: (word, target, whole), words as hashes."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for hashes, _, chosen in _counted(batches):
             words, place = np.unique(hashes.view(np.int64), return_inverse=True)
-            columns = [words, np.bincount(place[chosen], minlength=len(words)), np.bincount(place, minlength=len(words))]
+            columns = [words, *(np.bincount(place[side], minlength=len(words)) for side in (chosen, ~chosen))]
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["word", "target", "whole"])
 
     counted = texts.select("text", "target").mapInArrow(count, "word long, target long, whole long")
@@ -57,8 +57,8 @@ def class_losses(texts: DataFrame, common: np.ndarray) -> np.ndarray:
         counts = np.zeros((2, (size + 1) * size), np.int64)
         for hashes, bounds, chosen in _counted(batches):
             pairs, _ = _class_pairs(hashes.view(np.int64), bounds, common)
-            counts += [np.bincount(p, minlength=counts.shape[1]) for p in (pairs[chosen], pairs)]
-        seen = np.flatnonzero(counts[1])
+            counts += [np.bincount(p, minlength=counts.shape[1]) for p in (pairs[chosen], pairs[~chosen])]
+        seen = np.flatnonzero(counts.any(axis=0))
         yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (seen, *counts[:, seen])], names=["pair", "target", "whole"])
 
     counted = texts.select("text", "target").mapInArrow(count, "pair long, target long, whole long")
@@ -103,7 +103,9 @@ def domain_scores(
     scratch = Scratch(documents.sparkSession, "domain_score")
     rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     chosen = target_ids.select(F.col(id_column).alias("target_id")).where("target_id IS NOT NULL").distinct()
-    marked = rows.join(chosen, rows["id"] == chosen["target_id"], "left").select("text", F.col("target_id").isNotNull().alias("target"))
+    # Where the ids are too many to send to all tasks, finding these texts shuffles all of them: once is enough.
+    target_texts = scratch.store(rows.join(chosen, rows["id"] == chosen["target_id"], "left_semi").select("text"), "target")
+    marked = rows.select("text", F.lit(False).alias("target")).unionAll(target_texts.withColumn("target", F.lit(True)))
     words = scratch.store(word_counts(marked), "words")
     sums = words.agg(F.sum("target").alias("target"), F.sum("whole").alias("whole")).first()
     target, whole = sums["target"] or 0, sums["whole"] or 0
