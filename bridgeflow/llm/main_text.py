@@ -3,13 +3,16 @@
 All pages of a host are merged into one tree, whose nodes are paths of elements
 with their classes. A node has two kinds of importance. That of its
 presentation follows from the markup: the parts of an article count fully,
-menus, adverts and the like not at all, other elements half, and so do parts of
-an article whose id may name a template's part or the subject of the text. That
-of its content is the entropy of its texts over the site's pages: 0 if all pages
-show the same text, 1 if no two do. Branches of low combined importance are
-removed from every page of the site. No entropy can outweigh a presentation of
-0 or 1, so such nodes are decided within each page; only the others are compared
-over the site. Copies of a page count once there.
+other elements half, and so do parts of an article whose id may name a
+template's part or the subject of the text. That of its content is the entropy
+of its texts over the site's pages: 0 if all pages show the same text, 1 if no
+two do. Branches of low combined importance are removed from every page of the
+site: outside an article those that repeat more than they differ, within one
+those that say the same on nearly all of many pages, as an unmarked notice does.
+Copies of a page count once there.
+
+Menus, adverts and the like are cut off each page before it joins the tree, as
+they go whatever they say. So do their ids, which may differ from page to page.
 """
 
 from __future__ import annotations
@@ -59,7 +62,9 @@ _NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]
 _HOST = re.compile(r"^(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", re.I)
 
 #: Share of the presentation in a node's importance, and what a node needs to stay.
-PRESENTATION, LEAST = 0.6, 0.5
+PRESENTATION, LEAST = 0.48, 0.5
+#: Elements of an article that may say the same on every page, as the heading "Ingredients" does.
+LABELS = frozenset("h1 h2 h3 h4 h5 h6 th dt caption figcaption".split())
 #: As many pages with differing texts are added to every node: few pages prove little.
 PRIOR_PAGES = 2
 
@@ -184,7 +189,7 @@ def _nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for url, html in zip(batch.column("url").to_pylist(), batch.column("html").to_pylist()):
             host = _HOST.match(url or "")
             host = host[1].lower() if host else ""
-            nodes = [(path, value, _text_code(text)) for path, value, text in page_blocks(html or "") if 0 < value < 1]
+            nodes = [(path, value, _text_code(text)) for path, value, text in page_blocks(html or "") if value and not _is_label(path, value)]
             if nodes:
                 page = _text_code(html)
                 seen.update((host, *node, page) for node in nodes)
@@ -195,6 +200,10 @@ def _nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _is_label(path: str, presentation: float) -> bool:
+    return presentation == 1 and path.rsplit("/", 1)[-1].split(".", 1)[0] in LABELS
+
+
 def _text_code(text: str) -> int:
     """The same number for the same text in every process."""
     import zlib

@@ -62,6 +62,14 @@ def test_ids_that_name_a_subject_are_judged_by_what_the_site_repeats(spark):
     assert _texts(spark, [page.format(0)]) == {0: expected.format(0) + "\nTell your friends"}
 
 
+def test_a_notice_that_an_article_doesnt_mark_is_found_by_the_site(spark):
+    page = "<article><h2>Summary</h2><p>Story {0}</p><div>Get our letter every week</div><p>Its end {0}</p></article>"
+    whole = "Summary\nStory {0}\nGet our letter every week\nIts end {0}"
+    assert _texts(spark, [page.format(i) for i in range(80)]) == {i: f"Summary\nStory {i}\nIts end {i}" for i in range(80)}
+    # On a few pages the same words may be chance.
+    assert _texts(spark, [page.format(i) for i in range(5)]) == {i: whole.format(i) for i in range(5)}
+
+
 def test_copies_of_a_page_keep_their_text(spark):
     assert set(_texts(spark, ["<body><div>The same story</div></body>"] * 40).values()) == {"The same story"}
 
