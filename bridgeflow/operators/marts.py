@@ -56,14 +56,27 @@ def order_daily_report(df: DataFrame) -> DataFrame:
     return df.orderBy(F.col("block_date").asc_nulls_last(), F.col("total_volume_usd").desc_nulls_last())
 
 
-def daily_volume_by_chain(fact: DataFrame) -> DataFrame:
-    """Per source chain and day: volumes, priced/unpriced and native/non-native counts."""
-    keys = ["source_chain", "block_date"]
-    partial = fact.groupBy(*keys, *_SENTIMENT).agg(
+#: The first level of the mart by chain: its keys with the day's sentiment.
+CHAIN_DAY_KEYS = ("source_chain", "block_date", *_SENTIMENT)
+
+
+def chain_day_measures() -> list[Column]:
+    """Aggregates of the fact by ``CHAIN_DAY_KEYS``."""
+    return [
         *_partial_measures(),
         _count_if(F.col("is_native_token")).alias("_native"),
         _count_if(~F.col("is_native_token")).alias("_erc20"),
-    )
+    ]
+
+
+def daily_volume_by_chain(fact: DataFrame) -> DataFrame:
+    """Per source chain and day: volumes, priced/unpriced and native/non-native counts."""
+    return combined_chain_days(fact.groupBy(*CHAIN_DAY_KEYS).agg(*chain_day_measures()))
+
+
+def combined_chain_days(partial: DataFrame) -> DataFrame:
+    """The mart by chain from its first level."""
+    keys = ["source_chain", "block_date"]
     combined = partial.groupBy(*keys).agg(
         *_combined_measures(),
         F.sum("_priced").alias("_priced_all"),
@@ -86,11 +99,16 @@ def daily_volume_by_chain(fact: DataFrame) -> DataFrame:
     )
 
 
-def daily_volume_by_bridge(fact: DataFrame) -> DataFrame:
-    """Per bridge and day: volumes, source chain count, mean and exact median USD value."""
+def daily_volume_by_bridge(fact: DataFrame, stored: bool = False) -> DataFrame:
+    """Per bridge and day: volumes, source chain count, mean and exact median USD value.
+
+    The fact is read three times. Unless it is ``stored`` already, the few columns are
+    stored first rather than computed anew.
+    """
     keys = ["bridge_name", "block_date"]
-    # Read three times below, so the few columns are stored rather than computed anew.
-    rows = materialize(fact.select(*keys, *_SENTIMENT, "source_chain", "volume_usd", "volume_eur"), "bridge_values")
+    rows = fact.select(*keys, *_SENTIMENT, "source_chain", "volume_usd", "volume_eur")
+    if not stored:
+        rows = materialize(rows, "bridge_values")
     partial = rows.groupBy(*keys, *_SENTIMENT, "source_chain").agg(*_partial_measures())
     combined = partial.groupBy(*keys).agg(
         *_combined_measures(),
