@@ -99,13 +99,15 @@ def merge_events(ws: Workspace, table: str, arrivals: DataFrame, order: Sequence
     """Merge raw rows into a table of one row per event, the largest by ``order``; return the block dates that changed.
 
     The table is partitioned by block date. Only partitions are rewritten that hold
-    an added or replaced event, or held the row that was replaced.
+    an added or replaced event, or held the row that was replaced. Few events come again,
+    so their keys are found first, and stored rows stay where they are.
     """
     scratch = Scratch(ws.spark, "merge")
     arriving = arrivals.withColumn("stored", F.lit(False))
     if ws.exists(table):
-        keys = arrivals.select(*EVENT_KEY).distinct()
-        arriving = arriving.unionByName(ws.read(table).withColumn("stored", F.lit(True)).join(keys, list(EVENT_KEY), "left_semi"))
+        again = ws.read(table).select(*EVENT_KEY).join(arrivals.select(*EVENT_KEY), list(EVENT_KEY), "left_semi")
+        again = scratch.store(again, "again")
+        arriving = arriving.unionByName(ws.read(table).withColumn("stored", F.lit(True)).join(again, list(EVENT_KEY), "left_semi"))
     # Of equal rows the stored one is the largest, so an event that comes again has not changed.
     row = delivery(arriving.drop("stored"), order)
     merged = arriving.groupBy(*EVENT_KEY).agg(
@@ -115,11 +117,11 @@ def merge_events(ws: Workspace, table: str, arrivals: DataFrame, order: Sequence
     dates = changed.select(EVENT_DATE).union(changed.where("before IS NOT NULL").select(f"before.{EVENT_DATE}")).distinct()
     touched = [r[0] for r in dates.collect()]
     if touched:
-        rows = changed.select(*arrivals.columns)
+        rows = changed.select(*arrivals.columns).hint("rebalance", EVENT_DATE)
         if ws.exists(table):
-            kept = ws.read(table, partitions=touched).join(changed.select(*EVENT_KEY), list(EVENT_KEY), "left_anti")
-            rows = rows.unionByName(kept)
-        ws.replace_partitions(rows.hint("rebalance", EVENT_DATE), table, EVENT_DATE, touched)
+            replaced = scratch.store(changed.where("before IS NOT NULL").select(*EVENT_KEY), "replaced")
+            rows = rows.unionByName(ws.read(table, partitions=touched).join(replaced, list(EVENT_KEY), "left_anti"))
+        ws.replace_partitions(rows, table, EVENT_DATE, touched)
     scratch.drop("changed")
     return touched
 
@@ -235,7 +237,7 @@ def _refresh_marts(ws: Workspace, arrivals: DataFrame, week: _dt.date, value: Ca
         return
     before = ws.read(FACT, partitions=touched) if known else None
     fresh = value(ws.read(EVENTS, partitions=touched))
-    ws.replace_partitions(fresh.hint("rebalance", "block_date"), FACT, "block_date", touched)
+    ws.replace_partitions(fresh, FACT, "block_date", touched)  # the events lie by day already
     fact = ws.read(FACT, partitions=touched)
     for name, build in marts.items():
         ws.replace_partitions(build(fact), name, "block_date", touched)
