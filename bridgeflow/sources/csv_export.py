@@ -25,6 +25,10 @@ _TEXT_OPTIONS = {
 _CSV_OPTIONS = {**_TEXT_OPTIONS, "multiLine": "true", "mode": "PERMISSIVE"}
 
 
+#: Fields may hold line breaks, so a task reads a whole file; files of this many rows let many tasks read an export.
+ROWS_PER_FILE = 100_000
+
+
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """A headered CSV with every column read as text (no inference pass)."""
     return spark.read.options(**_CSV_OPTIONS).option("inferSchema", "false").csv(path)
@@ -56,7 +60,7 @@ def read_seed_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataF
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a table as headered CSV that reads back unchanged, but for empty text, which becomes NULL."""
     times = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
-    df.write.mode("overwrite").options(**_TEXT_OPTIONS, **times, quoteAll="true").csv(path)
+    df.write.mode("overwrite").options(**_TEXT_OPTIONS, **times, quoteAll="true", maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 
 def infer_csv_schema(spark: SparkSession, path: str) -> DataFrame:
