@@ -34,8 +34,11 @@ def onward_links(transfers: DataFrame, chain_registry: DataFrame, most_hours: in
     events = Scratch(transfers.sparkSession, "journeys").store(events.withColumn("hour", F.date_trunc("hour", "event.block_time")), "events")
 
     place = ["address", "chain"]
-    within = events.select(F.lag("event").over(Window.partitionBy(*place, "hour").orderBy("event")).alias("a"), F.col("event").alias("b"))
-    hours = events.groupBy(*place, "hour").agg(F.min("event").alias("b"), F.max("event").alias("last"))
+    in_hour = Window.partitionBy(*place, "hour").orderBy("event")
+    ordered = events.select(*place, "hour", "event", F.lag("event").over(in_hour).alias("a"), F.lead("event").over(in_hour).isNull().alias("ends"))
+    within = ordered.select("a", F.col("event").alias("b"))
+    # The rows of an hour lie together by now, so its first and last event are found without moving them again.
+    hours = ordered.where("a IS NULL OR ends").groupBy(*place, "hour").agg(F.min("event").alias("b"), F.max("event").alias("last"))
     between = hours.select(F.lag("last").over(Window.partitionBy(*place).orderBy("hour")).alias("a"), "b")
     soon = F.col("b.block_time") <= F.col("a.block_time") + F.make_dt_interval(hours=F.lit(most_hours))
     node = lambda side: F.struct(*[f"{side}.{c}" for c in _TRANSFER])
