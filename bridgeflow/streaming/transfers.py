@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from bridgeflow import constants as K
 from bridgeflow.functions.dates import utc_date_of
 from bridgeflow.operators.cleansing import EVENT_KEY, earliest_delivery
+from bridgeflow.operators.marts import CHAIN_DAY_KEYS, chain_day_measures, combined_chain_days
 from bridgeflow.operators.staging import attach_decimals, stage_transfers
 from bridgeflow.operators.valuation import enrich_transfers
 from bridgeflow.sources.feeds import price_points
@@ -186,22 +187,13 @@ def rollup_stream(stream: DataFrame, ws: Workspace, name: str, keys: list[str],
 
 def daily_chain_stream(spark: SparkSession, source: str, ws: Workspace, native_tokens, prices, rates, sentiment,
                        files_per_batch: int | None = None, name: str = "agg_daily_volume_by_chain") -> DataFrame:
-    """Maintain the per-chain daily mart from the transfer stream, late rows included."""
+    """Maintain the per-chain daily mart from the transfer stream, late rows included.
+
+    The sentiment is part of the state's keys: its label as an aggregate would make Spark
+    sort all rows of the stream, where numbers alone are summed as they come.
+    """
     rows = fact_stream_frame(spark, source, ws, native_tokens, prices, rates, sentiment, files_per_batch)
-    count_if = lambda condition: F.count(F.when(condition, F.lit(1)))
-    aggregates = [
-        F.sum("volume_usd").alias("total_volume_usd"),
-        F.sum("volume_eur").alias("total_volume_eur"),
-        F.count(F.lit(1)).alias("transfer_count"),
-        F.count("volume_usd").alias("priced_transfer_count"),
-        count_if(F.col("volume_usd").isNull()).alias("unpriced_transfer_count"),
-        F.avg("volume_usd").alias("avg_volume_usd"),
-        count_if(F.col("is_native_token")).alias("native_token_transfers"),
-        count_if(~F.col("is_native_token")).alias("erc20_transfers"),
-        F.max("fear_greed_score").alias("fear_greed_score"),
-        F.max("fear_greed_label").alias("fear_greed_label"),
-    ]
-    return rollup_stream(rows, ws, name, ["source_chain", "block_date"], aggregates)
+    return combined_chain_days(rollup_stream(rows, ws, name, list(CHAIN_DAY_KEYS), chain_day_measures()))
 
 
 # Closing prices ----------------------------------------------------------------
