@@ -11,6 +11,9 @@ and a word that isn't common from how often it occurs among such words. Pairs of
 classes are few at any size; the words' losses are a stored table that grows
 with the corpus. Its most frequent words, again few, are held by every task.
 Each document's other words are joined with the table, where none is a hot key.
+
+Texts stay where they are: which of them are the target's is found from the ids
+alone and sent to all tasks as one bit for each row.
 """
 
 from __future__ import annotations
@@ -20,6 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, TaskContext
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,12 +41,12 @@ COUNTED_BYTES = 1 << 22
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
-    """How often each word occurs in the ``target`` texts and in the others: (word, target, whole), words as hashes."""
+    """How often each word occurs in the ``target`` texts and in all: (word, target, whole), words as hashes."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for hashes, _, chosen in _counted(batches):
             words, place = np.unique(hashes.view(np.int64), return_inverse=True)
-            columns = [words, *(np.bincount(place[side], minlength=len(words)) for side in (chosen, ~chosen))]
+            columns = [words, *(np.bincount(p, minlength=len(words)) for p in (place[chosen], place))]
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["word", "target", "whole"])
 
     counted = texts.select("text", "target").mapInArrow(count, "word long, target long, whole long")
@@ -57,7 +61,7 @@ def class_losses(texts: DataFrame, common: np.ndarray) -> np.ndarray:
         counts = np.zeros((2, (size + 1) * size), np.int64)
         for hashes, bounds, chosen in _counted(batches):
             pairs, _ = _class_pairs(hashes.view(np.int64), bounds, common)
-            counts += [np.bincount(p, minlength=counts.shape[1]) for p in (pairs[chosen], pairs[~chosen])]
+            counts += [np.bincount(p, minlength=counts.shape[1]) for p in (pairs[chosen], pairs)]
         seen = np.flatnonzero(counts.any(axis=0))
         yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (seen, *counts[:, seen])], names=["pair", "target", "whole"])
 
@@ -102,10 +106,12 @@ def domain_scores(
     """
     scratch = Scratch(documents.sparkSession, "domain_score")
     rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    chosen = target_ids.select(F.col(id_column).alias("target_id")).where("target_id IS NOT NULL").distinct()
-    # Where the ids are too many to send to all tasks, finding these texts shuffles all of them: once is enough.
-    target_texts = scratch.store(rows.join(chosen, rows["id"] == chosen["target_id"], "left_semi").select("text"), "target")
-    marked = rows.select("text", F.lit(False).alias("target")).unionAll(target_texts.withColumn("target", F.lit(True)))
+    try:
+        placed = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), *map(F.expr, PLACE))
+    except AnalysisException:  # not read from files
+        rows = scratch.store(rows, "rows")
+        placed = rows.selectExpr("id", "text", *PLACE)
+    marked = mark_targets(placed, target_ids.select(F.col(id_column).alias("target_id")), scratch)
     words = scratch.store(word_counts(marked), "words")
     sums = words.agg(F.sum("target").alias("target"), F.sum("whole").alias("whole")).first()
     target, whole = sums["target"] or 0, sums["whole"] or 0
@@ -127,6 +133,23 @@ def domain_scores(
     return scored.select(F.col("id").alias(id_column), "n_words", "target_loss", "corpus_loss", (F.col("target_loss") - F.col("corpus_loss")).alias("score"))
 
 
+#: Where a row stands: its file, and its run of 64 rows and place in it.
+PLACE = (
+    "xxhash64(_metadata.file_path) AS file",
+    "shiftright(_metadata.row_index, 6) AS run",
+    "CAST(_metadata.row_index % 64 AS int) AS nth",
+)
+
+
+def mark_targets(placed: DataFrame, target_ids: DataFrame, scratch: Scratch) -> DataFrame:
+    """The text of each row and whether its id is a ``target`` one, found without moving a text."""
+    chosen = target_ids.where("target_id IS NOT NULL").distinct()
+    found = placed.select("id", "file", "run", "nth").join(chosen, F.col("id") == F.col("target_id"), "left_semi")
+    bits = scratch.store(found.groupBy("file", "run").agg(F.expr("bit_or(shiftleft(1L, nth))").alias("bits")), "target_bits")
+    target = F.coalesce(F.getbit("bits", F.col("nth")) == 1, F.lit(False))
+    return placed.join(F.broadcast(bits), ["file", "run"], "left").select("text", target.alias("target"))
+
+
 def _scale(target: float, whole: float) -> float:
     """What a word of the corpus counts, so that both models learn from as many."""
     return max(target, 1) / max(whole, 1)

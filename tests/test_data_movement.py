@@ -4,16 +4,29 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
+from bridgeflow.llm.domain_score import PLACE, mark_targets
 from bridgeflow.operators import marts
 from bridgeflow.operators.valuation import enrich_transfers
 from bridgeflow.config import apply_recommended_conf
 from bridgeflow.sources.csv_export import ROWS_PER_FILE, write_csv
 from bridgeflow.sources.schemas import FACT
-from bridgeflow.sources.tables import Workspace
+from bridgeflow.sources.tables import Scratch, Workspace
 
+JOIN_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 DAY = "DATE'2026-02-01'"
 
 
+@pytest.fixture()
+def large_tables(spark):
+    """Joins as Spark plans them when both tables are large."""
+    before = spark.conf.get(JOIN_LIMIT)
+    spark.conf.set(JOIN_LIMIT, "-1")
+    yield
+    spark.conf.set(JOIN_LIMIT, before)
+
+
 def _fact(spark, **layout):
     computed = {"price_usd", "decimals", "amount_adjusted", "volume_usd", "volume_eur", "usd_to_eur", "eur_rate_date", "fear_greed_score", "fear_greed_label"}
     given = {"source_chain": "'bob'", "sending_asset_id": "'0x1'", "block_date": DAY, "amount_raw": "id * 100D"}
@@ -48,3 +61,12 @@ def test_hexadecimal_text_is_stored_at_about_half_its_length(spark, scratch_dir)
 def test_a_csv_export_is_written_as_files_for_many_tasks(spark, scratch_dir):
     write_csv(spark.range(0, 2 * ROWS_PER_FILE + 1, 1, 1), f"{scratch_dir}/export")
     assert len([f for f in os.listdir(f"{scratch_dir}/export") if f.endswith(".csv")]) == 3
+
+
+def test_texts_are_not_moved_to_find_those_of_the_target(spark, scratch_dir, large_tables):
+    spark.range(0, 200, 1, 3).selectExpr("id % 150 AS doc_id", "concat('w', id) AS text").write.parquet(f"{scratch_dir}/docs")
+    docs = spark.read.parquet(f"{scratch_dir}/docs")
+    marked = mark_targets(docs.selectExpr("doc_id AS id", "text", *PLACE), spark.range(0, 300, 7).toDF("target_id"), Scratch(spark, "marked"))
+    assert "Exchange hashpartitioning" not in marked._jdf.queryExecution().executedPlan().toString()
+    assert {r.text for r in marked.where("target").collect()} == {f"w{i}" for i in range(200) if i % 150 % 7 == 0}
+    assert marked.count() == 200
