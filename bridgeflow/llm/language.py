@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from bridgeflow.config import bound_text_batches
 from bridgeflow.llm.words import text_groups
 
 WINDOW = 256
@@ -156,6 +157,7 @@ def predict_languages(
     """
     rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     schema = f"`{id_column}` {rows.schema['id'].dataType.simpleString()}, lang_pred string, score double"
+    bound_text_batches(documents.sparkSession)
     sent = documents.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,6 +175,7 @@ def drop_undetermined(documents: DataFrame, model: ByteConvNet, text_column: str
     Only ``und`` is dropped, never one language for another. If the model knows
     no language, every text with a letter stays.
     """
+    bound_text_batches(documents.sparkSession)
     sent = documents.sparkSession.sparkContext.broadcast(model)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

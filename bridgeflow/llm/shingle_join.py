@@ -30,6 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bridgeflow.config import bound_text_batches
 from bridgeflow.llm.blocks import block_pairs
 from bridgeflow.llm.words import shingle_sets, text_groups
 from bridgeflow.operators.graph import connected_components
@@ -57,6 +58,7 @@ def shingle_classes(
     keep their own id. Repeated rows are each other's copies. Null ids are
     never chosen as a class id while another is there.
     """
+    bound_text_batches(documents.sparkSession)
     scratch = Scratch(documents.sparkSession, "shingle_join")
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     set_columns = f"id {texts.schema['id'].dataType.simpleString()}, key long, n long, shingles array<long>"

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
 import pytest
 
 from bridgeflow.llm.domain_score import PLACE, mark_targets
 from bridgeflow.operators import marts
 from bridgeflow.operators.valuation import enrich_transfers
-from bridgeflow.config import apply_recommended_conf
+from bridgeflow.config import TEXT_BATCH_BYTES, apply_recommended_conf, bound_text_batches
 from bridgeflow.sources.csv_export import ROWS_PER_FILE, write_csv
 from bridgeflow.sources.schemas import FACT
 from bridgeflow.sources.tables import Scratch, Workspace
@@ -70,3 +71,11 @@ def test_texts_are_not_moved_to_find_those_of_the_target(spark, scratch_dir, lar
     assert "Exchange hashpartitioning" not in marked._jdf.queryExecution().executedPlan().toString()
     assert {r.text for r in marked.where("target").collect()} == {f"w{i}" for i in range(200) if i % 150 % 7 == 0}
     assert marked.count() == 200
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    bound_text_batches(spark)
+    sizes = spark.range(0, 3000, 1, 1).selectExpr("repeat('long text ', 1000) AS text").mapInArrow(
+        lambda batches: (pa.RecordBatch.from_pydict({"bytes": [b.nbytes]}) for b in batches), "bytes long"
+    )
+    assert max(r.bytes for r in sizes.collect()) < 2 * TEXT_BATCH_BYTES
