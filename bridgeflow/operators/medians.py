@@ -14,9 +14,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from bridgeflow.sources.tables import materialize
+
 #: A summary finds ranks to within one ``ACCURACY``-th of a group; the margin is five times that.
 ACCURACY = 10_000
 MARGIN = 5 / ACCURACY
+#: Up to so many groups, every task gets the bounds of all; with more, the values are shuffled to them.
+SENT_GROUPS = 500_000
 
 
 def exact_median_by_group(df: DataFrame, keys: Sequence[str], value: str, alias: str = "median") -> DataFrame:
@@ -30,6 +34,10 @@ def exact_median_by_group(df: DataFrame, keys: Sequence[str], value: str, alias:
     around = F.percentile_approx("_v", [0.5 - MARGIN, 0.5 + MARGIN], ACCURACY)
     bounds = values.groupBy(*own).agg(around.alias("_around"), F.count(F.lit(1)).alias("_n"))
     bounds = bounds.select(*[F.col(k).alias(f"{k}_") for k in own], F.col("_around")[0].alias("_low"), F.col("_around")[1].alias("_high"), "_n")
+    # Stored and counted first: while the number of groups is unknown, Spark would shuffle and sort every value to find its bounds.
+    bounds = materialize(bounds, "median_bounds")
+    if bounds.count() <= SENT_GROUPS:
+        bounds = F.broadcast(bounds)
 
     near = values.join(bounds, [F.col(k).eqNullSafe(F.col(f"{k}_")) for k in own]).where(F.col("_v") <= F.col("_high"))
     # All values below the lower bound are counted as one, without a value.

@@ -9,6 +9,7 @@ import pytest
 
 from bridgeflow.llm.domain_score import PLACE, mark_targets
 from bridgeflow.operators import marts
+from bridgeflow.operators.medians import exact_median_by_group
 from bridgeflow.operators.valuation import enrich_transfers
 from bridgeflow.config import TEXT_BATCH_BYTES, apply_recommended_conf, bound_text_batches
 from bridgeflow.sources.csv_export import ROWS_PER_FILE, write_csv
@@ -64,6 +65,12 @@ def test_a_csv_export_is_written_as_files_for_many_tasks(spark, scratch_dir):
     assert len([f for f in os.listdir(f"{scratch_dir}/export") if f.endswith(".csv")]) == 3
 
 
+def test_values_are_not_shuffled_to_the_bounds_of_their_medians(spark, large_tables):
+    medians = exact_median_by_group(spark.range(0, 99).selectExpr("id % 3 AS k", "id * 1D AS v"), ["k"], "v")
+    assert "SortMergeJoin" not in medians._jdf.queryExecution().executedPlan().toString()
+    assert {r.k: r.median for r in medians.collect()} == {0: 48.0, 1: 49.0, 2: 50.0}
+
+
 def test_texts_are_not_moved_to_find_those_of_the_target(spark, scratch_dir, large_tables):
     spark.range(0, 200, 1, 3).selectExpr("id % 150 AS doc_id", "concat('w', id) AS text").write.parquet(f"{scratch_dir}/docs")
     docs = spark.read.parquet(f"{scratch_dir}/docs")
