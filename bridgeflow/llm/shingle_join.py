@@ -67,13 +67,15 @@ def shingle_classes(
     classes = scratch.store(classes, "classes")
 
     open_sets = _can_link(sets.where("n > 0").select("key", F.explode("shingles").alias("h")), classes, percent)
-    open_sets = open_sets.select(F.col("first_id").alias("id"))
-    open_texts = texts.join(open_sets, "id", "left_semi")
-    whole = open_texts.mapInArrow(_shingled(words), set_columns).dropDuplicates(["key"]).drop("id")
-    whole = scratch.store(whole, "whole")
+    # Stored by itself, so that the shuffled shingles have left the disks before the texts come.
+    open_sets = scratch.store(open_sets.select(F.col("first_id").alias("id")), "open")
     # From here on only the keys of the texts' sets are needed. Each table goes after its last reader.
     rows = scratch.store(sets.drop("shingles"), "rows")
     scratch.drop("sets")
+    open_texts = texts.join(open_sets, "id", "left_semi")
+    whole = open_texts.mapInArrow(_shingled(words), set_columns).dropDuplicates(["key"]).drop("id")
+    whole = scratch.store(whole, "whole")
+    scratch.drop("open")
     member = whole.join(_families(whole, percent, scratch), "key")
     blocks = block_pairs(member, ["family"], "key", F.col("n"), BLOCK_SHINGLES)
     links = blocks.groupBy("family", "left", "right").applyInPandas(_search(percent), "src long, dst long")

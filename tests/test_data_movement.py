@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 
 import pyarrow as pa
 import pytest
@@ -86,3 +87,16 @@ def test_long_texts_reach_python_in_small_batches(spark):
         lambda batches: (pa.RecordBatch.from_pydict({"bytes": [b.nbytes]}) for b in batches), "bytes long"
     )
     assert max(r.bytes for r in sizes.collect()) < 2 * TEXT_BATCH_BYTES
+
+
+def test_shuffled_rows_leave_the_disk_once_a_table_is_stored(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffled = lambda: {f for f in disk.getAllFiles().mkString("\n").split("\n") if "/shuffle_" in f}
+    before = shuffled()
+    stored = Scratch(spark, "shuffled").store(spark.range(0, 1000, 1, 3).repartition(2), "rows")
+    for _ in range(50):  # the files go shortly after the query's end
+        if not shuffled() - before:
+            break
+        time.sleep(0.1)
+    assert not shuffled() - before
+    assert stored.count() == 1000
