@@ -21,6 +21,8 @@ from bridgeflow.sources.feeds import fx_rates, price_points
 from bridgeflow.sources.tables import Scratch, Workspace, small_table
 
 VALUES, CLOSES, RATES, REVALUED, RUNS = "transfer_values", "closing_prices", "daily_rates", "revalued_dates", "revaluation_runs"
+#: Up to so many closing prices of the days in a run, every task gets all; with more, the transfers are shuffled to them.
+SENT_PRICES = 500_000
 _TRANSFER = ("tx_hash", "log_index", "block_date", "source_chain", "sending_asset_id", "amount_raw")
 _CLOSE_KEY = ("chain", "token_address", "price_date")
 _REPORT = T.StructType([T.StructField(name, T.DateType()) for name in ("run_date", "block_date")])
@@ -95,7 +97,9 @@ def _rewrite(ws: Workspace, day: _dt.date, dates: set[_dt.date], rates: DataFram
     # Each delivery of a day's closing price is a row; the latest counts.
     closes = ws.read(CLOSES, partitions=dates).groupBy(*_CLOSE_KEY).agg(F.max("close").alias("close"))
     scratch = Scratch(ws.spark, "revalue")
-    revalued = scratch.store(_valued(stored, closes, rates, token_decimals), "revalued")
+    # Counted first: unless they are very many, prices go to all tasks, and no transfer is shuffled or stored on the way.
+    prices = scratch.store(attach_decimals(closes.select(*_CLOSE_KEY, "close.price_usd"), token_decimals), "prices")
+    revalued = _valued(stored, F.broadcast(prices) if prices.count() <= SENT_PRICES else prices, rates)
     changed = lambda name: F.count(F.when(~F.col(name).eqNullSafe(F.col(f"old_{name}")), F.lit(1)))
     sums = [F.sum(f"{side}{volume}").alias(f"{volume}_{when}") for volume in ("volume_usd", "volume_eur") for side, when in (("old_", "before"), ("", "after"))]
     report = revalued.groupBy("block_date").agg(changed("price_usd").alias("repriced_transfers"), changed("usd_to_eur").alias("rerated_transfers"), *sums)
@@ -104,7 +108,7 @@ def _rewrite(ws: Workspace, day: _dt.date, dates: set[_dt.date], rates: DataFram
         changed_dates = [r["block_date"] for r in moved]
         ws.replace_partitions(revalued.select(*stored.columns), VALUES, "block_date", changed_dates)
         ws.append(small_table(ws.spark, [(day, *r) for r in moved], _REPORT), REVALUED)
-    scratch.drop("revalued")
+    scratch.drop("prices")
 
 
 def _start(day: _dt.date, later: int = 0) -> Column:
@@ -127,11 +131,11 @@ def _rates_until(fx_releases: DataFrame, end: Column, first: _dt.date, last: _dt
     return days.select("day", F.array_max(known)["usd_to_eur"].alias("usd_to_eur"))
 
 
-def _valued(stored: DataFrame, closes: DataFrame, rates: DataFrame, token_decimals: DataFrame) -> DataFrame:
+def _valued(stored: DataFrame, prices: DataFrame, rates: DataFrame) -> DataFrame:
     """The stored transfers with new values, the old ones beside them."""
     old = [F.col(name).alias(f"old_{name}") for name in ("price_usd", "usd_to_eur", "volume_usd", "volume_eur")]
     rows = stored.select(*_TRANSFER, *old).join(rates.select(F.col("day").alias("block_date"), "usd_to_eur"), "block_date", "left")
-    prices = attach_decimals(closes.select(*_CLOSE_KEY, "close.price_usd"), token_decimals).select(
+    prices = prices.select(
         F.col("chain").alias("source_chain"), F.col("token_address").alias("sending_asset_id"), F.col("price_date").alias("block_date"), "price_usd", "decimals"
     )
     return with_volumes(rows.join(prices, ["source_chain", "sending_asset_id", "block_date"], "left"))

@@ -14,7 +14,7 @@ from bridgeflow.operators.staging import stage_transfers
 from bridgeflow.operators.valuation import enrich_transfers
 from bridgeflow.plans import incremental, jobs
 from bridgeflow.plans.models import TransferModels
-from bridgeflow.sources.tables import Workspace
+from bridgeflow.sources.tables import Scratch, Workspace
 from tests.builders import ZERO, epoch_ms, price_body, transfer, ts, write_tables
 from tests.compare import compare
 from tests.conftest import data_dir
@@ -89,6 +89,16 @@ def test_late_prices_and_rates_rewrite_the_days_they_change(spark, scratch_dir):
     assert jobs.revalue_late_feeds(spark, folder).count() == 6 and ws._tables() == tables
 
 
+def test_transfers_are_valued_without_another_copy_of_them(spark, scratch_dir, monkeypatch):
+    store, stored = Scratch.store, []
+    monkeypatch.setattr(Scratch, "store", lambda self, df, name: stored.append(df.columns) or store(self, df, name))
+    update = ("arbitrum", TOKEN, TOKEN, 200, price_body([(epoch_ms(2026, 2, 2, 1), 2.0)]), ts(2026, 2, 3, 6))
+    event = transfer("a", 0, "arbitrum", D1, TOKEN, "1" + "0" * 18)
+    folder = write_tables(spark, scratch_dir, bridge_transfers=[event], price_updates=[update], fx_releases=[])
+    assert [r.volume_usd_after for r in jobs.revalue_late_feeds(spark, folder).collect()] == [2.0]
+    assert stored and not any("tx_hash" in columns for columns in stored)
+
+
 def test_token_values_off_by_orders_of_magnitude(spark):
     """Made-up values: an ordinary token, one with wrong decimals, and one with a single corrupt amount."""
     from bridgeflow.operators.marts import token_value_audit
