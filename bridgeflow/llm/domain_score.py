@@ -27,6 +27,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bridgeflow.llm.places import PLACE, mark_places
 from bridgeflow.llm.words import text_groups, word_hashes
 from bridgeflow.sources.tables import Scratch
 
@@ -133,21 +134,11 @@ def domain_scores(
     return scored.select(F.col("id").alias(id_column), "n_words", "target_loss", "corpus_loss", (F.col("target_loss") - F.col("corpus_loss")).alias("score"))
 
 
-#: Where a row stands: its file, and its run of 64 rows and place in it.
-PLACE = (
-    "xxhash64(_metadata.file_path) AS file",
-    "shiftright(_metadata.row_index, 6) AS run",
-    "CAST(_metadata.row_index % 64 AS int) AS nth",
-)
-
-
 def mark_targets(placed: DataFrame, target_ids: DataFrame, scratch: Scratch) -> DataFrame:
     """The text of each row and whether its id is a ``target`` one, found without moving a text."""
     chosen = target_ids.where("target_id IS NOT NULL").distinct()
     found = placed.select("id", "file", "run", "nth").join(chosen, F.col("id") == F.col("target_id"), "left_semi")
-    bits = scratch.store(found.groupBy("file", "run").agg(F.expr("bit_or(shiftleft(1L, nth))").alias("bits")), "target_bits")
-    target = F.coalesce(F.getbit("bits", F.col("nth")) == 1, F.lit(False))
-    return placed.join(F.broadcast(bits), ["file", "run"], "left").select("text", target.alias("target"))
+    return mark_places(placed, found, scratch, "target_bits").select("text", F.col("marked").alias("target"))
 
 
 def _scale(target: float, whole: float) -> float:

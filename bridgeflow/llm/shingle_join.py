@@ -13,6 +13,8 @@ Spark narrows the search first, always without losing a link:
 2. A shingle of only one set is missing from every other. Sets with more of
    those than a link allows are done. Shingles of a fixed part of the hash
    range suffice for that count, and most documents of a corpus leave here.
+   Of the others a further part is counted. Texts and sets are chosen by their
+   places, not joined, so they stay where they are.
 3. The sets that stay keep their shared shingles, in an order from rare to
    common. Linked sets share one of the first few, so connecting the sets that
    do gives families that no link leaves.
@@ -32,6 +34,7 @@ from pyspark.sql import functions as F
 
 from bridgeflow.config import bound_text_batches
 from bridgeflow.llm.blocks import block_pairs
+from bridgeflow.llm.places import mark_places, with_places
 from bridgeflow.llm.words import shingle_sets, text_groups
 from bridgeflow.operators.graph import connected_components
 from bridgeflow.sources.tables import Scratch
@@ -40,6 +43,8 @@ from bridgeflow.sources.tables import Scratch
 BLOCK_SHINGLES = 1_000_000
 #: Part of the hash range whose shingles are counted over the corpus first.
 COUNTED_PART = 0.25
+#: Part whose shingles are counted next, over the sets still open.
+FURTHER_PART = 0.25
 
 
 def shingle_classes(
@@ -60,27 +65,31 @@ def shingle_classes(
     """
     bound_text_batches(documents.sparkSession)
     scratch = Scratch(documents.sparkSession, "shingle_join")
-    texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    set_columns = f"id {texts.schema['id'].dataType.simpleString()}, key long, n long, shingles array<long>"
-    sets = scratch.store(texts.mapInArrow(_shingled(words, COUNTED_PART), set_columns), "sets")
-    classes = sets.where("n > 0").groupBy("key").agg(F.min("id").alias("first_id"), F.max("n").alias("n"))
+    texts = with_places(documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")), scratch)
+    set_columns = "key long, n long, shingles array<long>"
+    row_columns = f"id {texts.schema['id'].dataType.simpleString()}, file long, run long, nth int, {set_columns}"
+    sets = scratch.store(texts.mapInArrow(_shingled(words, COUNTED_PART), row_columns), "sets")
+    one_row = F.min(F.struct("file", "run", "nth")).alias("place")
+    classes = sets.where("n > 0").groupBy("key").agg(F.min("id").alias("first_id"), F.max("n").alias("n"), one_row)
     classes = scratch.store(classes, "classes")
 
-    open_sets = _can_link(sets.where("n > 0").select("key", F.explode("shingles").alias("h")), classes, percent)
-    # Stored by itself, so that the shuffled shingles have left the disks before the texts come.
-    open_sets = scratch.store(open_sets.select(F.col("first_id").alias("id")), "open")
+    # Counted in two steps, each stored by itself, so that shuffled shingles have left the disks before the next ones come.
+    half, uncounted = COUNTED_PART / 2, classes.select("key", "n", "place", F.lit(0).cast("long").alias("alone"))
+    half_counted = scratch.store(_can_link(sets, uncounted, percent, 0, half), "half_counted")
+    open_sets = scratch.store(_can_link(sets, half_counted, percent, half, COUNTED_PART), "open")
+    scratch.drop("half_counted")
     # From here on only the keys of the texts' sets are needed. Each table goes after its last reader.
-    rows = scratch.store(sets.drop("shingles"), "rows")
+    rows = scratch.store(sets.select("id", "key", "n"), "rows")
     scratch.drop("sets")
-    open_texts = texts.join(open_sets, "id", "left_semi")
-    whole = open_texts.mapInArrow(_shingled(words), set_columns).dropDuplicates(["key"]).drop("id")
-    whole = scratch.store(whole, "whole")
+    open_texts = mark_places(texts.drop("id"), open_sets.select("place.*"), scratch, "open_texts").where("marked").select("text")
+    whole = _narrowed(scratch.store(open_texts.mapInArrow(_shingled(words), set_columns), "whole"), open_sets, percent, scratch)
+    scratch.drop("whole")
     scratch.drop("open")
     member = whole.join(_families(whole, percent, scratch), "key")
     blocks = block_pairs(member, ["family"], "key", F.col("n"), BLOCK_SHINGLES)
     links = blocks.groupBy("family", "left", "right").applyInPandas(_search(percent), "src long, dst long")
     roots = connected_components(links)
-    scratch.drop("whole")
+    scratch.drop("narrowed")
     scratch.drop("first_shared")
 
     joined = classes.join(roots, classes["key"] == roots["node"], "left").select(
@@ -95,11 +104,25 @@ def shingle_classes(
     )
 
 
-def _can_link(occurrences: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those ``sets`` of which few enough shingles occur in no other set."""
+def _can_link(shingled: DataFrame, sets: DataFrame, percent: int, start: float, end: float) -> DataFrame:
+    """Those ``sets`` of which few enough shingles occur in no other set.
+
+    ``alone`` has their number so far; those from ``start`` to ``end`` of the hash range are added.
+    """
+    occurrences = shingled.select("key", F.explode("shingles").alias("h")).where(F.col("h").between(_below(start), _below(end) - 1))
     owners = occurrences.groupBy("h").agg(F.min("key").alias("key"), F.max("key").alias("other"))
-    alone = owners.where("key = other").groupBy("key").agg(F.count(F.lit(1)).alias("alone"))
-    return sets.join(alone, "key", "left").where(f"100 * coalesce(alone, 0) <= {100 - percent} * n").drop("alone")
+    found = owners.where("key = other").groupBy("key").agg(F.count(F.lit(1)).alias("found"))
+    counted = sets.join(found, "key", "left").withColumn("alone", F.col("alone") + F.coalesce("found", F.lit(0)))
+    return counted.where(f"100 * alone <= {100 - percent} * n").drop("found")
+
+
+def _narrowed(whole: DataFrame, open_sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
+    """Those ``whole`` sets that can still link after the shingles of a further part of the hash range are counted."""
+    still_open = _can_link(whole, open_sets, percent, COUNTED_PART, COUNTED_PART + FURTHER_PART)
+    still_open = scratch.store(still_open.select("key"), "still_open")
+    placed = with_places(whole, scratch)
+    chosen = placed.select("key", "file", "run", "nth").join(still_open, "key", "left_semi")
+    return scratch.store(mark_places(placed, chosen, scratch, "open_rows").where("marked").drop("marked"), "narrowed")
 
 
 def _families(whole: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
@@ -129,24 +152,29 @@ def _set_key(shingles: np.ndarray) -> int:
     return int(np.sum(spread ^ (spread >> np.int64(31))) ^ np.int64(len(shingles)))
 
 
+def _below(part: float) -> int:
+    """The end of the first ``part`` of the hash range."""
+    return -(1 << 63) + int(part * (1 << 64))
+
+
 def _shingled(words: int, part: float = 1.0):
-    """Set key, set size and the shingles in the first ``part`` of the hash range, for each text."""
-    below = -(1 << 63) + int(part * (1 << 64))
+    """Set key, set size and the shingles in the first ``part`` of the hash range, after the other columns of each text."""
 
     def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            others = [name for name in batch.schema.names if name != "text"]
             for first, group in text_groups(batch.column("text").to_pylist()):
                 sets = list(shingle_sets(group, words))
-                kept = sets if part == 1 else [s[: np.searchsorted(s, np.int64(below))] for s in sets]
+                kept = sets if part == 1 else [s[: np.searchsorted(s, np.int64(_below(part)))] for s in sets]
                 offsets = np.concatenate(([0], np.cumsum([len(s) for s in kept]))).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [
-                        batch.column("id").slice(first, len(sets)),
+                        *(batch.column(name).slice(first, len(sets)) for name in others),
                         pa.array([_set_key(s) for s in sets], pa.int64()),
                         pa.array([len(s) for s in sets], pa.int64()),
                         pa.ListArray.from_arrays(offsets, np.concatenate(kept)),
                     ],
-                    names=["id", "key", "n", "shingles"],
+                    names=[*others, "key", "n", "shingles"],
                 )
 
     return shingled

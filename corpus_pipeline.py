@@ -7,13 +7,13 @@ same columns; the last returns the places of their tokens in the sequences.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bridgeflow.llm.contamination import drop_contaminated
 from bridgeflow.llm.language import drop_undetermined, train_language_model
 from bridgeflow.llm.packing import pack_documents
+from bridgeflow.llm.places import mark_places, with_places
 from bridgeflow.llm.secret_scan import labelled_strings, redact, secret_spans, train_random_odds
 from bridgeflow.llm.shingle_join import shingle_classes
 from bridgeflow.llm.tokens import tokenizer_file
@@ -33,26 +33,20 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, source_dir: str) -
 
     Similar are those that share at least 80 % of their runs of five words. Rows are told
     apart by their place in the files that ``docs`` is read from, so ids may repeat or be
-    null, and no second copy of the texts is needed; a table that isn't read from files is
-    stored first. Documents without a word stay.
+    null, and no text has to be moved; a table that isn't read from files is stored first.
+    Documents without a word stay.
     """
-    scratch, key = Scratch(spark, "similar"), "row_key"
-    while key in docs.columns:
-        key += "_"
-    place = F.concat_ws(":", "_metadata.file_path", "_metadata.row_index")
-    try:
-        rows = docs.withColumn(key, place)
-    except AnalysisException:
-        rows = scratch.store(docs, "rows").withColumn(key, place)
-    texts = rows.select(F.col(key).alias("row"), "doc_id", "text")
+    scratch = Scratch(spark, "similar")
+    placed = with_places(docs.select(F.struct("*").alias("document")), scratch)
+    texts = placed.select(F.struct("file", "run", "nth").alias("row"), "document.doc_id", "document.text")
     classes = scratch.store(shingle_classes(texts, "row", words=5, percent=80), "classes")
     copies = classes.where("row != component_id")
     # Only classes of several rows have to be compared by id.
     several = copies.select("row", "component_id").unionByName(copies.select(F.col("component_id").alias("row"), "component_id").distinct())
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
     first = texts.select("row", "doc_id").join(several, "row").groupBy("component_id").agg(F.min(order).alias("first"))
-    dropped = several.join(first, "component_id").where("row != first.row").select(F.col("row").alias(key))
-    return rows.join(dropped, key, "left_anti").select(docs.columns)
+    dropped = several.join(first, "component_id").where("row != first.row").select("row.*")
+    return mark_places(placed, dropped, scratch, "dropped").where("NOT marked").select("document.*")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -60,6 +60,15 @@ def test_a_family_larger_than_a_block(spark, monkeypatch):
     assert {tuple(r) for r in got.collect()} == brute_force(rows)
 
 
+def test_documents_read_from_files_also_several_from_one_row(spark, scratch_dir):
+    rows = texts(4)
+    half = len(rows) // 2
+    pairs = [(*a[:2], *b[:2]) for a, b in zip(rows[:half], rows[half : 2 * half])]
+    spark.createDataFrame(pairs, "a long, x string, b long, y string").repartition(3).write.parquet(f"{scratch_dir}/pairs")
+    stored = spark.read.parquet(f"{scratch_dir}/pairs").selectExpr("stack(2, a, x, b, y) AS (doc_id, text)")
+    assert {tuple(r) for r in shingle_classes(stored).collect()} == brute_force(rows[: 2 * half])
+
+
 def test_empty_table_and_repeated_rows(spark):
     assert shingle_classes(spark.createDataFrame([], SCHEMA)).collect() == []
     rows = [(5, "some text here again", ""), (5, "some text here again", ""), (None, "some text here again", ""), (7, None, "")]

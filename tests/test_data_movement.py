@@ -16,6 +16,7 @@ from bridgeflow.config import TEXT_BATCH_BYTES, apply_recommended_conf, bound_te
 from bridgeflow.sources.csv_export import ROWS_PER_FILE, write_csv
 from bridgeflow.sources.schemas import FACT
 from bridgeflow.sources.tables import Scratch, Workspace
+from corpus_pipeline import keep_one_of_similar
 
 JOIN_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 DAY = "DATE'2026-02-01'"
@@ -81,6 +82,13 @@ def test_texts_are_not_moved_to_find_those_of_the_target(spark, scratch_dir, lar
     assert marked.count() == 200
 
 
+def test_texts_are_not_moved_to_drop_similar_ones(spark, scratch_dir, large_tables):
+    spark.range(0, 90, 1, 3).selectExpr("id AS doc_id", "concat('some words of text ', id % 60) AS text").write.parquet(f"{scratch_dir}/docs")
+    kept = keep_one_of_similar(spark, spark.read.parquet(f"{scratch_dir}/docs"), scratch_dir)
+    assert "Exchange hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.doc_id for r in kept.collect()) == list(range(60))
+
+
 def test_long_texts_reach_python_in_small_batches(spark):
     bound_text_batches(spark)
     sizes = spark.range(0, 3000, 1, 1).selectExpr("repeat('long text ', 1000) AS text").mapInArrow(
